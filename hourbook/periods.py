@@ -1,0 +1,55 @@
+"""Reporting periods, and the check that every date parameter goes through."""
+
+import re
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+DateLike = date | str
+
+# A date as people type it: four-digit year, then month and day with or without a leading zero.
+TYPED_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
+# What a job covers when a Python caller names no dates. The command line always asks for them.
+DEFAULT_START = date(2024, 1, 1)
+DEFAULT_END = date(2024, 3, 31)
+DEFAULT_YEAR = 2024
+DEFAULT_YEAR_END = date(2024, 12, 31)
+
+
+def parse_date(value: DateLike | None, name: str = "date") -> date:
+    """Return ``value`` as a date, or raise ``ValueError`` if it is missing or no real date."""
+    if isinstance(value, date):
+        return date(value.year, value.month, value.day)
+    if not isinstance(value, str) or not re.fullmatch(TYPED_DATE, value):
+        raise ValueError(f"{name} must be written YYYY-MM-DD, got {value!r}")
+    try:
+        return date(*map(int, value.split("-")))
+    except ValueError as error:
+        raise ValueError(f"{name} must be a real date, got {value!r}") from error
+
+
+@dataclass(frozen=True)
+class Period:
+    """The days from ``start`` to ``end``, both included. A reversed period is legal and empty."""
+
+    start: date
+    end: date
+
+    @classmethod
+    def parse(cls, start: DateLike | None, end: DateLike | None) -> "Period":
+        return cls(parse_date(start, "start"), parse_date(end, "end"))
+
+    @classmethod
+    def year(cls, year: int) -> "Period":
+        return cls(date(year, 1, 1), date(year, 12, 31))
+
+    @classmethod
+    def ending(cls, end: date, days: int) -> "Period":
+        """The ``days`` days of which ``end`` is the last."""
+        if days < 1:
+            raise ValueError(f"a trailing period needs at least one day, got {days}")
+        return cls(end - timedelta(days=days - 1), end)
+
+    @property
+    def days(self) -> int:
+        return max((self.end - self.start).days + 1, 0)
