@@ -11,6 +11,10 @@ from pathlib import Path
 SHARED_VIEWS = ("entries", "assignments", "change_sides", "merged_entries", "work_links")
 
 
+def defined_results() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables that computes the result ``name``."""
     body = _read(name)
@@ -22,6 +26,4 @@ def sql_definition(name: str) -> str:
 
 
 def _read(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL definition of {name}")
+    return defined_results()[name].read_text(encoding="utf-8")

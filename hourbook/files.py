@@ -17,12 +17,20 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def list(self, name: str) -> list[str]:
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._locate(name))
+
+    def changed_at(self, name: str) -> int:
+        return self._system.getFileStatus(self._locate(name)).getModificationTime()
+
+    def names_in(self, name: str) -> list[str]:
         """The sorted names inside the subfolder ``name``; none if it does not exist."""
-        target = self._locate(name)
-        if not self._system.exists(target):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(target))
+        found = self._system.listStatus(self._locate(name)) if self.exists(name) else []
+        return sorted(status.getPath().getName() for status in found)
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a pattern with a wildcard."""
+        return len(self._system.globStatus(self._locate(pattern)))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))

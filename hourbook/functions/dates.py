@@ -38,6 +38,7 @@ def days_of(period: Period) -> Column:
     return F.slice(F.sequence(F.lit(period.start), F.lit(period.end)), 1, period.days)
 
 
-def strict_date(text: Column, shape: str = ISO_DATE) -> Column:
-    """The date that ``text`` spells; null unless all of it has the ``shape`` of a real date."""
+def strict_date(name: str, shape: str = ISO_DATE) -> Column:
+    """The date that a text column spells; null unless it is a real date of just that ``shape``."""
+    text = F.col(name)
     return F.when(text.rlike(rf"\A(?!0000){shape}\z"), text.try_cast("date"))

@@ -10,30 +10,25 @@ WELL_FORMED = (
 _FIXED_WIDTH = r"\A[0-9][0-9]:[0-5][0-9]:[0-5][0-9]\z"
 
 
-def duration_seconds(text: Column | str) -> Column:
-    """The whole seconds of a duration; null if the text is null or not well-formed.
+def duration_seconds(name: str) -> Column:
+    """The whole seconds of the duration in column ``name``; null unless it is well-formed.
 
     ``1:2:3`` is 3723, ``25:00:00`` is 90000 and ``-00:00:01.9`` is -1. Nearly all entries are
     written ``HH:MM:SS``, and reading those by position takes half the time of the general way.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(_FIXED_WIDTH), _by_position(text)).when(
-        text.rlike(WELL_FORMED), _by_separator(text)
+    text = f"`{name}`"
+    by_position = _total(*(f"string(substring(binary({text}), {at}, 2))" for at in (1, 4, 7)))
+    digits = f"substring_index(trim(LEADING '-' FROM {text}), '.', 1)"
+    by_separator = _total(*(f"split_part({digits}, ':', {part})" for part in (1, 2, 3)))
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_FIXED_WIDTH}' THEN {by_position}
+                 WHEN {text} RLIKE r'{WELL_FORMED}'
+                 THEN {by_separator} * if(startswith({text}, '-'), -1, 1) END"""
     )
 
 
-def _by_position(text: Column) -> Column:
-    raw = text.cast("binary")
-    return _total(*(F.substring(raw, at, 2).cast("string") for at in (1, 4, 7)))
-
-
-def _by_separator(text: Column) -> Column:
-    parts = F.split(F.substring_index(F.substring_index(text, "-", -1), ".", 1), ":")
-    return _total(parts[0], parts[1], parts[2]) * F.when(text.startswith("-"), -1).otherwise(1)
-
-
-def _total(hours: Column, minutes: Column, seconds: Column) -> Column:
-    return hours.cast("long") * 3600 + minutes.cast("long") * 60 + seconds.cast("long")
+def _total(hours: str, minutes: str, seconds: str) -> str:
+    return f"(bigint({hours}) * 3600 + bigint({minutes}) * 60 + bigint({seconds}))"
 
 
 def has_malformed_duration() -> Column:

@@ -32,6 +32,7 @@ def statement_of_work() -> Column:
     return F.translate(F.trim("sow_id"), ascii_lowercase, ascii_uppercase)
 
 
-def strict_integer(text: Column, kind: str) -> Column:
-    """The integer that ``text`` spells; null unless it is bare digits that fit the type."""
+def strict_integer(name: str, kind: str) -> Column:
+    """The integer that a text column spells; null unless it is bare digits that fit the type."""
+    text = F.col(name)
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(kind))

@@ -21,7 +21,8 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 def entry_values(side: str) -> Column:
     """The ``old`` or ``new`` values of a change as one struct, in which null equals null."""
-    return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ENTRY_COLUMNS))
+    values = ", ".join(f"{side}_{name} AS {name}" for name in ENTRY_COLUMNS)
+    return F.expr(f"struct({values})")
 
 
 def change_sides(changes: DataFrame) -> DataFrame:

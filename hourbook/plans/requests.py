@@ -50,7 +50,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         for end in ends
     )
     return requests.withColumns(
-        {end: strict_date(F.col(f"{end}_text"), TYPED_DATE) for end in ends}
+        {end: strict_date(f"{end}_text", TYPED_DATE) for end in ends}
     ).withColumn("reason", F.nullif(F.concat_ws("; ", *problems), F.lit("")))
 
 

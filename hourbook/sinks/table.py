@@ -41,6 +41,10 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self._destination.manifest["notes"] if self.exists else {}
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._destination.manifest["schema"])
+
     @property
     def folders(self) -> list[str]:
         """The folders that the table consists of now, relative to its path."""
@@ -48,13 +52,12 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        schema = StructType.fromJson(self._destination.manifest["schema"])
-        root = self._destination.folder
+        schema, root = self.schema, self._destination.folder
         wanted = [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
         if not wanted:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", root.path)
-        return reader.parquet(*map(root.path_of, wanted)).select(*schema.names)
+        return reader.parquet(*map(root.path_of, wanted)).selectExpr(*schema.names)
 
     def partitions(self, written_after: int = 0) -> set[str]:
         """The table's partitions, or only those written to after the given version."""
@@ -93,8 +96,8 @@ class StoredTable:
         notes: dict[str, Any],
         allowed: Collection[str] | None = None,
     ) -> None:
-        if kept and rows.dtypes != (stored := self.read(()).dtypes):
-            raise ValueError(f"the table has the columns {stored}, the rows {rows.dtypes}")
+        if kept and (given := rows.schema.simpleString()) != (stored := self.schema.simpleString()):
+            raise ValueError(f"the table has the columns {stored}, but the rows have {given}")
 
         def write(folder: str) -> Manifest:
             written = self._write_files(rows, folder)
@@ -117,7 +120,7 @@ class StoredTable:
         rows = rows.hint("rebalance", self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(root.path_of(folder))
         prefix = f"{self.partition_by}="
-        return [f"{folder}/{name}" for name in root.list(folder) if name.startswith(prefix)]
+        return [f"{folder}/{name}" for name in root.names_in(folder) if name.startswith(prefix)]
 
 
 def _partition_of(folder: str) -> str:

@@ -36,7 +36,7 @@ class Destination:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
-        names = [name for name in self.folder.list(_MANIFESTS) if name.endswith(".json")]
+        names = [name for name in self.folder.names_in(_MANIFESTS) if name.endswith(".json")]
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._manifest = None
         if self.version:
@@ -67,7 +67,7 @@ class Destination:
         attempts = (
             f"version={version}/{attempt}"
             for version in range(1, self.version + 1)
-            for attempt in self.folder.list(f"version={version}")
+            for attempt in self.folder.names_in(f"version={version}")
         )
         return [self.folder.path_of(name) for name in attempts if name not in in_use]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbook.functions.durations import duration_seconds
 from hourbook.schemas import SCHEMAS, conform
 from hourbook.session import allow_skew_splits
-from hourbook.sinks.table import StoredTable
+from hourbook.sources.extracts import Extracts
 from hourbook.sources.jdbc import Database
 
 
@@ -38,7 +38,8 @@ class Tables:
     rate_changes = _input_table("rate_changes")
     requests = _input_table("report_requests")
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(self, read: Callable[[str], DataFrame], extracts: Extracts | None = None) -> None:
+        self.extracts = extracts
         self.table = cache(lambda name: conform(read(name), SCHEMAS[name], name))
 
     @cached_property
@@ -57,11 +58,7 @@ Source = str | Database | Mapping[str, DataFrame] | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a job's input.
-
-    ``source`` is a folder, a relational database, or DataFrames by table name. A folder holds each
-    table as ``<table>.parquet``, or as the extract job stored it.
-    """
+    """Open a job's input: a folder of extracts, a database, or DataFrames by table name."""
     allow_skew_splits(spark)
     if isinstance(source, Tables):
         return source
@@ -69,9 +66,5 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return Tables(lambda name: source.read_table(spark, name))
     if isinstance(source, Mapping):
         return Tables(source.__getitem__)
-    return Tables(lambda name: _read_from_folder(spark, f"{source}/{name}"))
-
-
-def _read_from_folder(spark: SparkSession, path: str) -> DataFrame:
-    extract = StoredTable(spark, path)
-    return extract.read() if extract.exists else spark.read.parquet(f"{path}.parquet")
+    extracts = Extracts(spark, source)
+    return Tables(extracts.read_table, extracts)

@@ -5,6 +5,8 @@ padded numbers, and does not say which field was wrong. No valid value holds a c
 so a line can be split and checked with plain expressions.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ NULL_MARKERS = ("", "\\N")
 
 # For each field of a line, in order: the typed column it becomes, and how it is read.
 _FIELDS = {
-    "project_id": ("project_id", lambda text: strict_integer(text, "bigint")),
-    "user_id": ("user_id", lambda text: strict_integer(text, "bigint")),
+    "project_id": ("project_id", partial(strict_integer, kind="bigint")),
+    "user_id": ("user_id", partial(strict_integer, kind="bigint")),
     "task_date": ("task_date", strict_date),
     "task_hours": ("task_seconds", duration_seconds),
     "calc_allocated_hours": ("allocated_seconds", duration_seconds),
-    "status": ("status", lambda text: strict_integer(text, "int")),
+    "status": ("status", partial(strict_integer, kind="int")),
 }
 TYPED_COLUMNS = [typed for typed, _ in _FIELDS.values()]
 
@@ -34,7 +36,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     parsed = (
         lines.withColumn("_fields", fields)
         .withColumns({f"_{name}": _content(F.get("_fields", i)) for i, name in enumerate(_FIELDS)})
-        .withColumns({typed: read(F.col(f"_{name}")) for name, (typed, read) in _FIELDS.items()})
+        .withColumns({typed: read(f"_{name}") for name, (typed, read) in _FIELDS.items()})
     )
     found = F.size("_fields")
     reason = F.when(

@@ -6,6 +6,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbook.files import Folder
 from hourbook.schemas import SCHEMAS
 from hourbook.sinks.versions import Destination, Manifest
 from hourbook.sources.tables import Tables
@@ -31,11 +32,10 @@ class Feed:
 
     def open(self, spark: SparkSession, tables: Tables, name: str, folder: str) -> DataFrame:
         """The input table ``name`` as a stream, for the job that keeps its state in ``folder``."""
-        if self.inbox is not None:
-            path, files = self.inbox, self.files_per_batch
-        else:
-            backfill = self._backfill(tables.table(name), f"{folder}/backfill")
-            (path,), files = backfill.current_folders(), backfill.manifest["files_per_batch"]
+        path, files = self.inbox, self.files_per_batch
+        if path is None:
+            path = self._backfill(spark, tables, name, folder)
+            files = min(files, ceil(_count_files(spark, path) / self.backfill_batches))
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
         # By default a file is ignored if it is a week older than the newest one seen.
         return reader.option("maxFileAge", "36500d").parquet(str(path))
@@ -60,19 +60,29 @@ class Feed:
         finally:
             query.stop()
 
-    def _backfill(self, rows: DataFrame, path: str) -> Destination:
-        """Lay a table out as files, once, so that a restarted job finds the same batches."""
-        backfill = Destination(rows.sparkSession, path)
+    def _backfill(self, spark: SparkSession, tables: Tables, name: str, folder: str) -> str:
+        """A folder with the table in enough files: the source's own, or else a copy.
+
+        The choice is made once, so that a restarted job cannot take the same rows for new ones.
+        """
+        choice = Destination(spark, f"{folder}/backfill")
 
-        def write(folder: str) -> Manifest:
+        def choose(subfolder: str) -> Manifest:
+            own = tables.extracts and tables.extracts.location(name)
+            if own and _count_files(spark, own) >= self.backfill_batches:
+                return {"folders": [], "path": own}
+            rows, copy = tables.table(name), choice.folder.path_of(subfolder)
             per_file = max(ceil(rows.count() / self.backfill_batches), 1)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(backfill.folder.path_of(folder))
-            files = sum(name.endswith(".parquet") for name in backfill.folder.list(folder))
-            return {"folders": [folder], "files_per_batch": ceil(files / self.backfill_batches)}
+            rows.write.option("maxRecordsPerFile", per_file).parquet(copy)
+            return {"folders": [subfolder], "path": copy}
+
+        if not choice.version:
+            choice.publish(choose)
+        return choice.manifest["path"]
+
 
-        if not backfill.version:
-            backfill.publish(write)
-        return backfill
+def _count_files(spark: SparkSession, path: str) -> int:
+    return Folder(spark, path).count("*.parquet")
 
 
 BACKFILL = Feed()

@@ -20,10 +20,13 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str | Path, allow_empty: bool = True
+) -> None:
     """Same columns, types and rows, in any order. Only doubles may differ, in their last digits."""
     with connect(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
+    assert allow_empty or expected.num_rows, "the tables give this job nothing to do"
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
