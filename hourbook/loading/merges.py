@@ -115,31 +115,42 @@ def merge_rate_changes(
     """Upsert the rates in force on a date into a table with one row per assignment.
 
     The rate in force replaces the stored one even if it is null. A member with a rate but no
-    assignment is added. ``action`` compares with the table as it started, so merging again changes
-    nothing.
+    assignment is added. Each row remembers the change that set it, so an older change that comes in
+    a later feed does not undo it. ``action`` compares with the table as it started.
     """
     day = parse_date(as_of, "as_of")
     tables = open_tables(spark, source)
     table = KeyedTable(spark, f"{output_root(spark, output)}/assignment_rates", MEMBER)
     if not table.exists:
-        # As a struct, so that a null starting rate differs from not having been there at all.
-        table.upsert(assignments(tables.mapping).withColumn("starting", F.struct("hourly_rate")))
-
+        history = {
+            # As a struct, so that a null starting rate differs from not having been there at all.
+            "starting": F.struct("hourly_rate"),
+            "set_by": F.lit(None).cast("struct<effective_date: date, change_id: bigint>"),
+        }
+        table.upsert(assignments(tables.mapping).withColumns(history))
+
+    recency = F.struct("effective_date", "change_id")
     in_force = (
         tables.rate_changes.dropna(subset=MEMBER)
         .where(F.col("effective_date") <= day)
         .groupBy(*MEMBER)
-        .agg(F.max_by("hourly_rate", F.struct("effective_date", "change_id")).alias("new_rate"))
+        .agg(F.max_by("hourly_rate", recency).alias("new_rate"), F.max(recency).alias("winner"))
     )
+    stands = (F.col("set_by") >= F.col("winner")) & (F.col("set_by.effective_date") <= day)
     table.upsert(
         in_force.join(table.read(), MEMBER, "left")
-        .where(F.isnull("manager") | ~F.col("new_rate").eqNullSafe(F.col("hourly_rate")))
-        .withColumns({"manager": or_zero("manager"), "hourly_rate": F.col("new_rate")})
-        .drop("new_rate")
+        .where(F.isnull("set_by") | ~stands)
+        .select(
+            *MEMBER,
+            or_zero("manager").alias("manager"),
+            F.col("new_rate").alias("hourly_rate"),
+            "starting",
+            F.col("winner").alias("set_by"),
+        )
     )
     action = (
         F.when(F.isnull("starting"), "inserted")
         .when(F.col("hourly_rate").eqNullSafe(F.col("starting.hourly_rate")), "unchanged")
         .otherwise("updated")
     )
-    return table.read().withColumn("action", action).drop("starting")
+    return table.read().withColumn("action", action).drop("starting", "set_by")

@@ -30,14 +30,10 @@ def suggest_project_classification(
     """
     projects = materialize(_profiles(open_tables(spark, source)))
     fold = fold_of(FOLDS, "project_id")
-    lowest_ids = dict(
-        projects.dropna(subset="label").groupBy(fold).agg(F.min("project_id")).collect()
-    )
+    lowest_ids = projects.dropna(subset="label").groupBy(fold).agg(F.min("project_id")).collect()
     if len(lowest_ids) == 1:
         # So few labels that all fell in one fold, which would have nothing to learn from.
-        ((crowded, moved),) = lowest_ids.items()
-        spare = (crowded + 1) % FOLDS
-        fold = F.when(F.col("project_id") == moved, spare).otherwise(fold)
+        fold = (F.col("project_id") == lowest_ids[0][1]).cast("int")
 
     # A forest samples rows by position, so their order is fixed to make the result repeatable.
     projects = (

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -75,7 +74,7 @@ def balanced_slices(entries_per_day: Mapping[date | None, int], slices: int) ->
     as one very busy day, is divided by employee. The outer parts are open-ended and null has its
     own, so every possible row meets exactly one condition, whatever the counts say.
     """
-    target = max(ceil(sum(entries_per_day.values()) / slices), 1)
+    target = max(sum(entries_per_day.values()) / slices, 1)
     cuts, sizes = [], [0]
     for day in sorted(day for day in entries_per_day if day is not None):
         if sizes[-1] and sizes[-1] + entries_per_day[day] / 2 > target:

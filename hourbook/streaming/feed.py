@@ -11,14 +11,17 @@ from hourbook.schemas import SCHEMAS
 from hourbook.sinks.versions import Destination, Manifest
 from hourbook.sources.tables import Tables
 
+_DELIVERIES = "*.parquet"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where a live job's rows arrive, and for how long it listens.
 
-    ``inbox`` is a folder into which Parquet files are delivered, taken ``files_per_batch`` at a
-    time. Without one, the job is backfilled from the source's own table, in ``backfill_batches``.
-    With ``poll_seconds`` the job runs until it is stopped; otherwise it ends when it has caught up.
+    ``inbox`` is a folder into which finished ``.parquet`` files are moved; they are taken at most
+    ``files_per_batch`` at a time. Without one, the job is backfilled from the source's own table in
+    ``backfill_batches``, and a later run can carry on from an inbox. With ``poll_seconds`` the job
+    runs until it is stopped; otherwise it ends when it has caught up.
     """
 
     inbox: str | None = None
@@ -36,9 +39,11 @@ class Feed:
         if path is None:
             path = self._backfill(spark, tables, name, folder)
             files = min(files, ceil(_count_files(spark, path) / self.backfill_batches))
+        elif not Folder(spark, path).exists("."):
+            raise FileNotFoundError(f"the inbox {path} does not exist")
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
         # By default a file is ignored if it is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(str(path))
+        return reader.option("maxFileAge", "36500d").parquet(f"{path}/{_DELIVERIES}")
 
     def run(self, stream: DataFrame, folder: str, apply: Callable[[DataFrame], None]) -> None:
         """Call ``apply`` on the new or changed rows of each batch.
@@ -82,7 +87,7 @@ class Feed:
 
 
 def _count_files(spark: SparkSession, path: str) -> int:
-    return Folder(spark, path).count("*.parquet")
+    return Folder(spark, path).count(_DELIVERIES)
 
 
 BACKFILL = Feed()

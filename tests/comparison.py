@@ -1,22 +1,27 @@
 """Comparison of a Spark result with a SQL statement that DuckDB runs over the same files."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hourbook.definitions import sql_definition
 from hourbook.schemas import SCHEMAS
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each input table in ``folder``."""
+    """An in-process DuckDB connection to the tables in ``folder`` and two views of them."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for view in ("entries", "assignments"):
+        connection.execute(f"CREATE VIEW {view} AS {sql_definition(view)}")
     return connection
 
 
@@ -45,5 +50,20 @@ def assert_matches_sql(
             raise AssertionError(f"{field.name} differs: got {rows[0]}, expected {rows[1]}")
 
 
+def as_text(frame: DataFrame) -> Counter:
+    """The rows with every value but null as text, counted, to compare with rows written by hand."""
+    return Counter(tuple(v if v is None else str(v) for v in row) for row in frame.collect())
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def query(sql: str, folder: str | Path) -> pd.DataFrame:
+    with connect(folder) as connection:
+        return connection.sql(sql).df()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]

@@ -156,7 +156,7 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
             for n in project_ids
         ],
         "project_user_mapping": repeated(
-            [(some_project(), some_user(), pick(_FLAGS), pick(_RATES)) for _ in range(220)]
+            [(some_project(), some_user(), pick(_FLAGS), pick(_RATES)) for _ in range(400)]
         ),
         "timesheet": timesheet,
         "timesheet_changes": repeated(
