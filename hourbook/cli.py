@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_locations(command, job)
         for parameter in _parameters(job).values():
             _add_parameter(command, parameter)
-    describe = commands.add_parser(DESCRIBE, help="Print a destination's current and unused folders.")
+    describe = commands.add_parser(DESCRIBE, help="List an output's current and unused folders.")
     describe.add_argument("destination", help="the folder of a report or stored table")
     return parser
 

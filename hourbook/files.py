@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -51,12 +52,18 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(self.path_of(name))
 
-    def make_scratch(self) -> "Folder":
-        """Make a subfolder with a new name, which is removed when this application ends."""
-        name = f"scratch-{uuid4().hex}"
-        self._system.mkdirs(self._locate(name))
-        self._system.deleteOnExit(self._locate(name))
-        return Folder(self.spark, self.path_of(name))
-
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
+
+
+class ScratchFolder(Folder):
+    """A folder with a new name, made inside ``parent``. It lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._system.mkdirs(self._locate("."))
+        self._system.deleteOnExit(self._locate("."))
+
+    def remove(self) -> None:
+        self._system.delete(self._locate("."), True)
+        self._system.cancelDeleteOnExit(self._locate("."))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourbook.periods import Period
-
 UNDATED = "undated"
 ALL_TIME = "all"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -33,11 +31,6 @@ def enclosing_periods(day: Column | str) -> Column:
     return F.array(F.date_format(day, "yyyy-MM"), F.date_format(day, "yyyy"), F.lit(ALL_TIME))
 
 
-def days_of(period: Period) -> Column:
-    """An array of the period's days."""
-    return F.slice(F.sequence(F.lit(period.start), F.lit(period.end)), 1, period.days)
-
-
 def strict_date(name: str, shape: str = ISO_DATE) -> Column:
     """The date that a text column spells; null unless it is a real date of just that ``shape``."""
     text = F.col(name)

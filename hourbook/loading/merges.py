@@ -14,7 +14,7 @@ from hourbook.functions.measures import hours, or_zero, sum_if
 from hourbook.loading.change_log import ChangeLog, Pending
 from hourbook.operators.aggregates import assignments
 from hourbook.operators.changes import change_sides, net_copies
-from hourbook.operators.skew import lookup, repeat_rows
+from hourbook.operators.skew import repeat_rows
 from hourbook.periods import DateLike, parse_date
 from hourbook.schemas import ENTRY_COLUMNS, MEMBER
 from hourbook.sinks.table import KeyedTable, StoredTable
@@ -80,9 +80,10 @@ def refresh_member_hours(
     log = ChangeLog(spark, f"{folder}/changes")
     log.record(tables.changes)
     if (pending := log.pending_for(table)).days:
-        touched = change_sides(pending.changes).select(*MEMBER).dropna().distinct()
+        touched = materialize(change_sides(pending.changes).select(*MEMBER).dropna().distinct())
         history = starting.unionByName(change_sides(log.read()).select(*starting.columns))
-        totals = _member_totals(net_copies(lookup(history, touched, MEMBER)))
+        # Spark filters the scan itself if the touched members are few enough to broadcast.
+        totals = _member_totals(net_copies(history).join(touched, MEMBER, "left_semi"))
         table.upsert(totals, delete_if=F.col("entries") == 0, **pending.progress)
     return table.read()
 

@@ -50,7 +50,7 @@ def forecast_project_hours(
 
 
 def _cases(tables: Tables, cutoff: date) -> DataFrame:
-    """One row per project, origin and week ahead. An origin is a cutoff, in weeks from the real one.
+    """One row per project, origin and week ahead. An origin is a cutoff, in weeks from the last.
 
     Origins are four weeks apart, so the last past one ends where the real one begins.
     """

@@ -78,7 +78,7 @@ def _early_progress(tables: Tables, started: Period) -> DataFrame:
 
 
 def _predictors() -> list[Column]:
-    """Above all the pace: the share of the plan that the first days would use over the whole run."""
+    """Above all the pace: the share of the plan that the whole run would use at the early rate."""
     days = F.coalesce(F.when(planned_days() < 3650, planned_days()), F.lit(365))
     used = or_zero("early_seconds") / F.col("planned_seconds")
     pace = used * days / EARLY_DAYS

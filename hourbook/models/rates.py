@@ -29,14 +29,15 @@ _EFFECTS = (
 
 
 def suggest_hourly_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest a rate for every assignment to a billable project, to fill gaps and question odd ones.
+    """Suggest a rate for each billable assignment, to fill gaps and to question odd rates.
 
     A rate is modelled as the going rate times effects of the kind of project, of the user and of
     the project itself. Assignments are dealt into folds and each fold has a model fitted without
     it, so a member's own rate never informs its suggestion. All folds are fitted side by side.
     """
     members = materialize(_members(open_tables(spark, source)))
-    per_fold = members.groupBy("fold").agg(or_zero(F.sum("log_rate")), F.count("log_rate")).collect()
+    tallies = or_zero(F.sum("log_rate")), F.count("log_rate")
+    per_fold = members.groupBy("fold").agg(*tallies).collect()
     total, rated = sum(row[1] for row in per_fold), sum(row[2] for row in per_fold)
 
     # If no other fold has a rate, the going rate is taken from all members but the one at hand.

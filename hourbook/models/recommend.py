@@ -91,9 +91,12 @@ def _rankings(staff: DataFrame, cutoff: date) -> DataFrame:
         (F.sum(recency).cast("double") * F.coalesce(time_left, F.lit(1.0))).alias("demand"),
     )
     known = staff.groupBy("audience", "project_id").agg(F.count("*").alias("peers"))
-    unknown = projects.select(F.lit(_EVERYBODY).alias("audience"), "project_id", F.lit(0).alias("peers"))
+    unknown = projects.select("project_id").withColumns(
+        {"audience": F.lit(_EVERYBODY), "peers": F.lit(0)}
+    )
     score = (F.col("peers") / F.col("staff") + STRANGER_AFFINITY) * F.col("demand")
     scored = lookup(known.unionByName(unknown), projects, "project_id").select(
         "audience", "project_id", score.alias("score"), F.lit(1).alias("one")
     )
-    return running(scored, "one", "position", by=["audience"], order=[F.desc("score"), "project_id"])
+    best_first = [F.desc("score"), "project_id"]
+    return running(scored, "one", "position", by=["audience"], order=best_first)

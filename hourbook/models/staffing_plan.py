@@ -25,14 +25,14 @@ OPEN_ENDED_WEEKS = 52
 def propose_staffing_plan(
     spark: SparkSession, source: Source, *, as_of: DateLike = DEFAULT_YEAR_END, week_hours: int = 40
 ) -> DataFrame:
-    """Spread active employees' free hours in the week after ``as_of`` over projects that are behind.
+    """Spread active employees' free hours in the week after ``as_of`` over lagging projects.
 
     Everybody is expected to keep their recent pace on the projects that go on; the rest of their
     week is free. A project is short of the hours that it needs weekly, beyond that pace, to use its
     plan by its end date. Billable projects are served first, and among them the earliest deadline.
 
     Free hours go first to a project that the employee is already assigned to, and what is left is
-    dealt out across the company. Nobody is overbooked, no project gets more than it is short of, and
+    dealt out across the company. Nobody is overbooked, no project gets more than it lacks, and
     hours stay free only when no project is short. Each row proposes extra whole ``hours``.
     """
     if week_hours < 1:
@@ -94,9 +94,12 @@ def _free_hours(users: DataFrame, work: DataFrame, week_hours: int) -> DataFrame
 
 
 def _shortfalls(projects: DataFrame, work: DataFrame, as_of: date) -> DataFrame:
-    totals = work.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in ("used", "recent")))
+    totals = work.groupBy("project_id").agg(
+        F.sum("used").alias("used"), F.sum("recent").alias("recent")
+    )
     hours_left = F.col("total_hours") - or_zero("used") / SECONDS_PER_HOUR
-    weeks_left = F.coalesce(F.ceil(F.datediff("end_date", F.lit(as_of)) / 7), F.lit(OPEN_ENDED_WEEKS))
+    weeks_to_end = F.ceil(F.datediff("end_date", F.lit(as_of)) / 7)
+    weeks_left = F.coalesce(weeks_to_end, F.lit(OPEN_ENDED_WEEKS))
     return (
         projects.where((F.col("total_hours") > 0) & (is_set("billable") | is_non_billable()))
         .join(totals, "project_id", "left")
@@ -111,10 +114,12 @@ def _shortfalls(projects: DataFrame, work: DataFrame, as_of: date) -> DataFrame:
 
 
 def _fill_own_projects(members: DataFrame, free: DataFrame, short: DataFrame) -> DataFrame:
-    """Offer all free hours to each employee's most urgent own project, which takes what it needs."""
-    options = members.join(free, "user_id").join(short.withColumnRenamed("hours", "short"), "project_id")
+    """Offer each employee's free hours to their most urgent project, which takes what it needs."""
+    needs = short.withColumnRenamed("hours", "short")
+    options = members.join(free, "user_id").join(needs, "project_id")
     offers = top_rows(options, 1, "choice", by=["user_id"], order=_urgency())
-    queued = running(offers, "hours", "offered", by=["project_id"], order=[F.desc("hours"), "user_id"])
+    freest_first = [F.desc("hours"), "user_id"]
+    queued = running(offers, "hours", "offered", by=["project_id"], order=freest_first)
     still_short = F.col("short") - (F.col("offered") - F.col("hours"))
     return queued.select(*MEMBER, F.least("hours", still_short).alias("hours")).where("hours > 0")
 

@@ -23,7 +23,12 @@ RESTARTS = 3
 
 
 def cluster_work_patterns(
-    spark: SparkSession, source: Source, *, year: int = DEFAULT_YEAR, clusters: int = 4, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = DEFAULT_YEAR,
+    clusters: int = 4,
+    seed: int = 42,
 ) -> DataFrame:
     """Group known employees by how they book time, so that utilization is compared among peers.
 

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.measures import or_zero
-from hourbook.network.links import as_nodes, both_ways, describe_groups, relabel, work_links
-from hourbook.operators.skew import lookup, with_group_total
+from hourbook.network.links import (
+    as_nodes,
+    both_ways,
+    describe_groups,
+    relabel,
+    with_node_weights,
+    work_links,
+)
+from hourbook.operators.skew import lookup
 from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
@@ -42,8 +49,7 @@ def community_labels(links: DataFrame, max_passes: int | None = None) -> DataFra
     merge, which is what keeps every community connected.
     """
     (total,) = links.agg(or_zero(F.sum("weight"))).first()
-    weighed = with_group_total(links, "user_id", "weight", "user_weight")
-    weighed = with_group_total(weighed, "project_id", "weight", "project_weight")
+    weighed = with_node_weights(links)
     surplus = F.col("weight") / F.col("user_weight") - F.col("project_weight") / (2.0 * total)
     best_project = F.max(F.struct(surplus, "project_id"))["project_id"]
     users = materialize(weighed.groupBy("user_id").agg(best_project.alias("label")))
@@ -66,7 +72,7 @@ def community_labels(links: DataFrame, max_passes: int | None = None) -> DataFra
 
 
 def _best_partners(edges: DataFrame, total: int, shuffle: int) -> DataFrame:
-    """For each group that would gain from a merge: the ``other`` group that it would gain most with.
+    """For each group that would gain from a merge: the ``other`` group it would gain most with.
 
     Gains are blurred by up to a tenth, alike from both ends. Otherwise, along a chain of rising
     gains, only the last pair could agree in each pass.
@@ -97,7 +103,10 @@ def _agreed_merges(choices: DataFrame, total: int) -> DataFrame:
     partners = groups.selectExpr("node AS other", "other AS their_choice", "suitors AS crowd")
     groups = lookup(groups, partners, "other")
 
-    mutual = groups.where("their_choice = node AND other < node").selectExpr("node", "other AS into")
+    agreed = groups.where("their_choice = node AND other < node")
+    mutual = agreed.select("node", F.col("other").alias("into"))
     crowding = F.col("volume") / (2.0 * total) * (F.col("crowd") - F.col("volume"))
-    followers = groups.where(F.isnull("suitors") & (F.col("gain") > crowding)).select("node", "other")
-    return mutual.unionByName(relabel(followers, mutual, "other").withColumnRenamed("other", "into"))
+    following = groups.where(F.isnull("suitors") & (F.col("gain") > crowding))
+    followers = following.select("node", F.col("other").alias("partner"))
+    followers = relabel(followers, mutual, "partner").withColumnRenamed("partner", "into")
+    return mutual.unionByName(followers)

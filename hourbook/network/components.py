@@ -32,7 +32,7 @@ def connected_labels(links: DataFrame) -> DataFrame:
     """Give every node a ``label`` that it shares with exactly the nodes it is connected to.
 
     Users first merge into one of their projects. Then every node merges into the neighbour that is
-    first in a shuffled order, until no edge is left. A pass is expected to remove at least a quarter
+    first in a shuffled order, until no edge is left. On average a pass removes at least a quarter
     of the nodes whatever the graph's shape, so even a long chain takes few passes, each smaller
     than the last (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """

@@ -20,6 +20,15 @@ def work_links(tables: Tables, period: Period) -> DataFrame:
     return materialize(members.withColumnRenamed("task_seconds", "weight").where("weight > 0"))
 
 
+def with_node_weights(links: DataFrame) -> DataFrame:
+    """Add the total weight at each end of a link, as ``user_weight`` and ``project_weight``."""
+    weighed = links
+    for kind in ("project", "user"):
+        totals = links.groupBy(f"{kind}_id").agg(F.sum("weight").alias(f"{kind}_weight"))
+        weighed = lookup(weighed, totals, f"{kind}_id")
+    return weighed
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between ``a`` and ``b`` as seen from both ends, as ``node`` and ``other``."""
     ends = F.array(
@@ -45,7 +54,7 @@ def as_nodes(users: DataFrame, projects: DataFrame) -> DataFrame:
 
     def typed(nodes: DataFrame, kind: str) -> DataFrame:
         values = nodes.drop(f"{kind}_id").columns
-        return nodes.select(F.lit(kind).alias("node_type"), F.col(f"{kind}_id").alias("node_id"), *values)
+        return nodes.selectExpr(f"'{kind}' AS node_type", f"{kind}_id AS node_id", *values)
 
     return typed(users, "user").unionByName(typed(projects, "project"))
 

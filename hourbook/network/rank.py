@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.network.links import as_nodes, work_links
-from hourbook.operators.skew import lookup, with_group_total
+from hourbook.network.links import as_nodes, with_node_weights, work_links
+from hourbook.operators.skew import lookup
 from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
@@ -35,16 +35,14 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     Links only join users to projects, so one pass goes from users to projects and back. Its
     eigenvalues lie between 0 and damping squared, which lets Chebyshev extrapolation reach in about
-    seven passes what plain repetition takes twenty for.
+    eight passes what plain repetition takes over twenty for.
 
     If a pass moves no user's visits by more than ``e``, every node is within a factor ``1 ± e`` of
-    its limit, because each node's own 1 is part of that limit. Scaling can double the error.
+    its limit, because the limit is what a move of 1 at every node adds up to.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 up to 1, and tolerance above 0")
-    for kind in ("user", "project"):
-        links = with_group_total(links, f"{kind}_id", "weight", f"{kind}_weight")
-    links = materialize(links)
+    links = materialize(with_node_weights(links))
 
     def walk(visits: DataFrame, origin: str, target: str) -> DataFrame:
         passed_on = F.col("visits") * F.col("weight") / F.col(f"{origin}_weight")
@@ -54,13 +52,18 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
             .agg((1 + damping * F.sum(passed_on)).alias("visits"))
         )
 
-    users = _first_guess(links, damping)
+    # The total of all visits is known in advance. Start with it, and every pass preserves it.
+    people, projects = links.agg(*map(F.count_distinct, ("user_id", "project_id"))).first()
+    total = (people + projects) / (1 - damping)
+    each = F.lit((1 + damping * projects / max(people, 1)) / (1 - damping**2))
+    users = links.select("user_id").distinct().withColumns({"visits": each, "previous": each})
+
     stretch, spread, momentum = 2 / (2 - damping**2), damping**2 / (2 - damping**2), 1.0
+    move = F.col("walked") - F.col("visits")
     for number in range(MAX_PASSES):
         walked = walk(walk(users, "user", "project"), "project", "user")
         users = materialize(users.join(walked.withColumnRenamed("visits", "walked"), "user_id"))
-        move = F.col("walked") - F.col("visits")
-        if users.where(F.abs(move) > tolerance / (2 + tolerance)).isEmpty():
+        if users.where(F.abs(move) > tolerance).isEmpty():
             break
         ahead = F.col("visits") + stretch * move
         users = users.select(
@@ -73,13 +76,5 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         raise RuntimeError(f"scores are not within {tolerance} after {MAX_PASSES} passes")
 
     users = users.select("user_id", F.col("walked").alias("visits"))
-    nodes = materialize(as_nodes(users, walk(users, "user", "project")))
-    (total,) = nodes.agg(F.sum("visits")).first()
-    return nodes.select("node_type", "node_id", (F.col("visits") / F.lit(total)).alias("score"))
-
-
-def _first_guess(links: DataFrame, damping: float) -> DataFrame:
-    """Equal visits for all users, with the total that they must have in the end."""
-    users, projects = links.agg(F.count_distinct("user_id"), F.count_distinct("project_id")).first()
-    each = F.lit((1 + damping * projects / max(users, 1)) / (1 - damping**2))
-    return links.select("user_id").distinct().withColumns({"visits": each, "previous": each})
+    nodes = as_nodes(users, walk(users, "user", "project"))
+    return nodes.select("node_type", "node_id", (F.col("visits") / total).alias("score"))

@@ -55,7 +55,7 @@ def _with_team(members: DataFrame) -> DataFrame:
 
 
 def _rarest_first(rosters: DataFrame) -> DataFrame:
-    """Order each team's users by how many ``teams`` they are in; count the ``rest`` from each on."""
+    """Order a team's users by how many ``teams`` they are in; count the ``rest`` from each on."""
     counted = with_group_total(rosters.withColumn("one", F.lit(1)), "user_id", "one", "teams")
     return running(counted, "one", "rest", by=["team"], order=[F.desc("teams"), F.desc("user_id")])
 

@@ -66,7 +66,7 @@ def utilization_hours() -> list[Column]:
 
 
 def assignments(mapping: DataFrame) -> DataFrame:
-    """One row per assigned member: ``manager`` 1 if any of its rows says so, and the lowest rate."""
+    """One row per assigned member, with its lowest rate. It manages if any of its rows says so."""
     return (
         mapping.where(F.isnotnull("project_id") & F.isnotnull("user_id"))
         .groupBy(*MEMBER)

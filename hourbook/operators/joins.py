@@ -5,11 +5,12 @@ them only while their size is under its threshold, and otherwise shuffles and sp
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourbook.functions.text import full_name
 from hourbook.operators.aggregates import total_seconds
 from hourbook.operators.filters import billable_projects, manager_rows
-from hourbook.operators.skew import lookup
+from hourbook.operators.skew import lookup, repeat_rows
 from hourbook.schemas import MEMBER
 
 
@@ -42,10 +43,18 @@ def with_project_seconds(projects: DataFrame, work: DataFrame) -> DataFrame:
     return projects.join(total_seconds(work, "project_id"), "project_id", "left")
 
 
+def manager_counts(mapping: DataFrame) -> DataFrame:
+    """Each managing member once, with the number of ``copies`` of its row in the mapping."""
+    return manager_rows(mapping).groupBy(*MEMBER).agg(F.count("*").alias("copies"))
+
+
 def project_managers(projects: DataFrame, mapping: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per manager row of the mapping whose project and user exist, repeats included."""
-    managers = with_employee_name(manager_rows(mapping).select(*MEMBER), users)
-    return lookup(managers, projects, "project_id")
+    """One row per manager row of the mapping whose project and user exist.
+
+    Repeated rows are joined once and then repeated, numbered as ``copy_no``.
+    """
+    managers = lookup(with_employee_name(manager_counts(mapping), users), projects, "project_id")
+    return repeat_rows(managers, "copies")
 
 
 def billable_members(work: DataFrame, projects: DataFrame, users: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def running(
         )
     )
     earlier_ranges = (
-        Window.partitionBy(*by, "_is_row").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*by, "_is_row")
+        .orderBy("_range")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
         ranges.groupBy(*by, "_is_row", "_range")

@@ -6,12 +6,13 @@ before any shuffle. What is left of a hot key is handled here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.session import shuffle_partitions
 
-SALTS = 16
+MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 32
 COPIES_PER_BLOCK = 10_000
 ROWS_PER_JOIN_BLOCK = 256
 
@@ -29,17 +30,21 @@ def lookup(
     return facts.join(derived.hint("rebalance"), on, how)
 
 
-def salted_lookup(
+def lookup_rows(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join unaggregated ``facts`` to a narrow dimension, each key spread over several tasks.
+    """Join unaggregated ``facts`` to a dimension of a few short columns, even in a stateful stream.
 
-    This also works in a stateful stream, where adaptive execution is off. The salt comes from the
-    values of ``spread_by``, so a retried task sends every row the same way again.
+    Adaptive execution is off there, so the choice is made here. The dimension is counted, and is
+    broadcast if it is small enough. Otherwise each key is spread over several tasks by a salt taken
+    from ``spread_by``, so that a retried task sends every row the same way again.
     """
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    # Spark's size estimate overlooks the copies, so it must not choose a broadcast by itself.
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def blocked_join(
@@ -69,20 +74,18 @@ def with_group_total(frame: DataFrame, key: str, value: str, name: str) -> DataF
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     """Give each row as often as its column ``copies`` says, numbered from 1 as ``copy_no``.
 
-    A row with very many copies is first cut into blocks, which are dealt out to all tasks.
+    The copies are first cut into blocks, which are dealt out to all tasks. The cut takes two steps
+    so that no array grows long, even for trillions of copies.
     """
-    count = F.col(copies)
+    count, first, block = F.col(copies), F.col("copy_no"), COPIES_PER_BLOCK
 
-    def steps(first, span: int, step: int):
+    def within(span: int, step: int) -> Column:
         return F.explode(F.sequence(first, F.least(first + (span - 1), count), F.lit(step)))
 
-    one, block = F.lit(1).cast("long"), COPIES_PER_BLOCK
-    few = frame.where(count.between(1, block)).withColumn("_first", one)
-    many = (
-        frame.where(count > block)
-        .withColumn("_first", F.explode(F.sequence(one, count, F.lit(block**2))))
-        .withColumn("_first", steps(F.col("_first"), block**2, block))
-        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_first")
+    return (
+        frame.where(count > 0)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), count.cast("long"), F.lit(block**2))))
+        .withColumn("copy_no", within(block**2, block))
+        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "copy_no")
+        .withColumn("copy_no", within(block, 1))
     )
-    blocks = few.unionByName(many)
-    return blocks.withColumn("copy_no", steps(F.col("_first"), block, 1)).drop("_first")

@@ -70,7 +70,8 @@ def missing_timesheet_gaps(
         .distinct()
     )
     # A mark just before the period opens everybody's first run.
-    marks = by_users(booked, users).unionByName(users.select("user_id", (first - 1).alias("day_no")))
+    openings = users.select("user_id", (first - 1).alias("day_no"))
+    marks = by_users(booked, users).unionByName(openings)
     next_booked = F.lead("day_no").over(Window.partitionBy("user_id").orderBy("day_no"))
     return (
         marks.withColumn("missing_days", F.coalesce(next_booked, beyond) - F.col("day_no") - 1)
@@ -122,7 +123,9 @@ def idle_assignments(
     )
 
 
-def submission_delays(spark: SparkSession, source: Source, *, late_after_days: int = 7) -> DataFrame:
+def submission_delays(
+    spark: SparkSession, source: Source, *, late_after_days: int = 7
+) -> DataFrame:
     """Measure how many days after the work each user books it, from the inserts of the feed.
 
     The percentiles are exact and not interpolated. They are read off a count per user and delay.

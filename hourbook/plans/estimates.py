@@ -80,7 +80,7 @@ def billing_audit_sample(
 
     Every entry with a readable duration gets a random ticket, and each project's lowest tickets are
     drawn. Tickets are hashes of the entry and the seed, so neither the order of the rows nor a
-    retried task can change the sample. Equal entries are separate members with tickets of their own.
+    retried task can change the sample. Equal entries are separate members, each with a ticket.
     """
     if per_project < 1:
         raise ValueError(f"per_project must be at least 1, got {per_project}")
@@ -116,4 +116,5 @@ def _lowest_tickets(entry: list[str], wanted: int, seed: int) -> Column:
         return F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda total, n: total + gap(n))
 
     ranks = F.sequence(F.lit(1), F.least("copies", F.lit(wanted)).cast("int"))
-    return F.when(F.col("copies") == 1, F.array(gap(F.lit(1)))).otherwise(F.transform(ranks, ticket))
+    only_ticket = F.array(gap(F.lit(1)))
+    return F.when(F.col("copies") == 1, only_ticket).otherwise(F.transform(ranks, ticket))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import dictionary_order
-from hourbook.operators.filters import manager_rows
-from hourbook.operators.joins import by_users
+from hourbook.operators.joins import by_users, manager_counts
 from hourbook.operators.ordering import running
 from hourbook.operators.skew import repeat_rows
 from hourbook.schemas import MEMBER
@@ -23,8 +22,7 @@ def project_summary_pages(
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, got {page_size}")
     tables = open_tables(spark, source)
-    managers = manager_rows(tables.mapping).groupBy(*MEMBER).agg(F.count("*").alias("copies"))
-    rows = by_users(managers, tables.users).join(
+    rows = by_users(manager_counts(tables.mapping), tables.users).join(
         tables.projects.select("project_id", "project_name"), "project_id"
     )
     placed = running(rows, "copies", "last", order=[dictionary_order("project_name"), *MEMBER])

@@ -160,7 +160,8 @@ def top_project_contributors(spark: SparkSession, source: Source, *, top: int =
     leaders = top_rows(
         contributors, top, "place", by=["project_id"], order=[F.desc("task_seconds"), "user_id"]
     )
-    return leaders.join(on_projects(totals, billable_projects(tables.projects)), "project_id").select(
+    billed = on_projects(totals, billable_projects(tables.projects))
+    return leaders.join(billed, "project_id").select(
         "project_id",
         "place",
         "user_id",

@@ -12,7 +12,6 @@ from hourbook.functions.text import full_name
 from hourbook.operators.aggregates import member_activity
 from hourbook.operators.filters import dated, is_non_billable, is_set, manager_rows
 from hourbook.operators.joins import by_users
-from hourbook.operators.skew import salted_lookup
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, Tables, open_tables, with_seconds
 
@@ -131,19 +130,37 @@ def work_outside_project_dates(spark: SparkSession, source: Source) -> DataFrame
 
     The bounds themselves are inside, and a missing bound excludes nothing. With reversed dates, an
     entry that is both too early and too late counts as too early.
+
+    One scan yields totals per day, which give the time, and each member's first and last date,
+    which tell who was outside. Only those meet the project dates.
     """
     tables = open_tables(spark, source)
-    bounds = tables.projects.select("project_id", "start_date", "end_date")
-    entries = salted_lookup(dated(tables.timesheet), bounds, "project_id", ["user_id", "task_date"])
-    early, late = F.datediff("start_date", "task_date"), F.datediff("task_date", "end_date")
-    return (
-        with_seconds(entries.where((early > 0) | (late > 0)))
-        .groupBy("project_id", F.when(early > 0, "before").otherwise("after").alias("side"))
+    grains = [["project_id", "task_date"], MEMBER]
+    totals = (
+        dated(tables.entries)
+        .groupingSets(grains, *MEMBER, "task_date")
         .agg(
             F.count("*").alias("entries"),
-            F.count_distinct("user_id").alias("employees"),
-            F.max(F.when(early > 0, early).otherwise(late)).alias("max_days_outside"),
-            hours(F.sum("task_seconds")).alias("hours"),
+            F.sum("task_seconds").alias("seconds"),
+            F.min("task_date").alias("first_date"),
+            F.max("task_date").alias("last_date"),
+        )
+    )
+    early = F.datediff("start_date", "first_date")
+    has_started = F.isnull("start_date") | (F.col("last_date") >= F.col("start_date"))
+    late = F.when(has_started, F.datediff("last_date", "end_date"))
+    is_day = F.isnotnull("task_date")
+    return (
+        totals.join(tables.projects, "project_id")
+        .withColumn("side", F.explode(F.lit(["before", "after"])))
+        .withColumn("days_outside", F.when(F.col("side") == "before", early).otherwise(late))
+        .where(F.col("days_outside") > 0)
+        .groupBy("project_id", "side")
+        .agg(
+            sum_if(is_day, "entries").alias("entries"),
+            F.count("user_id").alias("employees"),
+            F.max("days_outside").alias("max_days_outside"),
+            hours(sum_if(is_day, "seconds")).alias("hours"),
         )
     )
 

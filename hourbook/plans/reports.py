@@ -40,13 +40,14 @@ UTILIZATION_BLANKS = (
 
 
 def project_summary(tables: Tables, work: DataFrame) -> DataFrame:
-    """One row per project and manager, with the project's hours over all of ``work``.
+    """One row per project and manager, by name, with the project's hours over all of ``work``.
 
     A project without a manager is absent, and one with several repeats its full hours, so
     ``utilizedHours`` must not be summed over rows.
     """
     projects = with_project_seconds(tables.projects, work)
-    return project_managers(projects, tables.mapping, tables.users).select(
+    rows = project_managers(projects, tables.mapping, tables.users)
+    return rows.orderBy(dictionary_order("project_name"), *MEMBER, "copy_no").select(
         *headers("project_name", "sow_id", "total_hours"),
         F.col("employee_name").alias("Manager"),
         *headers("start_date", "end_date", "project_classification"),
@@ -96,7 +97,8 @@ def member_billing(tables: Tables, work: DataFrame) -> DataFrame:
     """
     members = _named_members(tables, work)
     rated = members.join(assignments(tables.mapping), MEMBER, "left")
-    return _billing_columns(lookup(rated, _billed_projects(tables, members), "project_id"), F.lit(1))
+    projects = _billed_projects(tables, members)
+    return _billing_columns(lookup(rated, projects, "project_id"), F.lit(1))
 
 
 def _named_members(tables: Tables, work: DataFrame) -> DataFrame:
@@ -129,21 +131,14 @@ def as_displayed(report: DataFrame, blanks: tuple[str, ...]) -> DataFrame:
     return report.withColumns({name: blank_if_missing(name) for name in blanks})
 
 
-def _summary_order() -> list[Column]:
-    """By name. The rest only makes the order of ties the same in every run and form."""
-    ties = ("Project_name", "Sow_id", "Start_date", "End_date", "Total_hours", "Budget")
-    more = ("Project_classification", "Billable", "Utilization", "utilizedHours", "Manager")
-    return [dictionary_order("Project_name"), *map(F.col, ties + more)]
-
-
 def report_project_summary(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Publish each project's attributes, manager and all-time hours, sorted by name."""
     tables = open_tables(spark, source)
     report = Report(spark, output_root(spark, output), "project_summary")
-    report.publish(project_summary(tables, tables.entries), _summary_order())
-    return as_displayed(report.read().orderBy(*_summary_order()), SUMMARY_BLANKS)
+    report.publish(project_summary(tables, tables.entries), ordered=True)
+    return as_displayed(report.read(ordered=True), SUMMARY_BLANKS)
 
 
 def report_employee_utilization(
@@ -205,7 +200,7 @@ def report_refresh_all(
 
     tables = open_tables(spark, source)
     activity = materialize(member_activity(tables.entries, is_dated_in(period).alias("in_period")))
-    summary.publish(project_summary(tables, activity), _summary_order())
+    summary.publish(project_summary(tables, activity), ordered=True)
     utilization.publish(employee_utilization(tables, activity.where("in_period")))
     billing.publish(project_billing(tables, activity))
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.dates import strict_date
 from hourbook.operators.aggregates import member_activity, utilization_hours, utilization_totals
-from hourbook.operators.filters import active_users
-from hourbook.periods import TYPED_DATE
+from hourbook.operators.filters import active_users, in_period
+from hourbook.periods import TYPED_DATE, Period
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, Tables, open_tables
@@ -41,7 +41,7 @@ def utilization_for_requests(
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``start`` and ``end`` as dates, and the ``reason`` to reject it, if any."""
+    """Add each request's ``start`` and ``end`` as dates, and any ``reason`` to reject it."""
     ends = ("start", "end")
     problems = (
         F.when(F.coalesce(f"{end}_text", F.lit("")) == "", f"{end} date is missing").when(
@@ -66,8 +66,10 @@ def _request_totals(tables: Tables, requests: DataFrame) -> DataFrame:
         .distinct()
         .select("segment", F.explode(F.sequence("segment", "segment_end")).alias("task_date"))
     )
+    first, last = requests.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+    entries = in_period(tables.entries, Period.parse(first, last)) if first else tables.entries
     # Segments do not overlap, so this is at most one row per day of the years 1 to 9999.
-    activity = member_activity(tables.entries.join(F.broadcast(days), "task_date"), "segment")
+    activity = member_activity(entries.join(F.broadcast(days), "task_date"), "segment")
     return (
         utilization_totals(activity, tables.projects, "segment")
         .join(covered, "segment")

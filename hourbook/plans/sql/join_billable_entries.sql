@@ -1,11 +1,11 @@
-WITH mapped AS (
-  SELECT project_id, count(*) AS mapping_rows, min(hourly_rate) AS hourly_rate
-  FROM project_user_mapping GROUP BY ALL
-)
-SELECT project_id, user_id, first_name || ' ' || last_name AS employee_name, task_date,
-       task_seconds, mapping_rows, hourly_rate
-FROM entries
-JOIN mapped USING (project_id)
-JOIN project_details USING (project_id)
+-- Makes the pairs of entries and mapping rows that the job only counts.
+SELECT project_id, e.user_id, task_date, task_seconds,
+       first_name || ' ' || last_name AS employee_name, min(hourly_rate) AS hourly_rate,
+       count(*) // any_value(n) AS copies, any_value(n) AS mapping_rows, count(*) AS times_counted
+FROM entries e
 JOIN user_details USING (user_id)
+JOIN project_details USING (project_id)
+JOIN (SELECT *, count(*) OVER (PARTITION BY project_id) AS n FROM project_user_mapping)
+  USING (project_id)
 WHERE billable = 1
+GROUP BY ALL

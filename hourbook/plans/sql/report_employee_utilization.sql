@@ -11,7 +11,8 @@ WITH totals AS (
 )
 SELECT first_name || ' ' || last_name AS Employee_Name,
        coalesce(CAST(billable_hours AS VARCHAR), '') AS Hours_logged_to_Billable_utilization,
-       coalesce(CAST(non_billable_hours AS VARCHAR), '') AS Hours_logged_to_Non_Billable_utilization,
+       coalesce(CAST(non_billable_hours AS VARCHAR), '')
+         AS Hours_logged_to_Non_Billable_utilization,
        coalesce(CAST(first_date AS VARCHAR), '') AS Date_Range_From,
        coalesce(CAST(last_date AS VARCHAR), '') AS Date_Range_To,
        coalesce(CAST(allocated_seconds AS VARCHAR), '') AS Calc_Allocated_Hours

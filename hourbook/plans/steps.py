@@ -23,6 +23,7 @@ from hourbook.operators.filters import (
     active_users,
     billable_projects,
     in_period,
+    is_non_billable,
     is_set,
     non_billable_projects,
 )
@@ -33,7 +34,7 @@ from hourbook.operators.joins import (
     with_employee_name,
     with_project_seconds,
 )
-from hourbook.operators.skew import salted_lookup, with_group_total
+from hourbook.operators.skew import lookup, lookup_rows, with_group_total
 from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.plans.reports import headers
 from hourbook.schemas import MEMBER
@@ -87,26 +88,28 @@ def join_project_managers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def join_billable_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """List the entries behind the legacy billing report, and how often it counts each.
+    """List the distinct entries behind the legacy billing report, and how often it counts each.
 
-    That report pairs an entry with every mapping row of its project. The pairs grow with the square
-    of a project's size, so their number is given as ``mapping_rows`` and they are not spelled out.
+    That report pairs every copy of an entry with every mapping row of its project. The pairs grow
+    with the square of a project's size, so they are counted as ``times_counted`` and not listed.
     """
     tables = open_tables(spark, source)
+    entry = [*MEMBER, "task_date", "task_seconds"]
+    entries = tables.entries.groupBy(*entry).agg(F.count("*").alias("copies"))
     projects = on_projects(mapping_per_project(tables.mapping), billable_projects(tables.projects))
-    entries = salted_lookup(tables.entries, projects, "project_id", ["user_id", "task_date"])
-    return with_employee_name(entries, tables.users).select(
-        *MEMBER, "employee_name", "task_date", "task_seconds", "mapping_rows", "hourly_rate"
+    return (
+        with_employee_name(lookup(entries, projects, "project_id"), tables.users)
+        .withColumn("times_counted", F.col("copies") * F.col("mapping_rows"))
+        .select(*entry, "employee_name", "hourly_rate", "copies", "mapping_rows", "times_counted")
     )
 
 
 def semi_join_project_class(spark: SparkSession, source: Source) -> DataFrame:
     """List the entries that count as billable or as non-billable utilization."""
     tables = open_tables(spark, source)
-    billable = billable_projects(tables.projects).withColumn("project_class", F.lit("billable"))
-    other = non_billable_projects(tables.projects).withColumn("project_class", F.lit("non_billable"))
-    classes = billable.unionByName(other).select("project_id", "project_class")
-    return salted_lookup(tables.timesheet, classes, "project_id", ["user_id", "task_date"])
+    kind = F.when(is_set("billable"), "billable").when(is_non_billable(), "non_billable")
+    classes = tables.projects.select("project_id", kind.alias("project_class")).dropna()
+    return lookup_rows(tables.timesheet, classes, "project_id", ["user_id", "task_date"])
 
 
 def semi_join_known_users(spark: SparkSession, source: Source) -> DataFrame:

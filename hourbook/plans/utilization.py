@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import days_of, month_start
+from hourbook.functions.dates import month_start
 from hourbook.functions.measures import hours, or_zero, ratio, sum_if
 from hourbook.operators.aggregates import member_activity, utilization_hours, utilization_totals
 from hourbook.operators.filters import active_users, dated, in_period, is_set
@@ -60,20 +60,42 @@ def utilization_rolling(
     """Give each active employee's billable and non-billable hours over a trailing window, daily.
 
     The first windows reach back before the period. ``days_worked`` counts days with any entry.
+
+    A day's work enters the window on that day and leaves it ``window_days`` later, so the series is
+    a running sum of those moves. The days in between are filled in after the last shuffle.
     """
     period = Period.parse(start, end)
     needed = Period(Period.ending(period.start, window_days).start, period.end)
     tables = open_tables(spark, source)
-    activity = member_activity(in_period(tables.entries, needed), F.col("task_date").alias("as_of"))
-    worked = utilization_totals(activity, tables.projects, "as_of")
-    calendar = active_users(tables.users).select("user_id", F.explode(days_of(needed)).alias("as_of"))
-    trailing = Window.partitionBy("user_id").orderBy("as_of").rowsBetween(1 - window_days, 0)
-    sums = {name: F.sum(name).over(trailing) for name in ("billable_seconds", "non_billable_seconds")}
+    activity = member_activity(in_period(tables.entries, needed), "task_date")
+    days = utilization_totals(activity, tables.projects, "task_date")
+
+    # Each sum travels with its number of values, which tells an empty window from a sum of zero.
+    kinds = ("billable_seconds", "non_billable_seconds")
+    tallies = {"days_worked": F.lit(1)} | {kind: or_zero(kind) for kind in kinds}
+    tallies |= {f"{kind}_count": F.isnotnull(kind).cast("int") for kind in kinds}
+    moved_on = F.date_add("task_date", F.when(F.col("sign") < 0, window_days).otherwise(0))
+    moves = days.withColumn("sign", F.explode(F.lit([1, -1]))).select(
+        "user_id",
+        F.greatest(moved_on, F.lit(period.start)).alias("since"),
+        *((value * F.col("sign")).alias(name) for name, value in tallies.items()),
+    )
+
+    users = active_users(tables.users)
+    openings = users.select("user_id", F.lit(period.start).alias("since"))
+    so_far = Window.partitionBy("user_id").orderBy("since")
+    until = F.least(F.date_sub(F.lead("since").over(so_far), 1), F.lit(period.end))
     return (
-        calendar.join(worked, ["user_id", "as_of"], "left")
-        .withColumns({**sums, "days_worked": F.count("first_date").over(trailing).cast("int")})
-        .where(F.col("as_of") >= period.start)
-        .select("user_id", "as_of", *utilization_hours(), "days_worked")
+        by_users(moves.unionByName(openings, allowMissingColumns=True), users)
+        .withColumns({"until": until} | {name: F.sum(name).over(so_far) for name in tallies})
+        .where(F.col("since") <= F.col("until"))
+        .withColumns({kind: F.when(F.col(f"{kind}_count") > 0, F.col(kind)) for kind in kinds})
+        .select(
+            "user_id",
+            F.explode(F.sequence("since", "until")).alias("as_of"),
+            *utilization_hours(),
+            or_zero("days_worked").cast("int").alias("days_worked"),
+        )
     )
 
 

@@ -71,7 +71,9 @@ class StoredTable:
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._write(rows, [], notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], **notes: Any
+    ) -> None:
         """Replace the named partitions with ``rows``, leaving the files of all others as they are.
 
         A named partition without rows ends up empty. A row outside them all is an error.
@@ -160,7 +162,7 @@ class KeyedTable:
         return rows.where(~F.col("_deleted")).select(*columns)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, **notes: Any) -> None:
-        """Insert or replace ``rows``, one per key. Those that meet ``delete_if`` delete their key."""
+        """Insert or replace ``rows``, one per key. A row meeting ``delete_if`` deletes its key."""
         number = self.notes.get("upserts", 0) + 1
         if len(self._rows.folders) >= MAX_PIECES:
             self._rows.replace(_stamped(self.read(), number - 1, None))

@@ -19,7 +19,7 @@ from hourbook.schemas import MEMBER, TIMESHEET_CHANGES, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.streaming.feed import BACKFILL, Feed
-from hourbook.workspace import output_root
+from hourbook.workspace import output_root, scratch_scope
 
 # Given the table as it stands, the log and what is pending in it: the rows to upsert.
 Revision = Callable[[KeyedTable, ChangeLog, Pending], DataFrame]
@@ -44,7 +44,8 @@ def follow_changes(
         log.record(delivery)
         pending = log.pending_for(table)
         if pending.days or not table.exists:
-            table.upsert(revise(table, log, pending), **pending.progress)
+            with scratch_scope(spark):
+                table.upsert(revise(table, log, pending), **pending.progress)
 
     feed.run(feed.open(spark, tables, "timesheet_changes", folder), folder, apply)
     if not table.exists:
@@ -65,10 +66,14 @@ def stream_billing_adjustments(
         increments = (
             change_sides(pending.changes)
             .groupBy(*MEMBER)
-            .agg(F.count_distinct("change_id").alias("changes"), F.sum("net_seconds").alias("seconds"))
+            .agg(
+                F.count_distinct("change_id").alias("changes"),
+                F.sum("net_seconds").alias("seconds"),
+            )
         )
         members = _added_to(table, increments).join(assignments(tables.mapping), MEMBER, "left")
-        return by_users(on_projects(members, billable_projects(tables.projects)), tables.users).select(
+        billed = on_projects(members, billable_projects(tables.projects))
+        return by_users(billed, tables.users).select(
             *MEMBER,
             "changes",
             hours("seconds").alias("net_hours"),

@@ -14,7 +14,7 @@ from hourbook.functions.measures import hours, planned_seconds, ratio, sum_if
 from hourbook.operators.aggregates import project_flags, utilization_hours, utilization_measures
 from hourbook.operators.filters import active_users, dated, is_set
 from hourbook.operators.joins import by_users
-from hourbook.operators.skew import salted_lookup
+from hourbook.operators.skew import lookup_rows
 from hourbook.schemas import TIMESHEET, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables, with_seconds
@@ -66,7 +66,7 @@ def stream_employee_utilization(
         )
         flags = project_flags(tables.projects)
         months = (
-            salted_lookup(activity, flags, "project_id", ["user_id", "task_date"], "left")
+            lookup_rows(activity, flags, "project_id", ["user_id", "task_date"], "left")
             .groupBy("user_id", month_start().alias("month"))
             .agg(*utilization_measures())
         )

@@ -65,7 +65,8 @@ def _revise(watches: KeyedTable, log: ChangeLog, pending: Pending) -> DataFrame:
         .agg(F.sum("net_seconds").alias("seconds"))
         .where(F.isnotnull("project_id") & (F.col("seconds") != 0))
     )
-    steps = running(steps, "seconds", "so_far", by=["project_id"], order=["changed_at", "change_id"])
+    as_made = ["changed_at", "change_id"]
+    steps = running(steps, "seconds", "so_far", by=["project_id"], order=as_made)
 
     touched = (
         steps.groupBy("project_id")

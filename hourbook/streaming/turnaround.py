@@ -28,7 +28,7 @@ def stream_status_turnaround(
     """Match each entry inserted without status 1 with the update that gives it that status.
 
     The match is the earliest update, from the insert's time until ``within_days`` later, whose old
-    values are the insert's new ones. Either may arrive first, and one update can serve several equal
+    values are the insert's new ones. Either may arrive first, and one update can serve many equal
     inserts. An insert without a match so far has a null ``update_id`` and ``wait_seconds``.
     """
     folder = f"{output_root(spark, output)}/live_status_turnaround"

@@ -1,15 +1,20 @@
 """Working space on storage that every executor shares and that outlives any of them."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.files import Folder
+from hourbook.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_scratches: dict[tuple[str, str], ScratchFolder] = {}
+_scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, output: str | None) -> str:
     """Where a job stores what it makes: ``output``, or else a new folder for a trial run."""
     if output is None:
-        return f"{shared_folder(spark).rstrip('/')}/hourbook/output-{uuid4().hex}"
+        return f"{_own_folder(spark)}/output-{uuid4().hex}"
     return str(output).rstrip("/")
 
 
@@ -37,12 +42,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     table has a measured size, so later joins are planned on facts and not on compounded estimates.
     """
     spark = frame.sparkSession
-    path = _scratch(spark.sparkContext.applicationId, shared_folder(spark)) + f"/{uuid4().hex}"
+    path = (_scoped_scratch.get() or _application_scratch(spark)).path_of(uuid4().hex)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-@cache
-def _scratch(application_id: str, shared: str) -> str:
-    """One scratch folder for each application."""
-    return Folder(SparkSession.active(), f"{shared.rstrip('/')}/hourbook").make_scratch().path
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving whatever was materialized within, so that an endless job fills no disk."""
+    scratch = ScratchFolder(spark, _own_folder(spark))
+    previous = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(previous)
+        scratch.remove()
+
+
+def _application_scratch(spark: SparkSession) -> ScratchFolder:
+    place = (spark.sparkContext.applicationId, _own_folder(spark))
+    if place not in _application_scratches:
+        _application_scratches[place] = ScratchFolder(spark, _own_folder(spark))
+    return _application_scratches[place]
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/hourbook"

@@ -46,7 +46,8 @@ def contracted(graph, labels):
 def modularity(graph, labels):
     groups = contracted(graph, labels)
     total = sum(links.total() for links in groups.values())
-    return sum(links[group] / total - (links.total() / total) ** 2 for group, links in groups.items())
+    inside = sum(links[group] for group, links in groups.items()) / total
+    return inside - sum((links.total() / total) ** 2 for links in groups.values())
 
 
 def louvain(graph):

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import days_of, month_label, strict_date, week_start
+from hourbook.functions.dates import month_label, strict_date, week_start
 from hourbook.functions.durations import duration_seconds
 from hourbook.functions.measures import amount, hours, ratio, times
 from hourbook.functions.text import blank_if_missing, classification_label, strict_integer
@@ -43,8 +43,9 @@ def test_well_formed_durations(spark):
 
 
 def test_malformed_durations_are_null(spark):
-    texts = ["07:30", "00:60:00", "00:00:60", "839:00:00", "0001:00:00", "7.5", "", None, "+1:00:00"]
-    texts += [" 1:00:00", "01:00:00 ", "01:00:00\n", "1:0:0.", "1:0:0.1234567", "--1:0:0", "٠١:00:00"]
+    texts = ["07:30", "00:60:00", "00:00:60", "839:00:00", "0001:00:00", "7.5", "", None]
+    texts += [" 1:00:00", "01:00:00 ", "01:00:00\n", "1:0:0.", "1:0:0.1234567"]
+    texts += ["+1:00:00", "--1:0:0", "٠١:00:00"]
     assert_maps(spark, duration_seconds("text"), "text string", dict.fromkeys(texts))
 
 
@@ -110,11 +111,11 @@ def test_typed_dates_are_checked_alike_in_spark_and_python(spark):
             Period.parse(text, "2024-01-01")
 
 
-def test_periods(spark):
+def test_periods():
     assert parse_date(datetime(2024, 1, 2, 3)) == date(2024, 1, 2)
     assert Period.ending(date(2024, 3, 1), 3) == Period.parse("2024-02-28", "2024-03-01")
-    for period, days in ((Period.year(2024), 366), (Period.parse("2024-02-01", "2024-01-01"), 0)):
-        assert period.days == days == spark.range(1).select(F.size(days_of(period))).first()[0]
+    assert Period.year(2024).days == 366
+    assert Period.parse("2024-02-01", "2024-01-01").days == 0
 
 
 def test_calendar_labels_ignore_the_time_zone(spark, settings):

@@ -26,7 +26,8 @@ def embedded_database(spark, tables, *statements, **column_types) -> str:
         columns = ", ".join(f"{c} {column_types.get(c, kind)}" for c, kind in types.items())
         create = f"CREATE TABLE {name} ({columns.replace('string', 'varchar(99)')})"
         connection.createStatement().execute(create)
-        insert = connection.prepareStatement(f"INSERT INTO {name} VALUES ({','.join('?' * len(types))})")
+        marks = ", ".join("?" * len(types))
+        insert = connection.prepareStatement(f"INSERT INTO {name} VALUES ({marks})")
         for row in rows:
             for position, value in enumerate(row, 1):
                 insert.setString(position, None if value is None else str(value))

@@ -6,7 +6,11 @@ import pytest
 
 from hourbook import Period, open_tables
 from hourbook.definitions import sql_definition
-from hourbook.loading.merges import merge_rate_changes, merge_timesheet_changes, refresh_member_hours
+from hourbook.loading.merges import (
+    merge_rate_changes,
+    merge_timesheet_changes,
+    refresh_member_hours,
+)
 from hourbook.loading.months import MonthlyEntries, load_timesheet_by_month
 from hourbook.loading.uploads import ingest_timesheet_uploads
 from hourbook.operators.filters import in_period

@@ -118,7 +118,7 @@ def test_the_forecast_never_sees_the_weeks_it_forecasts(spark, medium_company):
 
 
 def test_risk_ranks_the_projects_that_overran_higher(spark, large_company):
-    ended = query("SELECT project_id FROM project_details WHERE year(end_date) < 2025", large_company)
+    ended = query("SELECT * FROM project_details WHERE year(end_date) < 2025", large_company)
     scored = predict_project_overrun(spark, large_company).toPandas().merge(ended)
     overran, kept = (scored.risk[scored.overran == flag].to_numpy() for flag in (True, False))
     assert np.greater.outer(overran, kept).mean() > 0.7
@@ -132,7 +132,8 @@ def test_risk_sees_only_the_first_thirty_days(spark, medium_company):
             WHERE NOT overran GROUP BY ALL ORDER BY count(*) DESC, project_id""",
         medium_company,
     ).iloc[0]
-    is_later = f"project_id = {victim.project_id} AND datediff(task_date, '{victim.start_date}') >= 30"
+    age = f"datediff(task_date, '{victim.start_date}')"
+    is_later = f"project_id = {victim.project_id} AND {age} >= 30"
     inflated = f"if({is_later}, '800:00:00', task_hours)"
     second = predict_project_overrun(
         spark, altered(spark, medium_company, "timesheet", "task_hours", inflated)
@@ -158,7 +159,9 @@ def test_classifications_are_accurate_and_blind_to_the_own_label(spark, medium_c
     before = labelled.iloc[0]
     is_victim = f"project_id = {before.project_id}"
     relabelled = f"if({is_victim}, 'Unheard of', project_classification)"
-    changed = altered(spark, medium_company, "project_details", "project_classification", relabelled)
+    changed = altered(
+        spark, medium_company, "project_details", "project_classification", relabelled
+    )
     (after,) = suggest_project_classification(spark, changed).where(is_victim).collect()
     assert after[1:] == ("unheard of", before.suggestion, pytest.approx(before.confidence))
 
@@ -180,7 +183,8 @@ def test_classification_with_next_to_no_labels(spark, tmp_path, kinds, suggestio
 def test_rates_are_accurate_and_blind_to_the_own_rate(spark, medium_company):
     rates = suggest_hourly_rates(spark, medium_company).toPandas().dropna()
     known = rates.known_rate.astype(float)
-    assert (known - rates.suggested_rate).abs().mean() < 0.35 * (known - known.median()).abs().mean()
+    error_of_median = (known - known.median()).abs().mean()
+    assert (known - rates.suggested_rate).abs().mean() < 0.35 * error_of_median
 
     before = rates.iloc[0]
     is_victim = f"project_id = {before.project_id} AND user_id = {before.user_id}"
@@ -193,7 +197,7 @@ def test_rates_are_accurate_and_blind_to_the_own_rate(spark, medium_company):
 def test_a_single_rate_informs_everybody_but_its_owner(spark, tmp_path):
     mapping = [(1, n, 0, "80" if n == 0 else "0") for n in range(20)]
     source = write_tables(tmp_path, project_details=[project(1)], project_user_mapping=mapping)
-    suggested = [row.suggested_rate for row in sorted(suggest_hourly_rates(spark, source).collect())]
+    suggested = [row[-1] for row in sorted(suggest_hourly_rates(spark, source).collect())]
     assert suggested == [None] + [pytest.approx(80)] * 19
 
 
@@ -215,7 +219,8 @@ def test_equal_patterns_share_a_cluster(spark, tmp_path, durations):
         timesheet=[entry(1, n, worked=worked) for n, worked in enumerate(durations)],
     )
     clusters = [row.cluster for row in sorted(cluster_work_patterns(spark, source).collect())]
-    assert len(set(zip(durations, clusters, strict=True))) == len(set(durations)) == len(set(clusters))
+    pairings = set(zip(durations, clusters, strict=True))
+    assert len(pairings) == len(set(durations)) == len(set(clusters))
 
 
 def checked_recommendations(spark, source):
@@ -241,7 +246,8 @@ def test_recommendations_foresee_moves_that_they_cannot_see(spark, medium_compan
     assert picks.merge(moves).user_id.nunique() > 0.4 * moves.user_id.nunique()
 
     hidden = "if(task_date < '2024-10-01', task_date, NULL)"
-    blind = recommend_staffing(spark, altered(spark, medium_company, "timesheet", "task_date", hidden))
+    past_only = altered(spark, medium_company, "timesheet", "task_date", hidden)
+    blind = recommend_staffing(spark, past_only)
     assert sorted(blind.collect()) == sorted(picks.itertuples(index=False, name=None))
 
 
@@ -288,7 +294,8 @@ def test_the_staffing_plan_overbooks_nobody_and_exceeds_no_plan(
     left = """
         SELECT project_id, total_hours - coalesce(
           sum(task_seconds) FILTER (task_date <= DATE '2024-12-31'), 0) / 3600 AS most
-        FROM project_details LEFT JOIN entries USING (project_id) GROUP BY project_id, total_hours"""
+        FROM project_details LEFT JOIN entries USING (project_id)
+        GROUP BY project_id, total_hours"""
     for key, sql in (("user_id", free), ("project_id", left)):
         given = plan.groupby(key, as_index=False).hours.sum()
         given = given.merge(query(sql, medium_company), how="left")

@@ -8,8 +8,6 @@ from hourbook.operators import skew
 from hourbook.operators.ordering import running, top_rows
 from tests.comparison import as_text, executed_plan
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def skewed(spark, rows):
     """Rows of which half have key 0 and some a null key."""
@@ -46,8 +44,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     settings(
-        NO_BROADCASTS
-        | {
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -61,10 +59,13 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, many_partitions, settings, how):
-    settings(NO_BROADCASTS | {"spark.sql.shuffle.partitions": "16"})
+def test_a_dimension_too_large_to_broadcast_is_salted(
+    spark, many_partitions, settings, monkeypatch, how
+):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 19)
     rows, names = skewed(spark, 3000), spark.range(20).selectExpr("id AS key", "-id AS name")
-    result = skew.salted_lookup(rows, names, "key", ["id"], how)
+    result = skew.lookup_rows(rows, names, "key", ["id"], how)
     assert as_text(result) == as_text(rows.join(names, "key", how))
     assert largest_share(result) < 0.25
 

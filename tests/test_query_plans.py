@@ -7,6 +7,7 @@ import pytest
 
 from hourbook import Period, open_tables
 from hourbook.catalog import JOBS
+from hourbook.operators import skew
 from hourbook.operators.aggregates import member_activity
 from hourbook.operators.filters import in_period
 from hourbook.plans import reports
@@ -21,7 +22,8 @@ UNSTORED = [
 
 
 @pytest.fixture(autouse=True)
-def tables_too_large_to_broadcast(settings):
+def tables_too_large_to_broadcast(settings, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
@@ -53,7 +55,7 @@ def test_all_time_reports_read_at_most_three_columns_once(spark, messy, report):
     result = report(tables, tables.entries)
     assert_scales(result)
     (scan,) = timesheet_scans(executed_plan(result))
-    assert re.search(r"ReadSchema: struct<project_id:bigint,(user_id:bigint,)?task_hours:string>", scan)
+    assert re.search(r"struct<project_id:bigint,(user_id:bigint,)?task_hours:string>", scan)
 
 
 def test_invoice_lines_stay_parallel(spark, messy):

@@ -93,13 +93,15 @@ def test_the_summary_is_in_name_order_across_its_files(
     tables = sorted(Path(report.table_path).glob("*.parquet"))
     sheets = sorted(Path(report.csv_path).glob("*.csv"))
     assert min(len(tables), len(sheets)) > 1
-    assert [name for path in tables for name in pq.read_table(path)[0].to_pylist()] == NAMES_IN_ORDER
+    stored = [name for path in tables for name in pq.read_table(path)[0].to_pylist()]
+    assert stored == NAMES_IN_ORDER
     cells = [row for path in sheets for row in csv.DictReader(path.read_text("utf-8").splitlines())]
     assert [row["Project_name"] for row in cells] == [name or "" for name in NAMES_IN_ORDER]
 
 
 def test_sorting_and_paging_use_the_same_order(spark, named_projects, many_partitions):
-    assert [row[1] for row in sort_projects_by_name(spark, named_projects).collect()] == NAMES_IN_ORDER
+    projects = sort_projects_by_name(spark, named_projects).collect()
+    assert [row.project_name for row in projects] == NAMES_IN_ORDER
     pages = sorted(project_summary_pages(spark, named_projects, page_size=4).collect())
     assert [(row.position, row.page, row.project_name) for row in pages] == [
         (n + 1, n // 4 + 1, name) for n, name in enumerate(NAMES_IN_ORDER)

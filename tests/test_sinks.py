@@ -17,7 +17,8 @@ from hourbook.workspace import materialize, shared_folder
 
 # Text that CSV writers and readers are known to change; made up for the test.
 AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r"]
-AWKWARD += ["\r\n", "\n", "#note", "\\N", "null", "", None, "\ufeffmark", "é東京🙂", "\0", "x" * 70_000]
+AWKWARD += ["\r\n", "\n", "#note", "\\N", "null", "", None, "﻿mark", "é東京🙂", "\0"]
+AWKWARD += ["x" * 70_000]
 
 
 def numbers(spark, count):
