@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.measures import planned_seconds, ratio
 from hourbook.functions.text import classification_label, statement_of_work
-from hourbook.models.features import feature_vector, fold_of, planned_days
+from hourbook.models.features import feature_vector, fold_of, in_fixed_order, planned_days
 from hourbook.operators.aggregates import assignments, member_activity
-from hourbook.session import shuffle_partitions, together
+from hourbook.session import together
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 
@@ -35,11 +35,8 @@ def suggest_project_classification(
         # So few labels that all fell in one fold, which would have nothing to learn from.
         fold = (F.col("project_id") == lowest_ids[0][1]).cast("int")
 
-    # A forest samples rows by position, so their order is fixed to make the result repeatable.
-    projects = (
-        projects.repartition(shuffle_partitions(spark), "project_id")
-        .sortWithinPartitions("project_id")
-        .select("project_id", "label", fold.alias("fold"), feature_vector(_predictors(), -1.0))
+    projects = in_fixed_order(projects, "project_id").select(
+        "project_id", "label", fold.alias("fold"), feature_vector(_predictors(), missing=-1.0)
     )
     folds = together(spark, *(partial(_classify_fold, projects, n, seed) for n in range(FOLDS)))
     return reduce(DataFrame.unionByName, folds)

@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.session import shuffle_partitions
+
+ROWS_PER_TRAINING_TASK = 25_000
+
 
 def feature_vector(values: Sequence[Column], missing: float = 0.0) -> Column:
     """The values as one MLlib vector named ``features``, with ``missing`` in place of nulls."""
@@ -13,6 +17,16 @@ def feature_vector(values: Sequence[Column], missing: float = 0.0) -> Column:
     return array_to_vector(F.array(*filled)).alias("features")
 
 
+def in_fixed_order(stored: DataFrame, key: str) -> DataFrame:
+    """Partition and sort rows by their key alone.
+
+    MLlib samples rows by position, so this makes a fit repeatable, also after a lost executor.
+    """
+    wanted = stored.count() // ROWS_PER_TRAINING_TASK + 2
+    tasks = min(wanted, shuffle_partitions(stored.sparkSession))
+    return stored.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def fold_of(folds: int, *key: str) -> Column:
     """A fold from 0 to ``folds`` - 1 that depends on nothing but the key."""
     return F.pmod(F.xxhash64(*key), F.lit(folds)).cast("int")

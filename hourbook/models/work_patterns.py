@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.dates import is_weekend
 from hourbook.functions.measures import SECONDS_PER_HOUR, or_zero, sum_if
-from hourbook.models.features import feature_vector
+from hourbook.models.features import feature_vector, in_fixed_order
 from hourbook.operators.aggregates import project_flags
 from hourbook.operators.filters import in_period, is_set
 from hourbook.operators.joins import by_users
 from hourbook.periods import DEFAULT_YEAR, Period
 from hourbook.schemas import MEMBER
-from hourbook.session import shuffle_partitions, together
+from hourbook.session import together
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 
@@ -40,12 +40,7 @@ def cluster_work_patterns(
     if not scaled:
         return patterns.withColumn("cluster", F.lit(0))
 
-    # The starting centres are sampled by position, so the order is fixed to make them repeatable.
-    points = (
-        patterns.repartition(shuffle_partitions(spark), "user_id")
-        .sortWithinPartitions("user_id")
-        .withColumn("features", feature_vector(scaled))
-    )
+    points = in_fixed_order(patterns, "user_id").withColumn("features", feature_vector(scaled))
     starts = (KMeans(k=clusters, seed=seed + n, maxIter=100, tol=5e-3) for n in range(RESTARTS))
     models = together(spark, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))

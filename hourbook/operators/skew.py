@@ -24,10 +24,11 @@ def lookup(
 
     Adaptive execution divides an oversized join partition only if both sides come straight from a
     shuffle. An aggregate or join on the same key is already partitioned and gets none, which would
-    leave the hot key to one task. Rebalancing that side drops its partitioning. A table that is
-    merely read and filtered does not need this.
+    leave the hot key to one task. Dealing that side out by another hash drops its partitioning. A
+    table that is merely read and filtered does not need this.
     """
-    return facts.join(derived.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return facts.join(derived.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def lookup_rows(
