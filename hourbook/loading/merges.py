@@ -28,13 +28,12 @@ def merge_timesheet_changes(
     """Apply a feed of inserts, updates and deletes to a stored copy of the timesheet.
 
     Entries have no key, so a change adds or removes one copy of a row with the same six values.
-    Only the months that the feed touches are rewritten.
     """
     tables = open_tables(spark, source)
     folder = f"{output_root(spark, output)}/merged_timesheet"
     table = StoredTable(spark, f"{folder}/table", partition_by="task_month")
     if not table.exists:
-        table.replace(_single_copies(tables.timesheet).withColumn("task_month", month_label()))
+        table.replace(_by_month(_single_copies(tables.timesheet)))
 
     log = ChangeLog(spark, f"{folder}/changes")
     log.record(tables.changes)
@@ -44,21 +43,34 @@ def merge_timesheet_changes(
 
 
 def _merge_entries(table: StoredTable, pending: Pending) -> None:
-    """Rewrite the touched months with one row per copy.
+    """Append the additions, and rewrite only the months in which something is removed.
 
     A removal that finds no row is stored with ``copies`` -1 and hidden from readers. It cancels the
     row if that comes in a later feed, so the order of the feeds does not matter.
     """
-    net = net_copies(change_sides(pending.changes)).where(F.col("copies") != 0)
-    net = materialize(net.withColumn("task_month", month_label()))
-    months = table.partitions_of(net)
-    balances = net_copies(table.read(months), net).withColumn("rows", F.abs("copies"))
-    rows = repeat_rows(balances, "rows").select(
-        *ENTRY_COLUMNS,
-        F.signum("copies").cast("int").alias("copies"),
-        month_label().alias("task_month"),
+    net = materialize(net_copies(change_sides(pending.changes)).where("copies != 0"))
+    owed = table.read(table.partitions_of(_by_month(net))).where("copies < 0")
+    repaid = _same_entries(net, owed, "left_semi")
+    contested = materialize(net.where("copies < 0").unionByName(repaid.where("copies > 0")))
+
+    months = table.partitions_of(_by_month(contested))
+    stored = table.read(months).select(*ENTRY_COLUMNS, "copies")
+    balances = net_copies(_same_entries(stored, contested, "left_semi"), net)
+    changed = repeat_rows(balances.withColumn("rows", F.abs("copies")), "rows").select(
+        *ENTRY_COLUMNS, F.signum("copies").cast("int").alias("copies")
     )
-    table.replace_partitions(rows, months, **pending.progress)
+    rows = _same_entries(stored, contested, "left_anti").unionByName(changed)
+    table.append(_by_month(rows), replacing=months, **pending.progress)
+
+
+def _same_entries(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Match rows on all six values. Inside a struct, null equals null."""
+    values = F.struct(*ENTRY_COLUMNS)
+    return rows.join(others.select(values.alias("other")), values == F.col("other"), how)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("task_month", month_label())
 
 
 def refresh_member_hours(

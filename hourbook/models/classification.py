@@ -8,15 +8,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import hashed_bucket
 from hourbook.functions.measures import planned_seconds, ratio
 from hourbook.functions.text import classification_label, statement_of_work
-from hourbook.models.features import feature_vector, fold_of, in_fixed_order, planned_days
+from hourbook.models.features import feature_vector, in_fixed_order, planned_days
 from hourbook.operators.aggregates import assignments, member_activity
 from hourbook.session import together
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 
 FOLDS = 3
+VOTE_SHARPNESS = 1.7
 
 
 def suggest_project_classification(
@@ -25,11 +27,11 @@ def suggest_project_classification(
     """Suggest a classification for projects without one, and a second opinion for the rest.
 
     Projects are dealt into folds by id, and each fold is classified by a random forest trained on
-    the others, so no project's own label informs its suggestion. ``confidence`` is the forest's
-    probability. Both are null only if no other project has a label.
+    the others, so no project's own label informs its suggestion. ``confidence`` estimates the
+    chance that it is right. Both are null only if no other project has a label.
     """
     projects = materialize(_profiles(open_tables(spark, source)))
-    fold = fold_of(FOLDS, "project_id")
+    fold = hashed_bucket(FOLDS, "project_id")
     lowest_ids = projects.dropna(subset="label").groupBy(fold).agg(F.min("project_id")).collect()
     if len(lowest_ids) == 1:
         # So few labels that all fell in one fold, which would have nothing to learn from.
@@ -53,7 +55,7 @@ def _classify_fold(projects: DataFrame, fold: int, seed: int) -> DataFrame:
         )
         held_out = forest.fit(indexer.transform(examples)).transform(held_out)
         suggestion = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = _confidence(vector_to_array(F.col("probability")))
     else:
         suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     return held_out.select(
@@ -61,6 +63,12 @@ def _classify_fold(projects: DataFrame, fold: int, seed: int) -> DataFrame:
     )
 
 
+def _confidence(votes: Column) -> Column:
+    """The winner's share of the votes, sharpened, as averaging many trees understates it."""
+    sharpened = F.transform(votes, lambda share: share**VOTE_SHARPNESS)
+    return F.array_max(sharpened) / F.aggregate(sharpened, F.lit(0.0), lambda a, b: a + b)
+
+
 def _profiles(tables: Tables) -> DataFrame:
     """Each project with its label, and a summary of its staffing and of the work booked on it."""
     staffing = (

@@ -27,11 +27,6 @@ def in_fixed_order(stored: DataFrame, key: str) -> DataFrame:
     return stored.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def fold_of(folds: int, *key: str) -> Column:
-    """A fold from 0 to ``folds`` - 1 that depends on nothing but the key."""
-    return F.pmod(F.xxhash64(*key), F.lit(folds)).cast("int")
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """Hold a value within bounds, leaving null as it is."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

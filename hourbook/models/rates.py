@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import hashed_bucket
 from hourbook.functions.measures import or_zero, ratio
 from hourbook.functions.text import classification_label
-from hourbook.models.features import fold_of
 from hourbook.operators.aggregates import assignments
 from hourbook.operators.filters import billable_projects
 from hourbook.operators.skew import lookup
@@ -62,7 +62,7 @@ def _members(tables: Tables) -> DataFrame:
     price_band = F.floor(F.log(ratio("budget", "total_hours")) * 4)
     return members.join(billable_projects(tables.projects), "project_id").select(
         *MEMBER,
-        fold_of(FOLDS, *MEMBER).alias("fold"),
+        hashed_bucket(FOLDS, *MEMBER).alias("fold"),
         rate.alias("known_rate"),
         F.round(F.log(rate) * _UNIT).cast("long").alias("log_rate"),
         classification_label().alias("classification"),

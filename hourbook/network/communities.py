@@ -1,10 +1,9 @@
 """Informal teams, found by merging groups for as long as that raises weighted modularity."""
 
-from itertools import count, islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import hashed_fraction
 from hourbook.functions.measures import or_zero
 from hourbook.network.links import (
     as_nodes,
@@ -22,6 +21,9 @@ from hourbook.workspace import materialize
 # Merging stops when every group's best merge together would add less modularity than this.
 LEAST_GAIN = 0.02
 
+# A pass roughly halves the number of groups, so this is only a safeguard.
+MAX_PASSES = 40
+
 
 def working_communities(
     spark: SparkSession,
@@ -41,29 +43,29 @@ def working_communities(
     )
 
 
-def community_labels(links: DataFrame, max_passes: int | None = None) -> DataFrame:
+def community_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Give every node the ``label`` of its community. Weights must be positive integers.
 
-    Each user first joins the project that holds more of their time than its size would explain.
-    Then the groups merge in parallel passes, each on a smaller graph. Only linked groups ever
-    merge, which is what keeps every community connected.
+    Each user first joins the project whose share of their time most exceeds its share of
+    everybody's. Then the groups merge in parallel passes, each on a smaller graph. Only linked
+    groups ever merge, which is what keeps every community connected.
     """
     (total,) = links.agg(or_zero(F.sum("weight"))).first()
     weighed = with_node_weights(links)
-    surplus = F.col("weight") / F.col("user_weight") - F.col("project_weight") / (2.0 * total)
+    surplus = F.col("weight") / F.col("user_weight") - F.col("project_weight") / total
     best_project = F.max(F.struct(surplus, "project_id"))["project_id"]
     users = materialize(weighed.groupBy("user_id").agg(best_project.alias("label")))
     projects = links.select("project_id", F.col("project_id").alias("label")).distinct()
 
     nodes = as_nodes(users, projects)
     edges = both_ways(links.join(users, "user_id").selectExpr("project_id a", "label b", "weight"))
-    for number in islice(count(), max_passes):
+    for number in range(max_passes):
         edges = materialize(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
         choices = materialize(_best_partners(edges, total, number))
         (gain,) = choices.agg(or_zero(F.sum(F.ceil("gain")))).first()
         if not gain:
             break
-        moves = _agreed_merges(choices, total)
+        moves = _agreed_merges(choices, total, number)
         nodes = relabel(nodes, moves, "label")
         if gain < LEAST_GAIN * total:
             break
@@ -81,8 +83,8 @@ def _best_partners(edges: DataFrame, total: int, shuffle: int) -> DataFrame:
     pairs = lookup(edges.where("node != other"), volumes, "node")
     pairs = lookup(pairs, volumes.toDF("other", "other_volume"), "other")
     gain = F.col("weight") - F.col("volume") / (2.0 * total) * F.col("other_volume")
-    noise = F.xxhash64(F.least("node", "other"), F.greatest("node", "other"), F.lit(shuffle))
-    blurred = F.col("gain") * (1 + F.pmod(noise, 2**20) / (10 * 2**20))
+    noise = hashed_fraction(F.least("node", "other"), F.greatest("node", "other"), F.lit(shuffle))
+    blurred = F.col("gain") * (1 + noise / 10)
     return (
         pairs.withColumn("gain", gain)
         .where("gain > 0")
@@ -92,11 +94,12 @@ def _best_partners(edges: DataFrame, total: int, shuffle: int) -> DataFrame:
     )
 
 
-def _agreed_merges(choices: DataFrame, total: int) -> DataFrame:
+def _agreed_merges(choices: DataFrame, total: int, shuffle: int) -> DataFrame:
     """Settle which choices are carried out at once.
 
-    Two groups that chose each other merge. A group that nobody chose follows its choice, provided
-    it would still gain if all its rivals did the same; this keeps a hub from swallowing everything.
+    Two groups that chose each other merge. A group that nobody chose follows its choice, but every
+    rival that does the same lowers its gain. So it draws lots, with the chance that lets in just as
+    many as can gain. A hub then fills up in one pass and does not swallow everything.
     """
     wanted = choices.groupBy(F.col("other").alias("node")).agg(F.sum("volume").alias("suitors"))
     groups = choices.join(wanted, "node", "left")
@@ -106,7 +109,8 @@ def _agreed_merges(choices: DataFrame, total: int) -> DataFrame:
     agreed = groups.where("their_choice = node AND other < node")
     mutual = agreed.select("node", F.col("other").alias("into"))
     crowding = F.col("volume") / (2.0 * total) * (F.col("crowd") - F.col("volume"))
-    following = groups.where(F.isnull("suitors") & (F.col("gain") > crowding))
+    admitted = F.col("gain") > crowding * hashed_fraction("node", F.lit(shuffle))
+    following = groups.where(F.isnull("suitors") & admitted)
     followers = following.select("node", F.col("other").alias("partner"))
     followers = relabel(followers, mutual, "partner").withColumnRenamed("partner", "into")
     return mutual.unionByName(followers)

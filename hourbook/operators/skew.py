@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import hashed_bucket
 from hourbook.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -42,7 +43,7 @@ def lookup_rows(
     """
     if dimension.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = facts.withColumn("_salt", hashed_bucket(SALTS, *spread_by))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Spark's size estimate overlooks the copies, so it must not choose a broadcast by itself.
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
@@ -56,8 +57,8 @@ def blocked_join(
     Both sides must carry ``key_rows``, the number of rows that the key has. The left rows of a key
     are cut into blocks by ``spread_by``, and the right rows go to every block of their key.
     """
-    blocks = F.ceil(F.col(key_rows) / ROWS_PER_JOIN_BLOCK)
-    cut = left.withColumn("_block", F.pmod(F.xxhash64(spread_by), blocks))
+    blocks = F.ceil(F.col(key_rows) / ROWS_PER_JOIN_BLOCK).cast("int")
+    cut = left.withColumn("_block", hashed_bucket(blocks, spread_by))
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(key_rows)
     # A fixed number of tasks: left to itself, Spark would merge them for having little input.
     tasks, on = shuffle_partitions(left.sparkSession), [key, "_block"]

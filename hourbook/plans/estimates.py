@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import hashed_fraction
 from hourbook.functions.dates import enclosing_periods, month_start
 from hourbook.functions.text import classification_label
 from hourbook.operators.aggregates import member_activity
@@ -109,8 +110,8 @@ def _lowest_tickets(entry: list[str], wanted: int, seed: int) -> Column:
     """
 
     def gap(rank: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *entry, rank), 12)
-        return -F.log((bits + 0.5) / 2.0**52) / (F.col("copies") - rank + 1)
+        chance = hashed_fraction(F.lit(seed), *entry, rank)
+        return -F.log(chance) / (F.col("copies") - rank + 1)
 
     def ticket(rank: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda total, n: total + gap(n))

@@ -78,11 +78,11 @@ class StoredTable:
 
         A named partition without rows ends up empty. A row outside them all is an error.
         """
-        kept = [folder for folder in self.folders if _partition_of(folder) not in partitions]
-        self._write(rows, kept, notes, partitions)
+        self._write(rows, self._folders_outside(partitions), notes, partitions)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows, self.folders, notes)
+    def append(self, rows: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
+        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held before."""
+        self._write(rows, self._folders_outside(replacing), notes)
 
     def compact_partitions(self) -> None:
         """Rewrite the partitions that appends have left in too many pieces."""
@@ -91,6 +91,9 @@ class StoredTable:
         if crowded:
             self.replace_partitions(self.read(crowded), crowded)
 
+    def _folders_outside(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
+
     def _write(
         self,
         rows: DataFrame,

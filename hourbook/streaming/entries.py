@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import month_start
+from hourbook.functions.dates import month_start, week_start
 from hourbook.functions.measures import hours, planned_seconds, ratio, sum_if
 from hourbook.operators.aggregates import project_flags, utilization_hours, utilization_measures
 from hourbook.operators.filters import active_users, dated, is_set
@@ -89,18 +89,26 @@ def stream_overbooked_days(
     """Keep a live list of the days on which a user has booked more than the limit.
 
     A day that negative entries bring back to the limit is withdrawn. Only a day whose positive
-    entries alone exceed the limit can ever have been listed, so no other day reaches the table.
+    entries alone exceed the limit can ever have been listed, so no other day reaches the table. The
+    days of a week share one row of state, which makes for a fifth of the keys.
     """
 
+    def day(weekday: int) -> Column:
+        seconds = F.when(F.weekday("task_date") == weekday, F.col("task_seconds"))
+        return F.struct(
+            F.date_add("week", weekday).alias("task_date"),
+            F.count(seconds).alias("entries"),
+            F.sum(seconds).alias("seconds"),
+            sum_if(seconds > 0, seconds).alias("positive_seconds"),
+        )
+
     def totals(entries: DataFrame) -> DataFrame:
         return (
             entries.dropna(subset=["user_id", "task_date"])
-            .groupBy("user_id", "task_date")
-            .agg(
-                F.count("task_seconds").alias("entries"),
-                F.sum("task_seconds").alias("seconds"),
-                sum_if(F.col("task_seconds") > 0, "task_seconds").alias("positive_seconds"),
-            )
+            .withColumn("week", week_start())
+            .groupBy("user_id", "week")
+            .agg(F.array(*map(day, range(7))).alias("days"))
+            .select("user_id", F.inline("days"))
             .where(F.col("positive_seconds") > limit_seconds)
             .select("user_id", "task_date", "entries", hours("seconds").alias("hours"), "seconds")
         )

@@ -20,8 +20,8 @@ class Feed:
 
     ``inbox`` is a folder into which finished ``.parquet`` files are moved; they are taken at most
     ``files_per_batch`` at a time. Without one, the job is backfilled from the source's own table in
-    ``backfill_batches``, and a later run can carry on from an inbox. With ``poll_seconds`` the job
-    runs until it is stopped; otherwise it ends when it has caught up.
+    at least ``backfill_batches``, and a later run can carry on from an inbox. With ``poll_seconds``
+    the job runs until it is stopped; otherwise it ends when it has caught up.
     """
 
     inbox: str | None = None
@@ -38,7 +38,7 @@ class Feed:
         path, files = self.inbox, self.files_per_batch
         if path is None:
             path = self._backfill(spark, tables, name, folder)
-            files = min(files, ceil(_count_files(spark, path) / self.backfill_batches))
+            files = min(files, max(_count_files(spark, path) // self.backfill_batches, 1))
         elif not Folder(spark, path).exists("."):
             raise FileNotFoundError(f"the inbox {path} does not exist")
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)

@@ -1,6 +1,6 @@
 """How long new entries wait for status 1, the only one whose allocated time is reported."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def _rematch(within_days: int, table: KeyedTable, log: ChangeLog, pending: Pendi
     timeline per entry instead, which is walked backwards while carrying the next update.
     """
     touched = _status_events(pending.changes).select("entry").distinct()
-    nearby = _status_events(log.read(_around(pending.days, within_days, within_days)))
+    nearby = _status_events(log.read(_days_around(log, pending, within_days, within_days)))
     timeline = running(
         lookup(nearby, touched, "entry"),
         "update",
@@ -55,7 +55,7 @@ def _rematch(within_days: int, table: KeyedTable, log: ChangeLog, pending: Pendi
     wait = F.col("next_update.changed_at") - F.col("changed_at")
     in_time = wait <= F.make_dt_interval(F.lit(within_days))
     # Later inserts are not concerned, and the days read do not hold all of their possible matches.
-    concerned = F.col("change_day").isin(sorted(_around(pending.days, within_days, 0)))
+    concerned = F.col("change_day").isin(_days_around(log, pending, within_days, 0))
     return timeline.where(F.isnull("update") & concerned).select(
         "change_id",
         "entry.user_id",
@@ -79,5 +79,7 @@ def _status_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def _around(days: set[date], before: int, after: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+def _days_around(log: ChangeLog, pending: Pending, before: int, after: int) -> list[date]:
+    """The logged days from ``before`` days ahead of a pending one until ``after`` days past it."""
+    near = {day.toordinal() + shift for day in pending.days for shift in range(-before, after + 1)}
+    return sorted(day for day in log.days() if day.toordinal() in near)
