@@ -3,7 +3,6 @@
 from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,9 @@ from hourbook.workspace import materialize
 FOLDS = 3
 VOTE_SHARPNESS = 1.7
 
+# Classifications are free text. Only the commonest are worth suggesting; the rest are mostly typos.
+MAX_CLASSES = 100
+
 
 def suggest_project_classification(
     spark: SparkSession, source: Source, *, seed: int = 42
@@ -47,15 +49,18 @@ def suggest_project_classification(
 def _classify_fold(projects: DataFrame, fold: int, seed: int) -> DataFrame:
     held_out = projects.where(F.col("fold") == fold)
     examples = projects.where((F.col("fold") != fold) & F.isnotnull("label"))
-    # The spare class for unseen labels also lets a forest be trained on a single label.
-    indexer = StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep").fit(examples)
-    if indexer.labels:
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in commonest.take(MAX_CLASSES)]
+    if len(labels) > 1:
+        classes = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
         forest = RandomForestClassifier(
             labelCol="class", numTrees=24, maxDepth=7, minInstancesPerNode=3, seed=seed
         )
-        held_out = forest.fit(indexer.transform(examples)).transform(held_out)
-        suggestion = F.lit(indexer.labels)[F.col("prediction").cast("int")]
+        held_out = forest.fit(classes.where("class >= 0")).transform(held_out)
+        suggestion = F.lit(labels)[F.col("prediction").cast("int")]
         confidence = _confidence(vector_to_array(F.col("probability")))
+    elif labels:
+        suggestion, confidence = F.lit(labels[0]), F.lit(1.0)
     else:
         suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     return held_out.select(

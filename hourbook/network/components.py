@@ -11,6 +11,9 @@ from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 
+# Keeping an order for a few passes lets a group that has grown go on absorbing its neighbours.
+PASSES_PER_SHUFFLE = 5
+
 
 def staffing_components(
     spark: SparkSession,
@@ -49,7 +52,7 @@ def connected_labels(links: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        passes.append(_first_neighbours(edges, number))
+        passes.append(_first_neighbours(edges, number // PASSES_PER_SHUFFLE))
         edges = relabel(edges, passes[-1], "a", "b")
 
     nodes = as_nodes(users, projects)

@@ -94,7 +94,8 @@ def billing_audit_sample(
         .where(F.col("copies") > 0)
     )
     sizes = alike.groupBy("project_id").agg(F.sum("copies").alias("population"))
-    tickets = alike.withColumn("ticket", F.explode(_lowest_tickets(entry, per_project, seed)))
+    ranks = F.sequence(F.lit(1), F.least("copies", F.lit(per_project)).cast("int"))
+    tickets = alike.withColumn("rank", F.explode(ranks)).withColumn("ticket", _ticket(entry, seed))
     drawn = top_rows(tickets, per_project, "draw", by=["project_id"], order=["ticket", *entry[1:]])
     weight = F.col("population") / F.least("population", F.lit(per_project))
     return drawn.join(on_projects(sizes, billable_projects(tables.projects)), "project_id").select(
@@ -102,20 +103,16 @@ def billing_audit_sample(
     )
 
 
-def _lowest_tickets(entry: list[str], wanted: int, seed: int) -> Column:
-    """The lowest ``wanted`` of the exponential tickets held by ``copies`` equal entries.
+def _ticket(entry: list[str], seed: int) -> Column:
+    """The ticket of a given ``rank`` among the exponential tickets of ``copies`` equal entries.
 
-    No higher one can be drawn. The gap from one lowest ticket to the next is itself exponential,
-    divided by the number of tickets left, so a billion copies cost no more than ``wanted``.
+    The gap from one ticket to the next higher is itself exponential, divided by the number of
+    tickets left. The few lowest can thus be found without making the rest, even of a billion.
     """
 
     def gap(rank: Column) -> Column:
         chance = hashed_fraction(F.lit(seed), *entry, rank)
         return -F.log(chance) / (F.col("copies") - rank + 1)
 
-    def ticket(rank: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda total, n: total + gap(n))
-
-    ranks = F.sequence(F.lit(1), F.least("copies", F.lit(wanted)).cast("int"))
-    only_ticket = F.array(gap(F.lit(1)))
-    return F.when(F.col("copies") == 1, only_ticket).otherwise(F.transform(ranks, ticket))
+    gaps_summed = F.aggregate(F.sequence(F.lit(1), "rank"), F.lit(0.0), lambda to, n: to + gap(n))
+    return F.when(F.col("rank") == 1, gap(F.lit(1))).otherwise(gaps_summed)

@@ -61,10 +61,8 @@ def _beyond_largest_team(managed: DataFrame, members: DataFrame) -> DataFrame:
     smaller = lookup(managed.select(*MEMBER), largest, "user_id").where(
         F.col("project_id") != F.col("largest_id")
     )
-    return (
-        smaller.join(teams, "project_id")
-        .select("user_id", F.col("largest_id").alias("project_id"), "member_id")
-        .join(teams, ["project_id", "member_id"], "left_anti")
-        .groupBy("user_id")
-        .agg(F.count_distinct("member_id").alias("others"))
+    colleagues = smaller.join(teams, "project_id").select(
+        "user_id", F.col("largest_id").alias("project_id"), "member_id"
     )
+    others = lookup(colleagues, teams, ["project_id", "member_id"], "left_anti")
+    return others.groupBy("user_id").agg(F.count_distinct("member_id").alias("others"))

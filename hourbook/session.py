@@ -11,20 +11,21 @@ Result = TypeVar("Result")
 
 # By default Spark leaves a hot join partition whole if splitting it costs a later step its
 # partitioning. One project can hold a third of the timesheet, so the extra shuffle is worth it.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
-    "spark.sql.session.timeZone": "UTC",
-    # The live jobs never expire a key, so their state belongs on disk and not on the heap.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# The live jobs never expire a key, so their state belongs on disk and not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and live jobs repeat more distinct stages than the default cache keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,18 +33,21 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "hourbook", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``.
+    """Start a session that suits the jobs. ``settings`` override everything else.
 
     The master, the memory and the number of shuffle partitions are left to the deployment.
     """
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    set_defaults(spark, SKEW_SETTINGS | STATE_SETTINGS)
+    return spark
 
 
-def allow_skew_splits(spark: SparkSession) -> None:
-    """Let a session made elsewhere split hot join keys too, unless its owner has decided."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session's owner has not decided."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.functions.durations import duration_seconds
 from hourbook.schemas import SCHEMAS, conform
-from hourbook.session import allow_skew_splits
+from hourbook.session import SKEW_SETTINGS, set_defaults
 from hourbook.sources.extracts import Extracts
 from hourbook.sources.jdbc import Database
 
@@ -59,7 +59,7 @@ Source = str | Database | Mapping[str, DataFrame] | Tables
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a job's input: a folder of extracts, a database, or DataFrames by table name."""
-    allow_skew_splits(spark)
+    set_defaults(spark, SKEW_SETTINGS)
     if isinstance(source, Tables):
         return source
     if isinstance(source, Database):

@@ -73,10 +73,11 @@ class Feed:
         choice = Destination(spark, f"{folder}/backfill")
 
         def choose(subfolder: str) -> Manifest:
+            rows = tables.table(name)
             own = tables.extracts and tables.extracts.location(name)
             if own and _count_files(spark, own) >= self.backfill_batches:
                 return {"folders": [], "path": own}
-            rows, copy = tables.table(name), choice.folder.path_of(subfolder)
+            copy = choice.folder.path_of(subfolder)
             per_file = max(ceil(rows.count() / self.backfill_batches), 1)
             rows.write.option("maxRecordsPerFile", per_file).parquet(copy)
             return {"folders": [subfolder], "path": copy}
