@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from hourbook.catalog import JOBS, Job
 from hourbook.loading.months import MonthlyEntries
-from hourbook.periods import DateLike, parse_date
+from hourbook.parameters import DateLike, parse_date
 from hourbook.session import build_session
 from hourbook.sinks.report import Report
 from hourbook.sinks.versions import Destination

@@ -15,7 +15,7 @@ from hourbook.loading.change_log import ChangeLog, Pending
 from hourbook.operators.aggregates import assignments
 from hourbook.operators.changes import change_sides, net_copies
 from hourbook.operators.skew import repeat_rows
-from hourbook.periods import DateLike, parse_date
+from hourbook.parameters import DateLike, parse_date
 from hourbook.schemas import ENTRY_COLUMNS, MEMBER
 from hourbook.sinks.table import KeyedTable, StoredTable
 from hourbook.sources.tables import Source, open_tables, with_seconds

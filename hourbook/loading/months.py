@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import UNDATED, month_label
-from hourbook.periods import parse_date
+from hourbook.parameters import parse_date
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import output_root

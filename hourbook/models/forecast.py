@@ -10,7 +10,7 @@ from hourbook.functions.measures import SECONDS_PER_HOUR, or_zero, sum_if
 from hourbook.models.features import clamp, feature_vector
 from hourbook.operators.aggregates import total_seconds
 from hourbook.operators.filters import in_period
-from hourbook.periods import DateLike, Period, parse_date
+from hourbook.parameters import DateLike, Period, parse_date
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 

@@ -11,7 +11,7 @@ from hourbook.functions.measures import or_zero, ratio, sum_if
 from hourbook.functions.text import classification_label
 from hourbook.models.features import clamp, feature_vector, planned_days
 from hourbook.operators.filters import is_set, planned_projects
-from hourbook.periods import DateLike, Period, parse_date
+from hourbook.parameters import DateLike, Period, parse_date
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 

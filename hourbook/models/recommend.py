@@ -12,7 +12,7 @@ from hourbook.operators.filters import active_users, billable_projects
 from hourbook.operators.joins import by_users
 from hourbook.operators.ordering import running, top_rows
 from hourbook.operators.skew import lookup, repeat_rows
-from hourbook.periods import DateLike, parse_date
+from hourbook.parameters import DateLike, parse_date, require_positive
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
@@ -42,6 +42,7 @@ def recommend_staffing(
     ``n`` open projects of their own finds their exact best among the first ``top + n`` of the
     group's ranking and of the company's, and is never paired with all projects.
     """
+    require_positive(top=top)
     day = parse_date(cutoff, "cutoff")
     history = materialize(_history(open_tables(spark, source), day))
     peers = (

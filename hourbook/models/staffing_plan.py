@@ -10,7 +10,7 @@ from hourbook.operators.aggregates import assignments
 from hourbook.operators.filters import active_users, is_dated_in, is_non_billable, is_set
 from hourbook.operators.ordering import running, top_rows
 from hourbook.operators.skew import repeat_rows
-from hourbook.periods import DEFAULT_YEAR_END, DateLike, Period, parse_date
+from hourbook.parameters import DEFAULT_YEAR_END, DateLike, Period, parse_date, require_positive
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
@@ -35,8 +35,7 @@ def propose_staffing_plan(
     dealt out across the company. Nobody is overbooked, no project gets more than it lacks, and
     hours stay free only when no project is short. Each row proposes extra whole ``hours``.
     """
-    if week_hours < 1:
-        raise ValueError(f"week_hours must be at least 1, got {week_hours}")
+    require_positive(week_hours=week_hours)
     day = parse_date(as_of, "as_of")
     tables = open_tables(spark, source)
     projects = _projects_going_on(tables.projects, day)

@@ -12,7 +12,7 @@ from hourbook.models.features import feature_vector, in_fixed_order
 from hourbook.operators.aggregates import project_flags
 from hourbook.operators.filters import in_period, is_set
 from hourbook.operators.joins import by_users
-from hourbook.periods import DEFAULT_YEAR, Period
+from hourbook.parameters import DEFAULT_YEAR, Period
 from hourbook.schemas import MEMBER
 from hourbook.session import together
 from hourbook.sources.tables import Source, Tables, open_tables

@@ -14,7 +14,7 @@ from hourbook.network.links import (
     work_links,
 )
 from hourbook.operators.skew import lookup
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourbook.operators.filters import in_period
 from hourbook.operators.joins import billable_members
 from hourbook.operators.skew import lookup
-from hourbook.periods import Period
+from hourbook.parameters import Period
 from hourbook.sources.tables import Tables
 from hourbook.workspace import materialize
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourbook.network.links import as_nodes, with_node_weights, work_links
 from hourbook.operators.skew import lookup
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period, require_positive
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 
@@ -26,6 +26,9 @@ def key_person_rank(
     The score is PageRank weighted by time booked. Scores add up to 1, and each is within
     ``tolerance`` of its exact value, relative to that value.
     """
+    require_positive(tolerance=tolerance)
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     links = work_links(open_tables(spark, source), Period.parse(start, end))
     return page_rank(links, damping, tolerance)
 
@@ -40,8 +43,6 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     If a pass moves no user's visits by more than ``e``, every node is within a factor ``1 ± e`` of
     its limit, because the limit is what a move of 1 at every node adds up to.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 up to 1, and tolerance above 0")
     links = materialize(with_node_weights(links))
 
     def walk(visits: DataFrame, origin: str, target: str) -> DataFrame:

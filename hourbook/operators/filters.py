@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.measures import planned_seconds
-from hourbook.periods import Period
+from hourbook.parameters import Period
 
 
 def is_set(flag: str) -> Column:

@@ -1,4 +1,4 @@
-"""Reporting periods, and the check that every date parameter goes through."""
+"""Reporting periods, and the checks that job parameters go through."""
 
 import re
 from dataclasses import dataclass
@@ -16,6 +16,12 @@ DEFAULT_YEAR = 2024
 DEFAULT_YEAR_END = date(2024, 12, 31)
 
 
+def require_positive(**sizes: float) -> None:
+    for name, size in sizes.items():
+        if not size > 0:
+            raise ValueError(f"{name} must be above 0, got {size}")
+
+
 def parse_date(value: DateLike | None, name: str = "date") -> date:
     """Return ``value`` as a date, or raise ``ValueError`` if it is missing or no real date."""
     if isinstance(value, date):
@@ -46,10 +52,4 @@ class Period:
     @classmethod
     def ending(cls, end: date, days: int) -> "Period":
         """The ``days`` days of which ``end`` is the last."""
-        if days < 1:
-            raise ValueError(f"a trailing period needs at least one day, got {days}")
         return cls(end - timedelta(days=days - 1), end)
-
-    @property
-    def days(self) -> int:
-        return max((self.end - self.start).days + 1, 0)

@@ -14,7 +14,7 @@ from hourbook.functions.measures import SECONDS_PER_HOUR, hours, or_zero, sum_if
 from hourbook.operators.aggregates import assignments, member_activity, total_seconds
 from hourbook.operators.filters import active_users, dated, in_period, is_set
 from hourbook.operators.joins import by_users, on_projects
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period, require_positive
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables
 
@@ -170,8 +170,7 @@ def unusual_work_days(
     The score is the distance from the employee's median day, in median absolute deviations. The
     least spread keeps someone who books the same hours daily from being flagged for a minute more.
     """
-    if least_spread_seconds <= 0:
-        raise ValueError(f"least_spread_seconds must be above 0, got {least_spread_seconds}")
+    require_positive(least_spread_seconds=least_spread_seconds)
     tables = open_tables(spark, source)
     days = (
         total_seconds(dated(tables.entries), "user_id", "task_date")

@@ -16,7 +16,7 @@ from hourbook.operators.changes import change_sides, distinct_changes
 from hourbook.operators.filters import billable_projects, dated, is_set
 from hourbook.operators.joins import by_users, on_projects
 from hourbook.operators.rates import daily_rates, with_rate_in_force
-from hourbook.periods import DEFAULT_YEAR_END, DateLike, parse_date
+from hourbook.parameters import DEFAULT_YEAR_END, DateLike, parse_date
 from hourbook.schemas import MEMBER
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, Tables, open_tables

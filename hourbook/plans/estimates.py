@@ -10,6 +10,7 @@ from hourbook.operators.aggregates import member_activity
 from hourbook.operators.filters import billable_projects
 from hourbook.operators.joins import on_projects
 from hourbook.operators.ordering import top_rows
+from hourbook.parameters import require_positive
 from hourbook.schemas import MEMBER
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, Tables, open_tables
@@ -83,8 +84,7 @@ def billing_audit_sample(
     drawn. Tickets are hashes of the entry and the seed, so neither the order of the rows nor a
     retried task can change the sample. Equal entries are separate members, each with a ticket.
     """
-    if per_project < 1:
-        raise ValueError(f"per_project must be at least 1, got {per_project}")
+    require_positive(per_project=per_project)
     tables = open_tables(spark, source)
     entry = [*MEMBER, "task_date", "task_seconds"]
     alike = (

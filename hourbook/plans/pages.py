@@ -7,6 +7,7 @@ from hourbook.functions.text import dictionary_order
 from hourbook.operators.joins import by_users, manager_counts
 from hourbook.operators.ordering import running
 from hourbook.operators.skew import repeat_rows
+from hourbook.parameters import require_positive
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables
 
@@ -19,8 +20,7 @@ def project_summary_pages(
     Ties go to the lower project id, then the lower manager id. Repeated mapping rows take
     consecutive positions; they are sorted as one counted row and only then repeated.
     """
-    if page_size < 1:
-        raise ValueError(f"page_size must be at least 1, got {page_size}")
+    require_positive(page_size=page_size)
     tables = open_tables(spark, source)
     rows = by_users(manager_counts(tables.mapping), tables.users).join(
         tables.projects.select("project_id", "project_name"), "project_id"

@@ -31,7 +31,14 @@ from hourbook.operators.filters import (
 )
 from hourbook.operators.joins import on_projects, with_employee_name
 from hourbook.operators.ordering import top_rows
-from hourbook.periods import DEFAULT_YEAR, DEFAULT_YEAR_END, DateLike, Period, parse_date
+from hourbook.parameters import (
+    DEFAULT_YEAR,
+    DEFAULT_YEAR_END,
+    DateLike,
+    Period,
+    parse_date,
+    require_positive,
+)
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables
 
@@ -76,6 +83,7 @@ def project_overrun_dates(
     An overrun date stands even if negative entries later undo it. ``days_left`` is 0 once the plan
     is used up, and null for a project that has stalled.
     """
+    require_positive(pace_days=pace_days)
     recent = Period.ending(parse_date(as_of, "as_of"), pace_days)
     tables = open_tables(spark, source)
     plans = planned_projects(tables.projects).select("project_id", "planned_seconds")
@@ -93,7 +101,7 @@ def project_overrun_dates(
         .withColumn("remaining", F.col("planned_seconds") - F.col("used"))
     )
     days_left = F.when(F.col("remaining") <= 0, 0).when(
-        F.col("recent") > 0, F.expr(f"(remaining * {recent.days} + recent - 1) div recent")
+        F.col("recent") > 0, F.expr(f"(remaining * {pace_days:d} + recent - 1) div recent")
     )
     return projects.select(
         "project_id",
@@ -153,6 +161,7 @@ def top_project_contributors(spark: SparkSession, source: Source, *, top: int =
     Contributors are the known employees whose time on the project is above zero. The share is of
     all contributors, and ties go to the lower user id.
     """
+    require_positive(top=top)
     tables = open_tables(spark, source)
     members = total_seconds(tables.entries.dropna(subset=MEMBER), *MEMBER)
     contributors = with_employee_name(members.where(F.col("task_seconds") > 0), tables.users)

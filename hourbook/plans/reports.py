@@ -22,7 +22,7 @@ from hourbook.operators.aggregates import (
 from hourbook.operators.filters import active_users, billable_projects, in_period, is_dated_in
 from hourbook.operators.joins import project_managers, with_employee_name, with_project_seconds
 from hourbook.operators.skew import lookup
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.schemas import MEMBER
 from hourbook.sinks.report import Report
 from hourbook.sources.tables import Source, Tables, open_tables

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import strict_date
 from hourbook.operators.aggregates import member_activity, utilization_hours, utilization_totals
 from hourbook.operators.filters import active_users, in_period
-from hourbook.periods import TYPED_DATE, Period
+from hourbook.parameters import TYPED_DATE, Period
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, Tables, open_tables

@@ -35,7 +35,7 @@ from hourbook.operators.joins import (
     with_project_seconds,
 )
 from hourbook.operators.skew import lookup, lookup_rows, with_group_total
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.plans.reports import headers
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables

@@ -10,7 +10,14 @@ from hourbook.operators.filters import active_users, dated, in_period, is_set
 from hourbook.operators.joins import by_users
 from hourbook.operators.ordering import running
 from hourbook.operators.skew import lookup
-from hourbook.periods import DEFAULT_END, DEFAULT_START, DEFAULT_YEAR, DateLike, Period
+from hourbook.parameters import (
+    DEFAULT_END,
+    DEFAULT_START,
+    DEFAULT_YEAR,
+    DateLike,
+    Period,
+    require_positive,
+)
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 
@@ -64,6 +71,7 @@ def utilization_rolling(
     A day's work enters the window on that day and leaves it ``window_days`` later, so the series is
     a running sum of those moves. The days in between are filled in after the last shuffle.
     """
+    require_positive(window_days=window_days)
     period = Period.parse(start, end)
     needed = Period(Period.ending(period.start, window_days).start, period.end)
     tables = open_tables(spark, source)

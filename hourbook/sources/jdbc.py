@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hourbook.parameters import require_positive
 from hourbook.schemas import SCHEMAS, conform
 
 _DAY_COUNTS = "SELECT task_date, COUNT(*) AS entries FROM timesheet GROUP BY task_date"
@@ -27,8 +28,7 @@ class Database:
     slices: int = 8
 
     def __post_init__(self) -> None:
-        if self.slices < 1:
-            raise ValueError(f"slices must be at least 1, got {self.slices}")
+        require_positive(slices=self.slices)
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one input table with its declared types. Filters on it reach the database."""

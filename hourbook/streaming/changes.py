@@ -15,6 +15,7 @@ from hourbook.operators.aggregates import assignments
 from hourbook.operators.changes import OPERATIONS, change_sides
 from hourbook.operators.filters import billable_projects
 from hourbook.operators.joins import by_users, on_projects
+from hourbook.parameters import require_positive
 from hourbook.schemas import MEMBER, TIMESHEET_CHANGES, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables
@@ -98,6 +99,7 @@ def stream_change_activity(
 
     A change belongs to its new project, or to its old one if it is a delete.
     """
+    require_positive(window_hours=window_hours, slide_hours=slide_hours)
     project = F.when(F.col("op") == "delete", F.col("old_project_id")).otherwise(
         F.col("new_project_id")
     )

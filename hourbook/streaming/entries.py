@@ -15,6 +15,7 @@ from hourbook.operators.aggregates import project_flags, utilization_hours, util
 from hourbook.operators.filters import active_users, dated, is_set
 from hourbook.operators.joins import by_users
 from hourbook.operators.skew import lookup_rows
+from hourbook.parameters import require_positive
 from hourbook.schemas import TIMESHEET, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables, with_seconds
@@ -92,6 +93,7 @@ def stream_overbooked_days(
     entries alone exceed the limit can ever have been listed, so no other day reaches the table. The
     days of a week share one row of state, which makes for a fifth of the keys.
     """
+    require_positive(limit_seconds=limit_seconds)
 
     def day(weekday: int) -> Column:
         seconds = F.when(F.weekday("task_date") == weekday, F.col("task_seconds"))

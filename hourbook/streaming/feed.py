@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.files import Folder
+from hourbook.parameters import require_positive
 from hourbook.schemas import SCHEMAS
 from hourbook.sinks.versions import Destination, Manifest
 from hourbook.sources.tables import Tables
@@ -30,8 +31,9 @@ class Feed:
     backfill_batches: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.files_per_batch, self.backfill_batches) < 1:
-            raise ValueError("files_per_batch and backfill_batches must be at least 1")
+        require_positive(
+            files_per_batch=self.files_per_batch, backfill_batches=self.backfill_batches
+        )
 
     def open(self, spark: SparkSession, tables: Tables, name: str, folder: str) -> DataFrame:
         """The input table ``name`` as a stream, for the job that keeps its state in ``folder``."""

@@ -10,6 +10,7 @@ from hourbook.loading.change_log import ChangeLog, Pending
 from hourbook.operators.changes import entry_values
 from hourbook.operators.ordering import running
 from hourbook.operators.skew import lookup
+from hourbook.parameters import require_positive
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, open_tables
 from hourbook.streaming.changes import follow_changes
@@ -31,6 +32,7 @@ def stream_status_turnaround(
     values are the insert's new ones. Either may arrive first, and one update can serve many equal
     inserts. An insert without a match so far has a null ``update_id`` and ``wait_seconds``.
     """
+    require_positive(within_days=within_days)
     folder = f"{output_root(spark, output)}/live_status_turnaround"
     revise = partial(_rematch, within_days)
     return follow_changes(spark, open_tables(spark, source), feed, folder, ["change_id"], revise)

@@ -13,7 +13,7 @@ from hourbook.functions.dates import month_label, strict_date, week_start
 from hourbook.functions.durations import duration_seconds
 from hourbook.functions.measures import amount, hours, ratio, times
 from hourbook.functions.text import blank_if_missing, classification_label, strict_integer
-from hourbook.periods import TYPED_DATE, Period, parse_date
+from hourbook.parameters import TYPED_DATE, Period, parse_date
 
 few_examples = hypothesis.settings(max_examples=4, deadline=None, database=None, derandomize=True)
 
@@ -114,8 +114,7 @@ def test_typed_dates_are_checked_alike_in_spark_and_python(spark):
 def test_periods():
     assert parse_date(datetime(2024, 1, 2, 3)) == date(2024, 1, 2)
     assert Period.ending(date(2024, 3, 1), 3) == Period.parse("2024-02-28", "2024-03-01")
-    assert Period.year(2024).days == 366
-    assert Period.parse("2024-02-01", "2024-01-01").days == 0
+    assert Period.year(2024) == Period.parse("2024-1-1", "2024-12-31")
 
 
 def test_calendar_labels_ignore_the_time_zone(spark, settings):
