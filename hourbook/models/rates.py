@@ -1,6 +1,6 @@
 """Suggested hourly rates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.chance import hashed_bucket
@@ -36,19 +36,8 @@ def suggest_hourly_rates(spark: SparkSession, source: Source) -> DataFrame:
     it, so a member's own rate never informs its suggestion. All folds are fitted side by side.
     """
     members = materialize(_members(open_tables(spark, source)))
-    tallies = or_zero(F.sum("log_rate")), F.count("log_rate")
-    per_fold = members.groupBy("fold").agg(*tallies).collect()
-    total, rated = sum(row[1] for row in per_fold), sum(row[2] for row in per_fold)
-
-    # If no other fold has a rate, the going rate is taken from all members but the one at hand.
-    going_rate = ratio(total - or_zero("log_rate"), rated - F.isnotnull("log_rate").cast("int"))
-    for fold, fold_total, fold_rated in per_fold:
-        if fold_rated < rated:
-            without_fold = (total - fold_total) / (rated - fold_rated)
-            going_rate = F.when(F.col("model") == fold, without_fold).otherwise(going_rate)
-
-    models = F.lit(sorted(row["fold"] for row in per_fold)).cast("array<int>")
-    fitted = members.withColumn("model", F.explode(models)).withColumn("estimate", going_rate)
+    models = F.explode(F.lit(list(range(FOLDS))))
+    fitted = members.withColumn("model", models).withColumn("estimate", _going_rate(members))
     for step, (factors, restraint) in enumerate(_EFFECTS):
         fitted = _add_effect(materialize(fitted) if step else fitted, factors, restraint)
     return fitted.where("model = fold").select(
@@ -70,6 +59,20 @@ def _members(tables: Tables) -> DataFrame:
     )
 
 
+def _going_rate(members: DataFrame) -> Column:
+    """The mean log rate outside a model's fold or, failing that, of all members but this one."""
+    tallies = F.sum("log_rate").alias("total"), F.count("*").alias("rated")
+    folds = members.dropna(subset="log_rate").groupBy("fold").agg(*tallies).collect()
+
+    total, rated = sum(fold.total for fold in folds), sum(fold.rated for fold in folds)
+    mean = ratio(total - or_zero("log_rate"), rated - F.isnotnull("log_rate").cast("int"))
+    for model in range(FOLDS):
+        if others := [fold for fold in folds if fold.fold != model]:
+            outside = sum(fold.total for fold in others) / sum(fold.rated for fold in others)
+            mean = F.when(F.col("model") == model, outside).otherwise(mean)
+    return mean
+
+
 def _add_effect(fitted: DataFrame, factors: list[str], restraint: float) -> DataFrame:
     """Move each estimate by the mean error of its model's examples with the same factors."""
     error = F.round(F.col("log_rate") - F.col("estimate")).cast("long")

@@ -33,7 +33,10 @@ def propose_staffing_plan(
 
     Free hours go first to a project that the employee is already assigned to, and what is left is
     dealt out across the company. Nobody is overbooked, no project gets more than it lacks, and
-    hours stay free only when no project is short. Each row proposes extra whole ``hours``.
+    hours stay free only when no project is short.
+
+    Each row proposes extra whole ``hours``, beside the employee's ``free_hours`` and the project's
+    ``short_hours`` before the plan. Where ``assigned`` is false, a new assignment is needed.
     """
     require_positive(week_hours=week_hours)
     day = parse_date(as_of, "as_of")
@@ -49,8 +52,10 @@ def propose_staffing_plan(
     return (
         own.unionByName(others)
         .join(members.withColumn("assigned", F.lit(True)), MEMBER, "left")
-        .join(short.drop("hours"), "project_id")
-        .select(*MEMBER, "hours", F.isnotnull("assigned").alias("assigned"), "billable", "end_date")
+        .join(free.withColumnRenamed("hours", "free_hours"), "user_id")
+        .join(short.withColumnRenamed("hours", "short_hours"), "project_id")
+        .withColumn("assigned", F.isnotnull("assigned"))
+        .select(*MEMBER, "hours", "assigned", "free_hours", "short_hours", "billable", "end_date")
     )
 
 

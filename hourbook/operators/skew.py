@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from hourbook.functions.chance import hashed_bucket
 from hourbook.session import shuffle_partitions
 
+# A million rows of an id and a few flags take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
+
+# The most that one task makes of a single row, and takes from one side of a single key.
 COPIES_PER_BLOCK = 10_000
 ROWS_PER_JOIN_BLOCK = 256
 
@@ -62,7 +65,7 @@ def blocked_join(
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(key_rows)
     # A fixed number of tasks: left to itself, Spark would merge them for having little input.
     tasks, on = shuffle_partitions(left.sparkSession), [key, "_block"]
-    return cut.repartition(tasks, *on).join(copied, on).drop("_block")
+    return cut.repartition(tasks, *on).join(copied.hint("merge"), on).drop("_block")
 
 
 def with_group_total(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -199,7 +199,11 @@ def report_refresh_all(
     summary, utilization, billing = reports = [Report(spark, root, name) for name in names]
 
     tables = open_tables(spark, source)
-    activity = materialize(member_activity(tables.entries, is_dated_in(period).alias("in_period")))
+    inside = is_dated_in(period)
+    # Allocated time is reported only for the period, so it is not even parsed elsewhere.
+    allocated = F.when(inside, F.col("allocated_seconds"))
+    entries = tables.entries.withColumns({"in_period": inside, "allocated_seconds": allocated})
+    activity = materialize(member_activity(entries, "in_period"))
     summary.publish(project_summary(tables, activity), ordered=True)
     utilization.publish(employee_utilization(tables, activity.where("in_period")))
     billing.publish(project_billing(tables, activity))

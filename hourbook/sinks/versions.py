@@ -4,7 +4,7 @@ Spark's overwrite mode empties its target before it writes, so a failed job lose
 Here every write goes to a new folder, and a small numbered manifest, created last, makes it the
 current version::
 
-    <destination>/_versions/00000002.json
+    <destination>/_versions/00000/002.json
     <destination>/version=2/attempt=<random>/...
 
 Readers follow the highest manifest, so they see one whole version at any moment. Earlier versions
@@ -36,8 +36,7 @@ class Destination:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
-        names = [name for name in self.folder.names_in(_MANIFESTS) if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.version = _latest_version(self.folder)
         self._manifest = None
         if self.version:
             self._manifest = json.loads(self.folder.read_text(_manifest_name(self.version)))
@@ -78,4 +77,13 @@ def version_of(folder: str) -> int:
 
 
 def _manifest_name(version: int) -> str:
-    return f"{_MANIFESTS}/{version:08d}.json"
+    """A thousand to a folder, so that a table with years of batches still opens quickly."""
+    return f"{_MANIFESTS}/{version // 1000:05d}/{version % 1000:03d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    for thousands in reversed(folder.names_in(_MANIFESTS)):
+        for name in reversed(folder.names_in(f"{_MANIFESTS}/{thousands}")):
+            if name.endswith(".json"):
+                return int(thousands + name.removesuffix(".json"))
+    return 0

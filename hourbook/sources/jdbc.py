@@ -1,9 +1,10 @@
 """Reading from a relational database through JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ class Database:
     """A source database.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``; they are kept out of
-    the text form so that they do not reach a log. The timesheet is read in about ``slices`` parts
+    the text form so that they do not reach a log. Each table is read in about ``slices`` parts
     at once, each on a connection of its own.
     """
 
@@ -32,37 +33,42 @@ class Database:
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one input table with its declared types. Filters on it reach the database."""
-        predicates = None
-        if name == "timesheet":
-            # One row per calendar day, however many entries there are.
-            days = self.read_query(spark, _DAY_COUNTS, "task_date date, entries long").collect()
-            predicates = balanced_slices(dict(days), self.slices)
-        return self._read(spark, name, SCHEMAS[name], predicates)
+        schema = SCHEMAS[name]
+        if name != "timesheet":
+            key = "user_id" if "user_id" in schema.names else schema.names[0]
+            return self._read(spark, name, schema, **self._id_ranges(spark, name, key))
+        # One row per calendar day, however many entries there are.
+        days = self.read_query(spark, _DAY_COUNTS, "task_date date, entries bigint").collect()
+        return self._read(spark, name, schema, predicates=balanced_slices(dict(days), self.slices))
 
     def read_query(
-        self,
-        spark: SparkSession,
-        query: str,
-        schema: StructType | str,
-        predicates: Sequence[str] | None = None,
+        self, spark: SparkSession, query: str, schema: StructType | str, slice_by: str | None = None
     ) -> DataFrame:
         """Have the database evaluate ``query``, and load only its result, typed as ``schema``.
 
-        For a large result, pass ``predicates`` of which every row meets exactly one. Each is then
-        read by a task of its own.
+        A large result is read in parallel if ``slice_by`` names one of its integer columns.
         """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._read(spark, f"({query}) query_result", schema, predicates)
+        result = f"({query}) query_result"
+        slicing = self._id_ranges(spark, result, slice_by) if slice_by else {}
+        return self._read(spark, result, schema, **slicing)
+
+    def _id_ranges(self, spark: SparkSession, table: str, column: str) -> dict[str, Any]:
+        """Even steps between the lowest and highest id. Spark gives nulls to the first."""
+        extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+        low, high = self.read_query(spark, extremes, "low bigint, high bigint").first()
+        if low is None:
+            return {}
+        return dict(column=column, lowerBound=low, upperBound=high, numPartitions=self.slices)
 
     def _read(
-        self, spark: SparkSession, table: str, schema: StructType, predicates: Sequence[str] | None
+        self, spark: SparkSession, table: str, schema: StructType, **slicing: Any
     ) -> DataFrame:
         # Asking for the declared types up front matters. Left to itself, JDBC turns a TIME into a
         # time of day, which cannot hold 25:00:00, and a one-digit flag into a boolean.
         declared = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
         properties = {"fetchsize": "10000", **self.options, "customSchema": declared}
-        slices = list(predicates) if predicates else None
-        rows = spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
+        rows = spark.read.jdbc(self.url, table, properties=properties, **slicing)
         return conform(rows, schema, table)
 
 

@@ -56,10 +56,11 @@ def test_a_report_can_read_the_database_directly(spark, database, example):
     assert as_text(from_database) == as_text(from_files)
 
 
-@pytest.mark.parametrize("predicates", [None, ["project_id < 30", "project_id >= 30"]])
-def test_the_database_evaluates_a_query(spark, database, predicates):
+@pytest.mark.parametrize(("slice_by", "tasks"), [(None, 1), ("project_id", 3)])
+def test_the_database_evaluates_a_query(spark, database, slice_by, tasks):
     query = "SELECT project_id, COUNT(*) AS n FROM project_user_mapping GROUP BY project_id"
-    result = database.read_query(spark, query, "project_id bigint, n bigint", predicates)
+    result = database.read_query(spark, query, "project_id bigint, n bigint", slice_by)
+    assert result.rdd.getNumPartitions() == tasks
     assert result.dtypes == [("project_id", "bigint"), ("n", "bigint")]
     assert sorted(result.collect()) == [(10, 2), (20, 1), (30, 2), (40, 1)]
 
@@ -76,6 +77,14 @@ def test_slices_neither_lose_nor_double_a_row(spark):
         assert as_text(timesheet) == expected
 
 
+def test_id_slices_keep_null_and_extreme_ids(spark):
+    users = [None, 0, 0, -1, -(2**63), 2**63 - 1]
+    url = embedded_database(spark, {"project_user_mapping": [(1, n, 0, None) for n in users]})
+    mapping = Database(url, slices=3).read_table(spark, "project_user_mapping")
+    assert mapping.rdd.getNumPartitions() == 3
+    assert Counter(row.user_id for row in mapping.collect()) == Counter(users)
+
+
 def test_slices_follow_the_counts_and_not_the_range_of_dates():
     counts = {date(2024, 1, 1) + timedelta(n): 100 for n in range(20)}
     assert balanced_slices(counts | {date(2004, 1, 1): 1, date(2942, 1, 1): 1}, 2) == [

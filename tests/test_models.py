@@ -267,14 +267,14 @@ def test_the_staffing_plan_serves_own_projects_then_the_most_urgent(spark, tmp_p
         timesheet=[entry(10, 1, day, "30:00:00") for day in mondays]
         + [entry(40, 3, day, "40:00:00") for day in mondays],
     )
-    # Free: 10, 40 and, as project 40 has ended, 40 hours. Short: 25, 30 and 1000 hours.
+    # User 3 is wholly free because project 40 has ended.
     assert as_text(propose_staffing_plan(spark, source).drop("billable", "end_date")) == Counter(
         [
-            ("10", "2", "25", "True"),
-            ("20", "3", "30", "False"),
-            ("30", "3", "10", "False"),
-            ("30", "2", "15", "False"),
-            ("30", "1", "10", "False"),
+            ("10", "2", "25", "True", "40", "25"),
+            ("20", "3", "30", "False", "40", "30"),
+            ("30", "3", "10", "False", "40", "1000"),
+            ("30", "2", "15", "False", "40", "1000"),
+            ("30", "1", "10", "False", "10", "1000"),
         ]
     )
 

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import hypothesis
 import pytest
@@ -13,7 +14,7 @@ from hourbook.sinks import table as table_module
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import KeyedTable, StoredTable
 from hourbook.sinks.versions import ConcurrentWriteError, Destination
-from hourbook.workspace import materialize, shared_folder
+from hourbook.workspace import materialize, scratch_scope, shared_folder
 
 # Text that CSV writers and readers are known to change; made up for the test.
 AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r"]
@@ -81,6 +82,16 @@ def test_a_failed_write_keeps_the_previous_report(spark, output):
     assert len(destination.unused_folders()) == 2
 
 
+def test_the_latest_version_is_found_past_a_thousand_and_past_a_draft(spark, output):
+    destination = Destination(spark, output)
+    destination.version = 998
+    for _ in range(2):
+        destination.publish(lambda folder: {"folders": [folder]})
+    destination.folder.create_text("_versions/00002/000.json.unfinished.tmp", "{")
+    reopened = Destination(spark, output)
+    assert (reopened.version, reopened.manifest) == (1000, destination.manifest)
+
+
 def test_the_slower_of_two_writers_fails(spark, output):
     faster, slower = Report(spark, output, "report"), Report(spark, output, "report")
     faster.publish(numbers(spark, 1))
@@ -148,6 +159,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within(spark):
+    before = materialize(numbers(spark, 2))
+    with scratch_scope(spark):
+        within = materialize(numbers(spark, 2)).inputFiles()[0]
+        assert Path(urlparse(within).path).exists()
+    assert not Path(urlparse(within).path).exists()
+    assert ids(before) == ids(materialize(before)) == [0, 1]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
