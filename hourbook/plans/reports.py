@@ -1,8 +1,7 @@
 """The standing reports: project summary, employee utilization and billing.
 
-Each is a function of DataFrames, and a job that publishes it under ``output``. Column names are the
-headers that the spreadsheets built on them expect, misleading ones included. No report shows an id,
-so namesakes give rows that look alike, and those are never merged.
+Each is a function of DataFrames, and a job that publishes it under ``output``. No report shows an
+id, so namesakes give rows that look alike, and those are never merged.
 """
 
 from functools import reduce
@@ -17,6 +16,7 @@ from hourbook.operators.aggregates import (
     mapping_per_project,
     member_activity,
     total_seconds,
+    utilization_hours,
     utilization_totals,
 )
 from hourbook.operators.filters import active_users, billable_projects, in_period, is_dated_in
@@ -28,15 +28,39 @@ from hourbook.sinks.report import Report
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize, output_root
 
+# Each report's columns in order, with the headers that the spreadsheets built on it expect.
+SUMMARY_HEADERS = {
+    "project_name": "Project_name",
+    "sow_id": "Sow_id",
+    "total_hours": "Total_hours",
+    "employee_name": "Manager",
+    "start_date": "Start_date",
+    "end_date": "End_date",
+    "project_classification": "Project_classification",
+    "budget": "Budget",
+    "billable": "Billable",
+    "utilization": "Utilization",
+    "hours": "utilizedHours",
+}
+UTILIZATION_HEADERS = {
+    "employee_name": "Employee_Name",
+    "billable_hours": "Hours_logged_to_Billable_utilization",
+    "non_billable_hours": "Hours_logged_to_Non_Billable_utilization",
+    "first_date": "Date_Range_From",
+    "last_date": "Date_Range_To",
+    "allocated_seconds": "Calc_Allocated_Hours",
+}
+BILLING_HEADERS = {
+    "project_name": "Project_name",
+    "employee_name": "Employee_name",
+    "hours": "Hours_logged_for_billable_utilization_for_project",
+    "amount": "Billing_rate_for_employee",
+    "project_hours": "Total_hours_logged_to_project",
+}
+
 # The columns that show as blank text when they have no value.
 SUMMARY_BLANKS = ("Sow_id", "Total_hours", "Project_classification", "utilizedHours")
-UTILIZATION_BLANKS = (
-    "Hours_logged_to_Billable_utilization",
-    "Hours_logged_to_Non_Billable_utilization",
-    "Date_Range_From",
-    "Date_Range_To",
-    "Calc_Allocated_Hours",
-)
+UTILIZATION_BLANKS = tuple(name for name in UTILIZATION_HEADERS.values() if name != "Employee_Name")
 
 
 def project_summary(tables: Tables, work: DataFrame) -> DataFrame:
@@ -47,13 +71,8 @@ def project_summary(tables: Tables, work: DataFrame) -> DataFrame:
     """
     projects = with_project_seconds(tables.projects, work)
     rows = project_managers(projects, tables.mapping, tables.users)
-    return rows.orderBy(dictionary_order("project_name"), *MEMBER, "copy_no").select(
-        *headers("project_name", "sow_id", "total_hours"),
-        F.col("employee_name").alias("Manager"),
-        *headers("start_date", "end_date", "project_classification"),
-        *headers("budget", "billable", "utilization"),
-        hours("task_seconds").alias("utilizedHours"),
-    )
+    rows = rows.orderBy(dictionary_order("project_name"), *MEMBER, "copy_no")
+    return under_headers(rows.withColumn("hours", hours("task_seconds")), SUMMARY_HEADERS)
 
 
 def employee_utilization(tables: Tables, activity: DataFrame) -> DataFrame:
@@ -62,18 +81,9 @@ def employee_utilization(tables: Tables, activity: DataFrame) -> DataFrame:
     The date range is that of the entries found. ``Calc_Allocated_Hours`` is in seconds.
     """
     totals = utilization_totals(activity, tables.projects)
-    return (
-        active_users(tables.users)
-        .join(totals, "user_id", "left")
-        .select(
-            full_name().alias("Employee_Name"),
-            hours("billable_seconds").alias("Hours_logged_to_Billable_utilization"),
-            hours("non_billable_seconds").alias("Hours_logged_to_Non_Billable_utilization"),
-            F.col("first_date").alias("Date_Range_From"),
-            F.col("last_date").alias("Date_Range_To"),
-            F.col("allocated_seconds").alias("Calc_Allocated_Hours"),
-        )
-    )
+    rows = active_users(tables.users).join(totals, "user_id", "left")
+    rows = rows.select("*", full_name().alias("employee_name"), *utilization_hours())
+    return under_headers(rows, UTILIZATION_HEADERS)
 
 
 def project_billing(tables: Tables, work: DataFrame) -> DataFrame:
@@ -102,6 +112,7 @@ def member_billing(tables: Tables, work: DataFrame) -> DataFrame:
 
 
 def _named_members(tables: Tables, work: DataFrame) -> DataFrame:
+    """Null ids are dropped up front, so that the rows and their totals can share one scan."""
     return with_employee_name(total_seconds(work.dropna(subset=MEMBER), *MEMBER), tables.users)
 
 
@@ -112,18 +123,16 @@ def _billed_projects(tables: Tables, members: DataFrame) -> DataFrame:
 
 def _billing_columns(members: DataFrame, counted: Column) -> DataFrame:
     seconds = times("task_seconds", counted)
-    return members.select(
-        *headers("project_name", "employee_name"),
-        hours(seconds).alias("Hours_logged_for_billable_utilization_for_project"),
-        # An amount of money, whatever the header says.
-        amount(times(seconds, "hourly_rate")).alias("Billing_rate_for_employee"),
-        hours(times("project_seconds", counted)).alias("Total_hours_logged_to_project"),
-    )
+    figures = {
+        "hours": hours(seconds),
+        "amount": amount(times(seconds, "hourly_rate")),
+        "project_hours": hours(times("project_seconds", counted)),
+    }
+    return under_headers(members.withColumns(figures), BILLING_HEADERS)
 
 
-def headers(*names: str) -> list[Column]:
-    """Columns under their report headers, which begin with a capital."""
-    return [F.col(name).alias(name.capitalize()) for name in names]
+def under_headers(rows: DataFrame, headers: dict[str, str]) -> DataFrame:
+    return rows.select(*(F.col(name).alias(header) for name, header in headers.items()))
 
 
 def as_displayed(report: DataFrame, blanks: tuple[str, ...]) -> DataFrame:

@@ -36,7 +36,7 @@ from hourbook.operators.joins import (
 )
 from hourbook.operators.skew import lookup, lookup_rows, with_group_total
 from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
-from hourbook.plans.reports import headers
+from hourbook.plans.reports import SUMMARY_HEADERS
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables
 
@@ -44,7 +44,7 @@ from hourbook.sources.tables import Source, open_tables
 def select_project_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """List every project's attributes under the project summary's headers."""
     projects = open_tables(spark, source).projects
-    return projects.select("project_id", *headers(*projects.drop("project_id").columns))
+    return projects.withColumnsRenamed(SUMMARY_HEADERS)
 
 
 def filter_flag(spark: SparkSession, source: Source) -> DataFrame:

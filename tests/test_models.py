@@ -154,7 +154,7 @@ def test_classifications_are_accurate_and_blind_to_the_own_label(spark, medium_c
     assert set(projects.suggestion) <= set(labelled.label)
     accuracy = (labelled.label == labelled.suggestion).mean()
     assert accuracy > labelled.label.value_counts(normalize=True).max() + 0.3
-    assert labelled.confidence.mean() == pytest.approx(accuracy, abs=0.15)
+    assert labelled.confidence.mean() == pytest.approx(accuracy, abs=0.07)
 
     before = labelled.iloc[0]
     is_victim = f"project_id = {before.project_id}"

@@ -1,14 +1,22 @@
 """Live tables under restarts, redeliveries and late arrivals."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourbook.definitions import sql_definition
+from hourbook.operators import skew
+from hourbook.sinks import table as table_module
 from hourbook.streaming import Feed
 from hourbook.streaming.changes import stream_billing_adjustments, stream_change_activity
-from hourbook.streaming.entries import stream_overbooked_days, stream_project_hours
+from hourbook.streaming.entries import (
+    stream_employee_utilization,
+    stream_overbooked_days,
+    stream_project_hours,
+)
 from hourbook.streaming.plan_alerts import stream_plan_alerts
 from hourbook.streaming.turnaround import stream_status_turnaround
 from tests.comparison import as_text, assert_matches_sql
@@ -74,6 +82,45 @@ def test_an_empty_inbox_gives_an_empty_table(deliver, example, job):
     assert deliver(job, example, None, []).collect() == []
 
 
+def test_a_missing_inbox_is_an_error(spark, example, tmp_path):
+    with pytest.raises(FileNotFoundError, match="inbox"):
+        stream_project_hours(spark, example, feed=Feed(str(tmp_path / "absent")))
+
+
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, example, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_table(tmp_path / "late.parquet", "timesheet", [entry(10, 1)])
+    with ThreadPoolExecutor(1) as pool:
+        feed = Feed(str(inbox), poll_seconds=1)
+        job = pool.submit(stream_project_hours, spark, example, feed=feed)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            (tmp_path / "late.parquet").rename(inbox / "late.parquet")
+            while not any(progress["numInputRows"] for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert [row[:2] for row in job.result().collect()] == [(10, 1)]
+
+
+def test_utilization_streams_when_no_table_can_be_broadcast(spark, messy, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    result = stream_employee_utilization(spark, messy)
+    assert_matches_sql(result, sql_definition("stream_employee_utilization"), messy)
+
+
+def test_compaction_repeats_no_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PIECES", 2)
+    changes = [change(n % 4, "2025-01-02 10:00", new=entry(1, 1)) for n in range(5)]
+    source = write_tables(tmp_path, timesheet_changes=changes)
+    result = stream_change_activity(spark, source, feed=Feed(backfill_batches=5))
+    assert [row.inserts for row in result.collect()] == [4] * 4
+
+
 def test_an_overbooked_day_is_withdrawn_and_can_return(deliver, empty):
     def booked(*durations):
         rows = [entry(1, 1, worked=duration) for duration in durations]
