@@ -43,30 +43,22 @@ def merge_timesheet_changes(
 
 
 def _merge_entries(table: StoredTable, pending: Pending) -> None:
-    """Append the additions, and rewrite only the months in which something is removed.
+    """Rewrite the touched months that have removals to settle, and append to the others.
 
     A removal that finds no row is stored with ``copies`` -1 and hidden from readers. It cancels the
-    row if that comes in a later feed, so the order of the feeds does not matter.
+    row if that comes in a later feed, so the order of the feeds does not matter. Copies are counted
+    and not joined, so a row that is repeated very often shrinks before the shuffle.
     """
-    net = materialize(net_copies(change_sides(pending.changes)).where("copies != 0"))
-    owed = table.read(table.partitions_of(_by_month(net))).where("copies < 0")
-    repaid = _same_entries(net, owed, "left_semi")
-    contested = materialize(net.where("copies < 0").unionByName(repaid.where("copies > 0")))
-
-    months = table.partitions_of(_by_month(contested))
-    stored = table.read(months).select(*ENTRY_COLUMNS, "copies")
-    balances = net_copies(_same_entries(stored, contested, "left_semi"), net)
-    changed = repeat_rows(balances.withColumn("rows", F.abs("copies")), "rows").select(
-        *ENTRY_COLUMNS, F.signum("copies").cast("int").alias("copies")
-    )
-    rows = _same_entries(stored, contested, "left_anti").unionByName(changed)
+    net = materialize(_by_month(net_copies(change_sides(pending.changes)).where("copies != 0")))
+    touched = table.read(table.partitions_of(net))
+    months = table.partitions_of(net.unionByName(touched).where("copies < 0"))
+
+    balances = net_copies(table.read(months), net).withColumn("rows", F.abs("copies"))
+    repeated = repeat_rows(balances.where("rows > 1"), "rows").drop("copy_no")
+    rows = balances.where("rows = 1").unionByName(repeated)
+    rows = rows.select(*ENTRY_COLUMNS, F.signum("copies").cast("int").alias("copies"))
     table.append(_by_month(rows), replacing=months, **pending.progress)
-
-
-def _same_entries(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Match rows on all six values. Inside a struct, null equals null."""
-    values = F.struct(*ENTRY_COLUMNS)
-    return rows.join(others.select(values.alias("other")), values == F.col("other"), how)
+    table.compact_partitions()
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
