@@ -12,7 +12,9 @@ from hourbook.operators.aggregates import member_activity
 from hourbook.operators.filters import in_period
 from hourbook.plans import reports
 from hourbook.plans.billing import invoice_lines
+from hourbook.plans.portfolio import manager_portfolio
 from tests.comparison import executed_plan
+from tests.tables import project, user, write_tables
 
 UNSTORED = [
     name
@@ -62,6 +64,20 @@ def test_invoice_lines_stay_parallel(spark, messy):
     assert_scales(invoice_lines(open_tables(spark, messy)))
 
 
+def test_a_project_that_everybody_manages_is_not_listed_for_each_of_them(spark, tmp_path):
+    # Listing it would make 900 million pairs.
+    everybody = range(30_000)
+    source = write_tables(
+        tmp_path,
+        user_details=[user(n) for n in everybody],
+        project_details=[project(1), project(2)],
+        project_user_mapping=[(1, n, 1, None) for n in everybody]
+        + [(2, 0, 1, None), (2, 1, 0, None), (2, -1, 0, None)],
+    )
+    sizes = manager_portfolio(spark, source).groupBy("team_size").count()
+    assert dict(sizes.collect()) == {29_999: 29_999, 30_000: 1}
+
+
 def test_the_period_reaches_the_scan(spark, messy):
     tables = open_tables(spark, messy)
     activity = member_activity(in_period(tables.entries, Period.year(2024)))
