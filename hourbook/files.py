@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
         draft, target = self._locate(f"{name}.{uuid4().hex}.tmp"), self._locate(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

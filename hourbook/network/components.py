@@ -34,15 +34,22 @@ def staffing_components(
 def connected_labels(links: DataFrame) -> DataFrame:
     """Give every node a ``label`` that it shares with exactly the nodes it is connected to.
 
-    Users first merge into one of their projects. Then every node merges into the neighbour that is
-    first in a shuffled order, until no edge is left. On average a pass removes at least a quarter
-    of the nodes whatever the graph's shape, so even a long chain takes few passes, each smaller
-    than the last (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Users first merge into one of their projects, which leaves a graph of projects alone.
     """
     users = links.groupBy("user_id").agg(F.min("project_id").alias("label"))
     projects = links.select("project_id", F.col("project_id").alias("label")).distinct()
     edges = lookup(links, users, "user_id").selectExpr("project_id AS a", "label AS b")
+    return merge_labels(as_nodes(users, projects), edges)
 
+
+def merge_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Make the ``label`` of two rows equal if a chain of ``edges`` from ``a`` to ``b`` joins them.
+
+    Every label merges into the neighbour that is first in a shuffled order, until no edge is left.
+    On average a pass removes at least a quarter of them whatever the graph's shape, so even a long
+    chain takes few passes, each smaller than the last (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
+    """
     passes = []
     for number in count():
         edges = materialize(
@@ -55,7 +62,6 @@ def connected_labels(links: DataFrame) -> DataFrame:
         passes.append(_first_neighbours(edges, number // PASSES_PER_SHUFFLE))
         edges = relabel(edges, passes[-1], "a", "b")
 
-    nodes = as_nodes(users, projects)
     for moves in passes:
         nodes = relabel(nodes, moves, "label")
     return materialize(nodes)

@@ -1,7 +1,8 @@
 """Spark settings that the jobs are designed for."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,18 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but the session is left as it was found."""
+    undecided = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    set_defaults(spark, undecided)
+    try:
+        yield
+    finally:
+        for key in undecided:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,7 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from io import BytesIO
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from hourbook.files import ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_scratches: dict[tuple[str, str], ScratchFolder] = {}
+_supplied_applications: set[str] = set()
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
@@ -35,6 +39,11 @@ def output_root(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, removed with the current scope or the application."""
+    return (_scoped_scratch.get() or _application_scratch(spark)).path_of(uuid4().hex)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a scratch table in the shared folder, and read it back.
 
@@ -42,7 +51,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     table has a measured size, so later joins are planned on facts and not on compounded estimates.
     """
     spark = frame.sparkSession
-    path = (_scoped_scratch.get() or _application_scratch(spark)).path_of(uuid4().hex)
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -59,6 +68,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, wherever it was imported from here."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    # A package that is no folder came from an archive, which Spark has handed out already.
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    scratch, name = _application_scratch(spark), f"{package.name}-{uuid4().hex}.zip"
+    scratch.create_file(name, content.getvalue())
+    context.addPyFile(scratch.path_of(name))
+    _supplied_applications.add(context.applicationId)
+
+
 def _application_scratch(spark: SparkSession) -> ScratchFolder:
     place = (spark.sparkContext.applicationId, _own_folder(spark))
     if place not in _application_scratches:
