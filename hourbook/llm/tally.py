@@ -7,14 +7,18 @@ This is a grouped aggregate joined back to its input, in three steps:
 2. Each bucket adds up the entries of a key, and answers every row that it was sent.
 3. Each block meets its answers, and so learns the corpus-wide figures of all its fingerprints.
 
-A key that occurs everywhere costs its bucket one entry per block, not one per occurrence. A packed
-entry takes about nine bytes of shuffle, since positions never leave their block and an answer that
-says "nowhere else" compresses to almost nothing.
+A packed entry takes about nine bytes of shuffle, since positions never leave their block and an
+answer that says "nowhere else" compresses to almost nothing.
+
+With very many blocks, a row for every bucket would hold next to nothing. The aggregation then has
+several levels: a bucket adds up what a few thousand senders have of one key range, and sends that
+on to finer ranges as if it were a block. Rows thus stay full at any size, and a key that occurs
+everywhere costs a bucket one entry for each of its senders.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,15 @@ from pyspark.sql.types import StructType
 
 from hourbook.llm.arrays import offsets_of, owners_of, run_offsets
 from hourbook.llm.corpus import Blocks, in_order
+from hourbook.llm.hashing import mix
 from hourbook.llm.texts import Texts
 
+# The most buckets that one sender writes to. Two levels serve the square of so many blocks.
+MAX_FAN_OUT = 8192
+
+_ENTRIES = "sender int, bucket int, keys binary, sums binary"
+_ANSWERS = "sender int, bucket int, sums binary"
+
 
 @dataclass(frozen=True)
 class Fingerprints:
@@ -53,22 +64,68 @@ def with_tally(
 
     ``fingerprint`` is called twice on each block, as that is cheaper than storing its result.
     """
-    buckets = blocks.count
+    first, *further = _levels(blocks.count)
 
     def send(block: pa.Table) -> pa.Table:
-        entries = _Entries(fingerprint(in_order(block)), buckets)
-        return entries.as_rows(block["block"][0].as_py())
+        return _Entries(first, fingerprint(in_order(block))).as_rows(block["block"][0].as_py())
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
         found = fingerprint(block)
-        return finish(block, found, _Entries(found, buckets).tally(answers))
+        return finish(block, found, _Entries(first, found).tally(answers))
 
-    sent = blocks.grouped().applyInArrow(send, "sender int, bucket int, keys binary, sums binary")
-    answers = sent.groupBy("bucket").applyInArrow(_answer, "sender int, bucket int, sums binary")
+    answers = _answers(blocks.grouped().applyInArrow(send, _ENTRIES), further)
     return blocks.grouped().cogroup(answers.groupBy("sender")).applyInArrow(receive, schema)
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A bucket's number is its sender's, with one digit in base ``fan_out`` taken from the key."""
+
+    digit: int
+    fan_out: int
+
+    def digits_of(self, keys: np.ndarray) -> np.ndarray:
+        keys = mix(keys + self.digit) if self.digit else keys
+        return (((keys >> 32) * self.fan_out) >> 32).view(np.int64)
+
+    def buckets(self, sender: int, digits: np.ndarray) -> np.ndarray:
+        weight = self.fan_out**self.digit
+        return (sender + (digits - sender // weight % self.fan_out) * weight).astype(np.int32)
+
+
+def _levels(blocks: int) -> list[_Level]:
+    depth = next(depth for depth in count(1) if MAX_FAN_OUT**depth >= blocks)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**depth >= blocks)
+    return [_Level(digit, fan_out) for digit in range(depth)]
+
+
+def _answers(sent: DataFrame, levels: list[_Level]) -> DataFrame:
+    """An answer to every row of ``sent``, whose sums have ``levels`` left to go through."""
+    if not levels:
+        return sent.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
+
+    def send_on(rows: pa.Table) -> pa.Table:
+        bucket = _Bucket(rows)
+        return _Entries(levels[0], bucket.found, bucket.counts).as_rows(rows["bucket"][0].as_py())
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        bucket = _Bucket(rows)
+        return bucket.answer(_Entries(levels[0], bucket.found, bucket.counts).tally(answers))
+
+    answers = _answers(sent.groupBy("bucket").applyInArrow(send_on, _ENTRIES), levels[1:])
+    answered = sent.groupBy("bucket").cogroup(answers.groupBy("sender"))
+    return answered.applyInArrow(pass_back, _ANSWERS)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    bucket = _Bucket(rows)
+    groups = _Groups(bucket.found.keys)
+    counts = groups.reduce(np.add, bucket.counts)
+    least, of_rows = groups.reduce(np.minimum, bucket.found.values), groups.of_rows()
+    return bucket.answer(Tally(counts[of_rows], least[of_rows]))
+
+
 class _Groups:
     """Rows grouped by key."""
 
@@ -89,27 +146,31 @@ class _Groups:
 
 
 class _Entries:
-    """A block's distinct keys, in the order in which they are sent and answered."""
+    """A sender's distinct keys, in the order in which they are sent and answered."""
 
-    def __init__(self, found: Fingerprints, buckets: int) -> None:
-        self._groups = _Groups(found.keys)
+    def __init__(
+        self, level: _Level, found: Fingerprints, counts: np.ndarray | None = None
+    ) -> None:
+        self._level, self._groups = level, _Groups(found.keys)
         firsts = self._groups.first_rows()
         self._keys = found.keys[firsts]
-        self._counts = np.diff(self._groups.offsets)
+        sizes = np.diff(self._groups.offsets)
+        self._counts = sizes if counts is None else self._groups.reduce(np.add, counts)
         self._least = self._groups.reduce(np.minimum, found.values)
-        self._buckets = (((self._keys >> 32) * buckets) >> 32).view(np.int64)
-        # In text order the values of a bucket change seldom, and their differences pack well.
-        self._order = np.argsort(self._buckets << 32 | firsts)
+        self._digits = level.digits_of(self._keys)
+        # In text order the values for a bucket change seldom, and their differences pack well.
+        self._order = np.argsort(self._digits << 32 | firsts)
 
     def as_rows(self, sender: int) -> pa.Table:
-        offsets = run_offsets(self._buckets)
+        digits = self._digits[self._order]
+        offsets = run_offsets(digits)
         counts, least = self._counts[self._order], self._least[self._order]
         sums = [_pack(counts[a:b], np.diff(least[a:b], prepend=0)) for a, b in pairwise(offsets)]
         keys = Texts(self._keys[self._order].view(np.uint8), offsets * 8)
         return pa.table(
             {
                 "sender": np.full(len(sums), sender, np.int32),
-                "bucket": self._buckets[offsets[:-1]].astype(np.int32),
+                "bucket": self._level.buckets(sender, digits[offsets[:-1]]),
                 "keys": keys.column(pa.binary()),
                 "sums": pa.array(sums, pa.binary()),
             }
@@ -125,20 +186,24 @@ class _Entries:
         return Tally(counts[groups], least[groups])
 
 
-def _answer(rows: pa.Table) -> pa.Table:
-    """Tell each sender how the corpus-wide figures of its keys differ from its own."""
-    keys = Texts.of(rows["keys"])
-    offsets = keys.offsets // 8
-    counts, steps = _unpack(rows["sums"])
-    climbed = offsets_of(steps)
-    least = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
-
-    groups = _Groups(keys.data.view(np.uint64))
-    of_rows = groups.of_rows()
-    elsewhere = groups.reduce(np.add, counts)[of_rows] - counts
-    lower_by = least - groups.reduce(np.minimum, least)[of_rows]
-    sums = [_pack(elsewhere[a:b], lower_by[a:b]) for a, b in pairwise(offsets)]
-    return rows.select(["sender", "bucket"]).append_column("sums", pa.array(sums, pa.binary()))
+class _Bucket:
+    """The entries that one bucket was sent, in the order of their senders."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._rows = rows.sort_by("sender")
+        keys = Texts.of(self._rows["keys"])
+        self._offsets = keys.offsets // 8
+        self.counts, steps = _unpack(self._rows["sums"])
+        climbed = offsets_of(steps)
+        least = climbed[1:] - np.repeat(climbed[self._offsets[:-1]], np.diff(self._offsets))
+        self.found = Fingerprints(keys.data.view(np.uint64), least)
+
+    def answer(self, tally: Tally) -> pa.Table:
+        """Tell each sender how the corpus-wide figures of its keys differ from its own."""
+        elsewhere, lower_by = tally.counts - self.counts, self.found.values - tally.least
+        sums = [_pack(elsewhere[a:b], lower_by[a:b]) for a, b in pairwise(self._offsets)]
+        addresses = self._rows.select(["sender", "bucket"])
+        return addresses.append_column("sums", pa.array(sums, pa.binary()))
 
 
 def _pack(first: np.ndarray, second: np.ndarray) -> bytes:

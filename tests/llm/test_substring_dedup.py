@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from hourbook.llm import tally
 from hourbook.llm.queries import REPEATED_WORD_WINDOWS_SQL, repeated_word_windows
 from hourbook.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpora import documents, named, odd_rows, prose
@@ -53,10 +54,12 @@ def test_words_that_defeat_polynomial_hashes_are_told_apart(spark):
     assert {row.doc_id: row.n_removed for row in result.collect()} == {1: 0, 2: 0, 3: 1}
 
 
-def test_a_passage_in_every_document_stays_once(spark):
+@pytest.mark.parametrize("fan_out", [tally.MAX_FAN_OUT, 3])
+def test_a_passage_in_every_document_stays_once_at_any_depth(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(tally, "MAX_FAN_OUT", fan_out)
     rows = [(n, f"{prose(n, 5)} {prose('hot', 30)} {prose(-n, 5)}") for n in range(1, 600)]
-    result = remove_repeated_windows(documents(spark, rows), block_bytes=20_000)
-    assert sorted(outcome(result)) == sorted(brute_force(rows, 13))
+    result = remove_repeated_windows(documents(spark, rows), least_count=3, block_bytes=20_000)
+    assert sorted(outcome(result)) == sorted(brute_force(rows, 13, 3))
 
 
 def test_no_rows_give_no_rows(spark):
