@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.operators.changes import distinct_changes
@@ -20,7 +20,6 @@ class Pending:
     """
 
     changes: DataFrame
-    is_pending: Column
     days: set[date]
     progress: dict[str, int]
 
@@ -55,6 +54,6 @@ class ChangeLog:
 
     def pending_for(self, table: StoredTable | KeyedTable) -> Pending:
         applied = table.notes.get("log_version", 0)
-        days, is_pending = self.days(applied), F.col("logged_in") > applied
-        changes = self.read(days).where(is_pending)
-        return Pending(changes, is_pending, days, {"log_version": self._table.version})
+        days = self.days(applied)
+        changes = self.read(days).where(F.col("logged_in") > applied)
+        return Pending(changes, days, {"log_version": self._table.version})

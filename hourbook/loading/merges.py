@@ -13,6 +13,7 @@ from hourbook.functions.dates import month_label
 from hourbook.functions.measures import hours, or_zero, sum_if
 from hourbook.loading.change_log import ChangeLog, Pending
 from hourbook.operators.aggregates import assignments
+from hourbook.operators.bloom import may_be_among
 from hourbook.operators.changes import change_sides, net_copies
 from hourbook.operators.skew import repeat_rows
 from hourbook.parameters import DateLike, parse_date
@@ -46,18 +47,22 @@ def _merge_entries(table: StoredTable, pending: Pending) -> None:
     """Rewrite the touched months that have removals to settle, and append to the others.
 
     A removal that finds no row is stored with ``copies`` -1 and hidden from readers. It cancels the
-    row if that comes in a later feed, so the order of the feeds does not matter. Copies are counted
-    and not joined, so a row that is repeated very often shrinks before the shuffle.
+    row if that comes in a later feed, so the order of the feeds does not matter. Only rows that a
+    removal may name are shuffled. Their copies are counted and not joined, so a row that is
+    repeated very often shrinks first.
     """
     net = materialize(_by_month(net_copies(change_sides(pending.changes)).where("copies != 0")))
     touched = table.read(table.partitions_of(net))
     months = table.partitions_of(net.unionByName(touched).where("copies < 0"))
+    removals = net.where("copies < 0").select(*ENTRY_COLUMNS)
+    is_open = (F.col("copies") < 0) | may_be_among(removals)
 
-    balances = net_copies(table.read(months), net).withColumn("rows", F.abs("copies"))
+    balances = net_copies(table.read(months).where(is_open), net)
+    balances = materialize(balances.withColumn("rows", F.abs("copies")))
     repeated = repeat_rows(balances.where("rows > 1"), "rows").drop("copy_no")
     rows = balances.where("rows = 1").unionByName(repeated)
     rows = rows.select(*ENTRY_COLUMNS, F.signum("copies").cast("int").alias("copies"))
-    table.append(_by_month(rows), replacing=months, **pending.progress)
+    table.append(_by_month(rows), replacing=months, keep_if=~is_open, **pending.progress)
     table.compact_partitions()
 
 
@@ -86,8 +91,8 @@ def refresh_member_hours(
     if (pending := log.pending_for(table)).days:
         touched = materialize(change_sides(pending.changes).select(*MEMBER).dropna().distinct())
         history = starting.unionByName(change_sides(log.read()).select(*starting.columns))
-        # Spark filters the scan itself if the touched members are few enough to broadcast.
-        totals = _member_totals(net_copies(history).join(touched, MEMBER, "left_semi"))
+        counted = net_copies(history.where(may_be_among(touched)))
+        totals = _member_totals(counted).join(touched, MEMBER)
         table.upsert(totals, delete_if=F.col("entries") == 0, **pending.progress)
     return table.read()
 

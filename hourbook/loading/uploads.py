@@ -10,6 +10,9 @@ from hourbook.workspace import materialize, output_root
 
 LINE = ["upload_id", "line_no"]
 
+# Upload ids rise over time, so a load meets only the last few groups of so many ids.
+UPLOADS_PER_GROUP = 10_000
+
 
 def ingest_timesheet_uploads(
     spark: SparkSession, source: Source, *, output: str | None = None
@@ -21,8 +24,8 @@ def ingest_timesheet_uploads(
     Returns the verdict on every line loaded so far.
     """
     root = output_root(spark, output)
-    entries = StoredTable(spark, f"{root}/uploaded_entries")
-    quarantine = StoredTable(spark, f"{root}/quarantined_lines")
+    entries = StoredTable(spark, f"{root}/uploaded_entries", partition_by="upload_group")
+    quarantine = StoredTable(spark, f"{root}/quarantined_lines", partition_by="upload_group")
 
     below_header = open_tables(spark, source).uploads.where(F.col("line_no") > 1)
     lines = materialize(validate_lines(below_header.distinct()))
@@ -37,9 +40,10 @@ def ingest_timesheet_uploads(
 
 
 def _append_new(table: StoredTable, lines: DataFrame) -> None:
+    lines = lines.withColumn("upload_group", F.expr(f"upload_id div {UPLOADS_PER_GROUP}"))
     if table.exists:
-        # Upload ids rise over time, so their range lets the scan skip the files of older loads.
-        low, high = lines.agg(F.min("upload_id"), F.max("upload_id")).first()
-        loaded = table.read().where(F.col("upload_id").between(F.lit(low), F.lit(high)))
-        lines = lines.join(loaded, LINE, "left_anti")
+        lines = materialize(lines.join(table.read(table.partitions_of(lines)), LINE, "left_anti"))
+        if lines.isEmpty():
+            return
     table.append(lines)
+    table.compact_partitions()

@@ -42,15 +42,22 @@ def utilization_totals(activity: DataFrame, projects: DataFrame, *by: str) -> Da
     return (
         activity.join(project_flags(projects), "project_id", "left")
         .groupBy("user_id", *by)
-        .agg(*utilization_measures())
+        .agg(
+            sum_if(is_set("billable"), "task_seconds").alias("billable_seconds"),
+            sum_if(is_non_billable(), "task_seconds").alias("non_billable_seconds"),
+            *_span_and_allocation(),
+        )
     )
 
 
-def utilization_measures() -> list[Column]:
-    """The five utilization aggregates, over member activity joined to the project flags."""
+def combined_utilization(totals: DataFrame, *by: str) -> DataFrame:
+    """Add up utilization totals that were taken over parts of the entries."""
+    seconds = (F.sum(name).alias(name) for name in ("billable_seconds", "non_billable_seconds"))
+    return totals.groupBy(*by).agg(*seconds, *_span_and_allocation())
+
+
+def _span_and_allocation() -> list[Column]:
     return [
-        sum_if(is_set("billable"), "task_seconds").alias("billable_seconds"),
-        sum_if(is_non_billable(), "task_seconds").alias("non_billable_seconds"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("allocated_seconds").alias("allocated_seconds"),

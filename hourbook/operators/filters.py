@@ -17,7 +17,8 @@ def is_non_billable() -> Column:
 
 
 def is_dated_in(period: Period) -> Column:
-    return F.col("task_date").between(period.start, period.end)
+    # Written as SQL, since PySpark cannot pass on a date before the year 1000.
+    return F.expr(f"task_date >= DATE '{period.start}' AND task_date <= DATE '{period.end}'")
 
 
 def active_users(users: DataFrame) -> DataFrame:

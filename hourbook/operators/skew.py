@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from hourbook.functions.chance import hashed_bucket
 from hourbook.session import shuffle_partitions
 
-# A million rows of an id and a few flags take some tens of megabytes on each executor.
-MAX_BROADCAST_ROWS = 1_000_000
-SALTS = 32
-
 # The most that one task makes of a single row, and takes from one side of a single key.
 COPIES_PER_BLOCK = 10_000
 ROWS_PER_JOIN_BLOCK = 256
@@ -35,23 +31,6 @@ def lookup(
     return facts.join(derived.repartition(F.xxhash64(*keys)), keys, how)
 
 
-def lookup_rows(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join unaggregated ``facts`` to a dimension of a few short columns, even in a stateful stream.
-
-    Adaptive execution is off there, so the choice is made here. The dimension is counted, and is
-    broadcast if it is small enough. Otherwise each key is spread over several tasks by a salt taken
-    from ``spread_by``, so that a retried task sends every row the same way again.
-    """
-    if dimension.count() <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(dimension), key, how)
-    salted = facts.withColumn("_salt", hashed_bucket(SALTS, *spread_by))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # Spark's size estimate overlooks the copies, so it must not choose a broadcast by itself.
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
-
-
 def blocked_join(
     left: DataFrame, right: DataFrame, key: str, key_rows: str, spread_by: str
 ) -> DataFrame:

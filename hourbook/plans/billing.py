@@ -12,6 +12,7 @@ from hourbook.operators.aggregates import (
     member_activity,
     total_seconds,
 )
+from hourbook.operators.bloom import may_be_among
 from hourbook.operators.changes import change_sides, distinct_changes
 from hourbook.operators.filters import billable_projects, dated, is_set
 from hourbook.operators.joins import by_users, on_projects
@@ -28,7 +29,10 @@ def invoice_lines(tables: Tables) -> DataFrame:
 
     Work before the member's first rate, or while the rate is withdrawn, is ``unpriced_hours``.
     """
-    days = total_seconds(dated(tables.entries), *MEMBER, "task_date").dropna(subset="task_seconds")
+    billed = billable_projects(tables.projects)
+    # Most work that is not billed is dropped at the scan, and the join at the end drops the rest.
+    entries = dated(tables.entries).where(may_be_among(billed.select("project_id")))
+    days = total_seconds(entries, *MEMBER, "task_date").dropna(subset="task_seconds")
     lines = (
         with_rate_in_force(days, daily_rates(tables.rate_changes))
         .groupBy(*MEMBER, month_start().alias("month"))
@@ -38,7 +42,7 @@ def invoice_lines(tables: Tables) -> DataFrame:
             amount(F.sum(times("task_seconds", "hourly_rate"))).alias("amount"),
         )
     )
-    return by_users(on_projects(lines, billable_projects(tables.projects)), tables.users)
+    return by_users(on_projects(lines, billed), tables.users)
 
 
 def monthly_invoice_lines(

@@ -34,7 +34,7 @@ from hourbook.operators.joins import (
     with_employee_name,
     with_project_seconds,
 )
-from hourbook.operators.skew import lookup, lookup_rows, with_group_total
+from hourbook.operators.skew import lookup, with_group_total
 from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.plans.reports import SUMMARY_HEADERS
 from hourbook.schemas import MEMBER
@@ -109,7 +109,7 @@ def semi_join_project_class(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     kind = F.when(is_set("billable"), "billable").when(is_non_billable(), "non_billable")
     classes = tables.projects.select("project_id", kind.alias("project_class")).dropna()
-    return lookup_rows(tables.timesheet, classes, "project_id", ["user_id", "task_date"])
+    return tables.timesheet.join(classes, "project_id")
 
 
 def semi_join_known_users(spark: SparkSession, source: Source) -> DataFrame:

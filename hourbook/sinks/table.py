@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.functions.chance import hashed_bucket
 from hourbook.schemas import no_rows
+from hourbook.session import shuffle_partitions
 from hourbook.sinks.versions import Destination, Manifest, version_of
 
 # How many separate writes may pile up in a table or partition before they are folded into one.
 MAX_PIECES = 16
 
+_PART = "key_part"
+
 
 class StoredTable:
     """A Parquet table, optionally divided into folders by the column ``partition_by``.
@@ -69,7 +73,7 @@ class StoredTable:
         return {label for (label,) in labels.collect()}
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows, [], notes)
+        self._write(self._laid_out(rows), [], notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], **notes: Any
@@ -78,19 +82,38 @@ class StoredTable:
 
         A named partition without rows ends up empty. A row outside them all is an error.
         """
-        self._write(rows, self._folders_outside(partitions), notes, partitions)
+        self._write(self._laid_out(rows), self._folders_outside(partitions), notes, partitions)
+
+    def append(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        keep_if: Column | None = None,
+        **notes: Any,
+    ) -> None:
+        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held before.
 
-    def append(self, rows: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
-        """Add ``rows``, and in the same step drop what the partitions ``replacing`` held before."""
+        Their rows that meet ``keep_if`` stay, and are copied over without a shuffle.
+        """
+        rows = self._laid_out(rows)
+        if keep_if is not None:
+            rows = rows.unionByName(self.read(replacing).where(keep_if))
         self._write(rows, self._folders_outside(replacing), notes)
 
+    def pieces(self) -> Counter[str]:
+        """In how many separate writes each partition lies."""
+        return Counter(map(_partition_of, self.folders))
+
     def compact_partitions(self) -> None:
         """Rewrite the partitions that appends have left in too many pieces."""
-        pieces = Counter(map(_partition_of, self.folders))
-        crowded = {label for label, count in pieces.items() if count > MAX_PIECES}
+        crowded = {label for label, count in self.pieces().items() if count > MAX_PIECES}
         if crowded:
             self.replace_partitions(self.read(crowded), crowded)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
+
     def _folders_outside(self, partitions: Collection[str]) -> list[str]:
         return [folder for folder in self.folders if _partition_of(folder) not in partitions]
 
@@ -121,8 +144,6 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(root.path_of(folder))
             return [folder]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(root.path_of(folder))
         prefix = f"{self.partition_by}="
         return [f"{folder}/{name}" for name in root.names_in(folder) if name.startswith(prefix)]
@@ -135,13 +156,21 @@ def _partition_of(folder: str) -> str:
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the rows it is given, so its cost does not grow with the table. Reading
-    takes the latest row of each key, and every few upserts the pieces are folded into one.
+    The table is divided into parts, by the label that ``part`` gives a row, which must never change
+    for a key. By default that is a bucket of the key, of which a new table gets as many as the
+    session has shuffle partitions.
+
+    An upsert writes only the rows it is given, and a lookup reads only the parts that it concerns.
+    Reading takes the latest row of each key, and a part in many pieces is folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], part: Column | None = None
+    ) -> None:
         self.key = list(key)
-        self._rows = StoredTable(spark, path)
+        self._rows = StoredTable(spark, path, partition_by=_PART)
+        self._buckets = self.notes.get("buckets") or shuffle_partitions(spark)
+        self._part = (hashed_bucket(self._buckets, *key) if part is None else part).cast("string")
 
     @property
     def exists(self) -> bool:
@@ -152,26 +181,32 @@ class KeyedTable:
         return self._rows.notes
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match a row of ``matching``."""
-        rows = self._rows.read()
-        columns = [name for name in rows.columns if name not in ("_upsert_no", "_deleted")]
-        if matching is not None:
-            shared = [name for name in self.key if name in matching.columns]
-            rows = rows.join(matching.select(*shared), shared, "left_semi")
-        if len(self._rows.folders) > 1:
-            values = [name for name in columns if name not in self.key] + ["_deleted"]
-            latest = (F.max_by(name, "_upsert_no").alias(name) for name in values)
-            rows = rows.groupBy(*self.key).agg(*latest)
-        return rows.where(~F.col("_deleted")).select(*columns)
+        """The current rows, or only those with a key in ``matching``, which is read twice."""
+        if matching is None:
+            return self._latest(self._rows.read(), self._rows.partitions())
+        parts = self._rows.partitions_of(matching.withColumn(_PART, self._part))
+        rows = self._rows.read(parts).join(matching.select(*self.key), self.key, "left_semi")
+        return self._latest(rows, parts)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, **notes: Any) -> None:
         """Insert or replace ``rows``, one per key. A row meeting ``delete_if`` deletes its key."""
         number = self.notes.get("upserts", 0) + 1
-        if len(self._rows.folders) >= MAX_PIECES:
-            self._rows.replace(_stamped(self.read(), number - 1, None))
-        self._rows.append(_stamped(rows, number, delete_if), upserts=number, **notes)
-
+        if crowded := {part for part, count in self._rows.pieces().items() if count >= MAX_PIECES}:
+            folded = self._stamped(self._latest(self._rows.read(crowded), crowded), number - 1)
+            self._rows.replace_partitions(folded, crowded)
+        rows = self._stamped(rows, number, delete_if)
+        self._rows.append(rows, upserts=number, buckets=self._buckets, **notes)
+
+    def _latest(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        columns = [n for n in self._rows.schema.names if n not in (_PART, "_upsert_no", "_deleted")]
+        pieces = self._rows.pieces()
+        if any(pieces[part] > 1 for part in parts):
+            values = [name for name in columns if name not in self.key] + ["_deleted"]
+            latest = (F.max_by(name, "_upsert_no").alias(name) for name in values)
+            rows = rows.groupBy(*self.key).agg(*latest)
+        return rows.where(~F.col("_deleted")).select(*columns)
 
-def _stamped(rows: DataFrame, number: int, delete_if: Column | None) -> DataFrame:
-    deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-    return rows.withColumns({"_upsert_no": F.lit(number).cast("long"), "_deleted": deleted})
+    def _stamped(self, rows: DataFrame, number: int, delete_if: Column | None = None) -> DataFrame:
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        stamps = {"_upsert_no": F.lit(number).cast("long"), "_deleted": deleted, _PART: self._part}
+        return rows.withColumns(stamps)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hourbook.operators import skew
+from hourbook.operators import bloom, skew
 from hourbook.operators.ordering import running, top_rows
 from tests.comparison import as_text, executed_plan
 
@@ -58,16 +58,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in executed_plan(result)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_dimension_too_large_to_broadcast_is_salted(
-    spark, many_partitions, settings, monkeypatch, how
-):
-    settings({"spark.sql.shuffle.partitions": "16"})
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 19)
-    rows, names = skewed(spark, 3000), spark.range(20).selectExpr("id AS key", "-id AS name")
-    result = skew.lookup_rows(rows, names, "key", ["id"], how)
-    assert as_text(result) == as_text(rows.join(names, "key", how))
-    assert largest_share(result) < 0.25
+@pytest.mark.parametrize("most_bytes", [bloom.MAX_FILTER_BYTES, 8])
+def test_a_bloom_filter_passes_every_key_and_few_other_rows(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", most_bytes)
+    rows = skewed(spark, 30_000)
+    keys = rows.where("id % 31 = 0")
+    passed = rows.where(bloom.may_be_among(keys))
+    assert keys.exceptAll(passed).isEmpty()
+    assert most_bytes == 8 or passed.count() < keys.count() + 1500
 
 
 def test_blocked_join_equals_a_join_and_spreads_the_result(spark, settings, monkeypatch):
