@@ -29,9 +29,12 @@ class Folder:
         found = self._system.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in found)
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a pattern with a wildcard."""
-        return len(self._system.globStatus(self._locate(pattern)))
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder in one step. ``new_name`` must not exist yet."""
+        source, target = self._locate(name), self._locate(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
@@ -63,7 +66,8 @@ class ScratchFolder(Folder):
     """A folder with a new name, made inside ``parent``. It lasts until the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self.name = f"scratch-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._system.mkdirs(self._locate("."))
         self._system.deleteOnExit(self._locate("."))
 

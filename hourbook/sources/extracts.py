@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourbook.files import Folder
+from hourbook.schemas import conform
 from hourbook.sinks.table import StoredTable
+from hourbook.sources.parquet import read_complete
 
 # Finding a table's columns takes a Spark job, so it is done once for each state of the table.
 _stored_schemas: dict[tuple[str, int], StructType] = {}
@@ -24,9 +26,12 @@ class Extracts:
             _stored_schemas[path, changed] = self.spark.read.parquet(path).schema
         return self.spark.read.schema(_stored_schemas[path, changed]).parquet(path)
 
-    def location(self, name: str) -> str:
-        """The table's Parquet file, or the folder of its files."""
-        return self._locate(name)[0]
+    def read_complete(self, name: str, declared: StructType) -> DataFrame:
+        """The table with its declared types. Reading it fails if any one file lacks a column."""
+        stored = self.read_table(name).schema
+        needed = StructType([field for field in stored if field.name.lower() in declared.names])
+        rows = read_complete(self.spark.read, needed, self._locate(name)[0])
+        return conform(rows, declared, name)
 
     def _locate(self, name: str) -> tuple[str, int]:
         place = f"{name}.parquet"

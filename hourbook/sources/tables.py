@@ -42,6 +42,15 @@ class Tables:
         self.extracts = extracts
         self.table = cache(lambda name: conform(read(name), SCHEMAS[name], name))
 
+    def complete(self, name: str) -> DataFrame:
+        """Like ``table``, but every single file is held to having all the columns.
+
+        That reads them all, so it is for jobs that store what a null would falsify for good.
+        """
+        if self.extracts is None:
+            return self.table(name)
+        return self.extracts.read_complete(name, SCHEMAS[name])
+
     @cached_property
     def entries(self) -> DataFrame:
         """The timesheet with its durations in seconds."""

@@ -6,7 +6,7 @@ table then applies whatever is pending in the log and notes its progress in the
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.measures import amount, hours, times
@@ -20,7 +20,7 @@ from hourbook.schemas import MEMBER, TIMESHEET_CHANGES, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.streaming.feed import BACKFILL, Feed
-from hourbook.workspace import output_root, scratch_scope
+from hourbook.workspace import materialize, output_root, scratch_scope
 
 # Given the table as it stands, the log and what is pending in it: the rows to upsert.
 Revision = Callable[[KeyedTable, ChangeLog, Pending], DataFrame]
@@ -34,14 +34,15 @@ def follow_changes(
     key: Sequence[str],
     revise: Revision,
     starting_rows: DataFrame | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     """Keep the table in ``folder`` current from the change feed, and return it when caught up."""
-    table = KeyedTable(spark, f"{folder}/table", key)
+    table = KeyedTable(spark, f"{folder}/table", key, part)
     log = ChangeLog(spark, f"{folder}/changes")
     if starting_rows is not None and not table.exists:
         table.upsert(starting_rows)
 
-    def apply(delivery: DataFrame) -> None:
+    def apply(delivery: DataFrame, _batch: int = 0) -> None:
         log.record(delivery)
         pending = log.pending_for(table)
         if pending.days or not table.exists:
@@ -116,13 +117,15 @@ def stream_change_activity(
         return _added_to(table, increments)
 
     folder = f"{output_root(spark, output)}/live_change_activity"
-    return follow_changes(spark, open_tables(spark, source), feed, folder, key, revise)
+    day = F.col("window_start").cast("date")
+    return follow_changes(spark, open_tables(spark, source), feed, folder, key, revise, part=day)
 
 
 def _added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The increments plus whatever the table already holds for their keys."""
     if not table.exists:
         return increments
+    increments = materialize(increments)
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.key)
     stored = table.read(matching=increments).select(*increments.columns)
     return increments.unionByName(stored).groupBy(*table.key).agg(*sums)

@@ -1,26 +1,30 @@
 """Live totals of arriving time entries.
 
-The totals are streaming aggregations. Each batch yields the new value of every key it touched, and
-those are upserted, so a batch that is repeated after a stop changes nothing.
+Each batch yields the new value of every key it touched, and those are upserted. A batch that is
+repeated after a stop either yields the same values again, or is known by its number and skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import month_start, week_start
 from hourbook.functions.measures import hours, planned_seconds, ratio, sum_if
-from hourbook.operators.aggregates import project_flags, utilization_hours, utilization_measures
-from hourbook.operators.filters import active_users, dated, is_set
+from hourbook.operators.aggregates import (
+    combined_utilization,
+    member_activity,
+    utilization_hours,
+    utilization_totals,
+)
+from hourbook.operators.filters import active_users, dated
 from hourbook.operators.joins import by_users
-from hourbook.operators.skew import lookup_rows
 from hourbook.parameters import require_positive
 from hourbook.schemas import TIMESHEET, no_rows
 from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables, with_seconds
 from hourbook.streaming.feed import BACKFILL, Feed
-from hourbook.workspace import output_root
+from hourbook.workspace import materialize, output_root, scratch_scope
 
 
 def stream_project_hours(
@@ -48,35 +52,41 @@ def stream_project_hours(
         )
 
     folder = f"{output_root(spark, output)}/live_project_hours"
-    return _keep_current(spark, tables, feed, folder, ["project_id"], totals)
+    table = KeyedTable(spark, f"{folder}/table", ["project_id"])
+    return _keep_current(spark, tables, feed, folder, table, totals)
 
 
 def stream_employee_utilization(
     spark: SparkSession, source: Source, *, feed: Feed = BACKFILL, output: str | None = None
 ) -> DataFrame:
-    """Keep each active employee's utilization current for every month, late entries included."""
-    tables = open_tables(spark, source)
-
-    def totals(entries: DataFrame) -> DataFrame:
-        activity = dated(entries).withColumns(
-            {
-                "first_date": F.col("task_date"),
-                "last_date": F.col("task_date"),
-                "allocated_seconds": F.when(is_set("status"), F.col("allocated_seconds")),
-            }
-        )
-        flags = project_flags(tables.projects)
-        months = (
-            lookup_rows(activity, flags, "project_id", ["user_id", "task_date"], "left")
-            .groupBy("user_id", month_start().alias("month"))
-            .agg(*utilization_measures())
-        )
-        return by_users(months, active_users(tables.users)).select(
-            "user_id", "month", *utilization_hours(), "first_date", "last_date", "allocated_seconds"
-        )
+    """Keep each active employee's utilization current for every month, late entries included.
 
+    A batch is reduced to project, employee and month before it meets the projects, so neither a
+    hot project nor a much repeated row reaches a join. The stored table is the only state.
+    """
+    tables, key = open_tables(spark, source), ["user_id", "month"]
     folder = f"{output_root(spark, output)}/live_employee_utilization"
-    return _keep_current(spark, tables, feed, folder, ["user_id", "month"], totals)
+    table = KeyedTable(spark, f"{folder}/table", key, part=F.col("month"))
+
+    def add(batch: DataFrame, number: int) -> None:
+        if table.notes.get("batch") == number:
+            return
+        activity = member_activity(dated(with_seconds(batch)), month_start().alias("month"))
+        months = utilization_totals(activity, tables.projects, "month")
+        months = by_users(months, active_users(tables.users))
+        with scratch_scope(spark):
+            if table.exists:
+                months = materialize(months)
+                so_far = table.read(matching=months).select(*months.columns)
+                months = combined_utilization(months.unionByName(so_far), *key)
+            table.upsert(months.select("*", *utilization_hours()), batch=number)
+
+    feed.run(feed.open(spark, tables, "timesheet", folder), folder, add)
+    if not table.exists:
+        add(no_rows(spark, TIMESHEET), -1)
+    return table.read().select(
+        *key, "billable_hours", "non_billable_hours", "first_date", "last_date", "allocated_seconds"
+    )
 
 
 def stream_overbooked_days(
@@ -118,8 +128,8 @@ def stream_overbooked_days(
     tables = open_tables(spark, source)
     folder = f"{output_root(spark, output)}/live_overbooked_days"
     within_limit = F.col("seconds") <= limit_seconds
-    key = ["user_id", "task_date"]
-    return _keep_current(spark, tables, feed, folder, key, totals, within_limit).drop("seconds")
+    table = KeyedTable(spark, f"{folder}/table", ["user_id", "task_date"], part=month_start())
+    return _keep_current(spark, tables, feed, folder, table, totals, within_limit).drop("seconds")
 
 
 def _keep_current(
@@ -127,13 +137,13 @@ def _keep_current(
     tables: Tables,
     feed: Feed,
     folder: str,
-    key: Sequence[str],
+    table: KeyedTable,
     totals: Callable[[DataFrame], DataFrame],
     delete_if: Column | None = None,
 ) -> DataFrame:
-    table = KeyedTable(spark, f"{folder}/table", key)
+    """Upsert what the streaming aggregation ``totals`` changes, and return the table."""
     entries = with_seconds(feed.open(spark, tables, "timesheet", folder))
-    feed.run(totals(entries), folder, lambda changed: table.upsert(changed, delete_if))
+    feed.run(totals(entries), folder, lambda changed, _: table.upsert(changed, delete_if))
     if not table.exists:
         table.upsert(totals(with_seconds(no_rows(spark, TIMESHEET))))
     return table.read()

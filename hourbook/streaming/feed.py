@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbook.files import Folder
 from hourbook.parameters import require_positive
 from hourbook.schemas import SCHEMAS
+from hourbook.session import STATE_SETTINGS, using_defaults
 from hourbook.sinks.versions import Destination, Manifest
+from hourbook.sources.parquet import read_complete
 from hourbook.sources.tables import Tables
 
-_DELIVERIES = "*.parquet"
-
 
 @dataclass(frozen=True)
 class Feed:
     """Where a live job's rows arrive, and for how long it listens.
 
-    ``inbox`` is a folder into which finished ``.parquet`` files are moved; they are taken at most
-    ``files_per_batch`` at a time. Without one, the job is backfilled from the source's own table in
-    at least ``backfill_batches``, and a later run can carry on from an inbox. With ``poll_seconds``
-    the job runs until it is stopped; otherwise it ends when it has caught up.
+    ``inbox`` is a folder into which finished Parquet files are moved, under any name and in any
+    subfolder that Spark does not hide. They must have the table's declared columns and types, and
+    are taken at most ``files_per_batch`` at a time. Without an inbox, the job is backfilled from
+    the source's own table in about ``backfill_batches``, and a later run can carry on from one.
+    With ``poll_seconds`` the job runs until it is stopped; otherwise it ends when it has caught up.
     """
 
     inbox: str | None = None
@@ -37,60 +38,59 @@ class Feed:
 
     def open(self, spark: SparkSession, tables: Tables, name: str, folder: str) -> DataFrame:
         """The input table ``name`` as a stream, for the job that keeps its state in ``folder``."""
-        path, files = self.inbox, self.files_per_batch
-        if path is None:
-            path = self._backfill(spark, tables, name, folder)
-            files = min(files, max(_count_files(spark, path) // self.backfill_batches, 1))
-        elif not Folder(spark, path).exists("."):
-            raise FileNotFoundError(f"the inbox {path} does not exist")
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
         # By default a file is ignored if it is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{path}/{_DELIVERIES}")
-
-    def run(self, stream: DataFrame, folder: str, apply: Callable[[DataFrame], None]) -> None:
-        """Call ``apply`` on the new or changed rows of each batch.
+        reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        if self.inbox is None:
+            path, files = self._snapshot(spark, tables, name, folder)
+            per_batch = min(self.files_per_batch, max(files // self.backfill_batches, 1))
+            return reader.schema(SCHEMAS[name]).options(maxFilesPerTrigger=per_batch).parquet(path)
+        if not Folder(spark, self.inbox).exists("."):
+            raise FileNotFoundError(f"the inbox {self.inbox} does not exist")
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch)
+        return read_complete(reader, SCHEMAS[name], self.inbox)
+
+    def run(self, stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+        """Call ``apply`` with the new or changed rows of each batch, and the batch's number.
 
         After a stop, the last batch may be given to ``apply`` a second time.
         """
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
-            .foreachBatch(lambda batch, _: apply(batch))
+            .foreachBatch(apply)
         )
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        query = writer.start()
+        with using_defaults(stream.sparkSession, STATE_SETTINGS):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _backfill(self, spark: SparkSession, tables: Tables, name: str, folder: str) -> str:
-        """A folder with the table in enough files: the source's own, or else a copy.
+    def _snapshot(
+        self, spark: SparkSession, tables: Tables, name: str, folder: str
+    ) -> tuple[str, int]:
+        """The folder with a copy of the table in its declared types, and its number of files.
 
-        The choice is made once, so that a restarted job cannot take the same rows for new ones.
+        The copy holds just what a batch job reads, however the source is laid out, and needs no
+        shuffle. It is made once, so a restarted job cannot take the same rows for new ones, even
+        if the source's files have been compacted or replaced since.
         """
-        choice = Destination(spark, f"{folder}/backfill")
-
-        def choose(subfolder: str) -> Manifest:
-            rows = tables.table(name)
-            own = tables.extracts and tables.extracts.location(name)
-            if own and _count_files(spark, own) >= self.backfill_batches:
-                return {"folders": [], "path": own}
-            copy = choice.folder.path_of(subfolder)
-            per_file = max(ceil(rows.count() / self.backfill_batches), 1)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(copy)
-            return {"folders": [subfolder], "path": copy}
-
-        if not choice.version:
-            choice.publish(choose)
-        return choice.manifest["path"]
-
-
-def _count_files(spark: SparkSession, path: str) -> int:
-    return Folder(spark, path).count(_DELIVERIES)
+        snapshot = Destination(spark, f"{folder}/backfill")
+
+        def copy(subfolder: str) -> Manifest:
+            per_file = max(ceil(tables.table(name).count() / self.backfill_batches), 1)
+            writer = tables.complete(name).write.options(maxRecordsPerFile=per_file)
+            writer.parquet(snapshot.folder.path_of(subfolder))
+            files = sum(file.endswith(".parquet") for file in snapshot.folder.names_in(subfolder))
+            return {"folders": [subfolder], "files": files}
+
+        if not snapshot.version:
+            snapshot.publish(copy)
+        return snapshot.current_folders()[0], snapshot.manifest["files"]
 
 
 BACKFILL = Feed()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.measures import or_zero, sum_if
+from hourbook.functions.measures import or_zero
 from hourbook.loading.change_log import ChangeLog, Pending
+from hourbook.operators.bloom import may_be_among
 from hourbook.operators.changes import change_sides
 from hourbook.operators.filters import planned_projects
 from hourbook.operators.joins import with_project_seconds
@@ -14,7 +15,7 @@ from hourbook.sinks.table import KeyedTable
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.streaming.changes import follow_changes
 from hourbook.streaming.feed import BACKFILL, Feed
-from hourbook.workspace import output_root
+from hourbook.workspace import materialize, output_root
 
 ALERT_PERCENTS = [50, 80, 100]
 _KEY = ["project_id", "percent"]
@@ -59,23 +60,27 @@ def _revise(watches: KeyedTable, log: ChangeLog, pending: Pending) -> DataFrame:
     Nothing before that day can have changed, so older alerts stand and older days are not read.
     """
     first_day = min(pending.days)
+    touched = materialize(
+        change_sides(pending.changes)
+        .where(F.isnotnull("project_id"))
+        .groupBy("project_id")
+        .agg(F.sum("net_seconds").alias("new"))
+    )
     steps = (
         change_sides(log.read(day for day in log.days() if day >= first_day))
-        .groupBy("project_id", "changed_at", "change_id", pending.is_pending.alias("is_new"))
+        .where(may_be_among(touched.select("project_id")))
+        .groupBy("project_id", "changed_at", "change_id")
         .agg(F.sum("net_seconds").alias("seconds"))
-        .where(F.isnotnull("project_id") & (F.col("seconds") != 0))
+        .where(F.col("seconds") != 0)
     )
     as_made = ["changed_at", "change_id"]
     steps = running(steps, "seconds", "so_far", by=["project_id"], order=as_made)
 
-    touched = (
-        steps.groupBy("project_id")
-        .agg(sum_if(F.col("is_new"), "seconds").alias("new"), F.sum("seconds").alias("replayed"))
-        .where(F.isnotnull("new"))
-    )
+    replayed = steps.groupBy("project_id").agg(F.sum("seconds").alias("replayed"))
     revised = (
-        watches.read(matching=touched)
+        watches.read(matching=touched.withColumn("percent", F.explode(F.lit(ALERT_PERCENTS))))
         .join(touched, "project_id")
+        .join(replayed, "project_id")
         .withColumn("total_seconds", F.col("total_seconds") + F.col("new"))
     )
     used = F.col("total_seconds") - F.col("replayed") + F.col("so_far")

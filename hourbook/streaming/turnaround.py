@@ -35,7 +35,8 @@ def stream_status_turnaround(
     require_positive(within_days=within_days)
     folder = f"{output_root(spark, output)}/live_status_turnaround"
     revise = partial(_rematch, within_days)
-    return follow_changes(spark, open_tables(spark, source), feed, folder, ["change_id"], revise)
+    tables, day = open_tables(spark, source), F.col("inserted_at").cast("date")
+    return follow_changes(spark, tables, feed, folder, ["change_id"], revise, part=day)
 
 
 def _rematch(within_days: int, table: KeyedTable, log: ChangeLog, pending: Pending) -> DataFrame:

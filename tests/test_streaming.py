@@ -2,13 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourbook.definitions import sql_definition
-from hourbook.operators import skew
+from hourbook.schemas import TIMESHEET
+from hourbook.session import STATE_SETTINGS
 from hourbook.sinks import table as table_module
 from hourbook.streaming import Feed
 from hourbook.streaming.changes import stream_billing_adjustments, stream_change_activity
@@ -40,10 +44,19 @@ def deliver(spark, tmp_path, output):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(stream_project_hours, "timesheet"), (stream_billing_adjustments, "timesheet_changes")],
+    [
+        (stream_project_hours, "timesheet"),
+        (stream_employee_utilization, "timesheet"),
+        (stream_overbooked_days, "timesheet"),
+        (stream_billing_adjustments, "timesheet_changes"),
+        (stream_change_activity, "timesheet_changes"),
+        (stream_plan_alerts, "timesheet_changes"),
+        (stream_status_turnaround, "timesheet_changes"),
+    ],
 )
 def test_stops_around_a_commit_lose_and_double_nothing(deliver, tmp_path, job, table):
     tables = worked_example()
+    tables["timesheet"].append(entry(50, 2, worked="3:00:00"))
     tables["timesheet_changes"] = [
         change(n, "2025-01-02 10:00", new=row) for n, row in enumerate(tables["timesheet"])
     ]
@@ -54,7 +67,8 @@ def test_stops_around_a_commit_lose_and_double_nothing(deliver, tmp_path, job, t
         deliver(job, source, table, rows[1::2])
     with stop_after_commit("/table"), pytest.raises(StreamingQueryException, match="Stopped"):
         deliver(job, source, table, [])
-    assert_matches_sql(deliver(job, source, table, []), sql_definition(job.__name__), source)
+    result = deliver(job, source, table, [])
+    assert_matches_sql(result, sql_definition(job.__name__), source, allow_empty=False)
 
 
 def test_a_backfill_runs_in_batches_once_and_an_inbox_carries_on(spark, example, output, deliver):
@@ -67,14 +81,71 @@ def test_a_backfill_runs_in_batches_once_and_an_inbox_carries_on(spark, example,
     assert as_text(live.where("project_id = 20")) == {("20", "3", "26.0000", "2024-01-16", None): 1}
 
 
-def test_a_table_in_many_files_is_backfilled_in_place(spark, example, tmp_path, output):
-    source, rows = tmp_path / "source", worked_example()
-    write_table(source / "project_details.parquet", "project_details", rows["project_details"])
-    for n in range(3):
-        write_table(source / f"timesheet.parquet/{n}.parquet", "timesheet", rows["timesheet"][n::3])
-    result = stream_project_hours(spark, str(source), output=output)
-    assert_matches_sql(result, sql_definition("stream_project_hours"), example)
-    assert not list(Path(output, "live_project_hours/backfill").rglob("*.parquet"))
+def hour_entries(path, count, **replaced):
+    """Write one-hour entries on project 10. A column is replaced by a value, or dropped by None."""
+    values = dict(zip(TIMESHEET.names, entry(10, 1, date(2024, 1, 10), allocated="")))
+    values |= {"status": pa.scalar(1, pa.int32())} | replaced
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({k: [v] * count for k, v in values.items() if v is not None}), path)
+
+
+@pytest.mark.parametrize(
+    ("names", "replaced"),
+    [
+        (["a.parquet"], {}),
+        (["a.parquet", "000000_0"], {"task_date": datetime(2024, 1, 10, 12)}),
+        (["a.parquet", "b.parquet", "c.parquet"], {"task_date": datetime(2024, 1, 10, 12)}),
+        (["a.parquet", "b.parquet", "c.parquet", "000000_0", "000001_0"], {"status": True}),
+        ([f"task_date=2024-01-10/status={n}/a.parquet" for n in range(4)], {"task_date": None}),
+    ],
+    ids=["one", "two", "three", "mixed names", "partitioned"],
+)
+def test_a_backfill_sees_what_a_batch_job_sees(spark, tmp_path, names, replaced):
+    write_table(tmp_path / "project_details.parquet", "project_details", [project(10)])
+    for name in names:
+        hour_entries(tmp_path / "timesheet.parquet" / name, 10, **replaced)
+    (row,) = stream_project_hours(spark, str(tmp_path), feed=Feed(backfill_batches=1)).collect()
+    assert row[:4] == (10, 10 * len(names), 10 * len(names), date(2024, 1, 10))
+
+
+@pytest.mark.parametrize("column", ["task_hours", "task_date", "user_id"])
+@pytest.mark.parametrize("from_inbox", [False, True])
+def test_a_file_that_lacks_a_column_fails_the_job(spark, tmp_path, column, from_inbox):
+    write_table(tmp_path / "project_details.parquet", "project_details", [project(10)])
+    files = tmp_path / "timesheet.parquet"
+    hour_entries(files / "a.parquet", 5)
+    hour_entries(files / "b.parquet", 5, **{column: None})
+    with pytest.raises(Exception, match=f"b.parquet lacks the column {column}"):
+        stream_project_hours(spark, str(tmp_path), feed=Feed(str(files) if from_inbox else None))
+
+
+def test_an_inbox_may_name_and_nest_its_files_freely(spark, example, tmp_path):
+    for name in ("a.parquet", "000000_0", "monday/b.parquet", "_temporary/c.parquet", ".d"):
+        hour_entries(tmp_path / "inbox" / name, 1)
+    result = stream_project_hours(spark, example, feed=Feed(str(tmp_path / "inbox")))
+    assert [row.entries for row in result.collect()] == [3]
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, example, output):
+    plain = spark.newSession()
+    stream_project_hours(plain, example, feed=Feed(backfill_batches=1), output=output)
+    assert "RocksDB" in Path(output, "live_project_hours/checkpoint/offsets/0").read_text()
+    assert all(plain.conf.get(setting, None) is None for setting in STATE_SETTINGS)
+
+
+def test_a_batch_reads_no_part_of_the_table_that_it_does_not_touch(deliver, empty, output):
+    def insert(change_id, day):
+        rows = [change(change_id, f"2025-01-{day} 19:00", new=entry(1, 1))]
+        return deliver(stream_change_activity, empty, "timesheet_changes", rows)
+
+    insert(1, "05")
+    (untouched,) = Path(output, "live_change_activity/table").rglob("*.parquet")
+    content = untouched.read_bytes()
+    # Spoiled on purpose, so that any attempt to read it fails.
+    untouched.write_bytes(bytes(len(content)))
+    result = insert(2, "20")
+    untouched.write_bytes(content)
+    assert [row.inserts for row in result.collect()] == [1] * 8
 
 
 @pytest.mark.parametrize("job", [stream_project_hours, stream_change_activity])
@@ -106,9 +177,8 @@ def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, example, tmp_pa
         assert [row[:2] for row in job.result().collect()] == [(10, 1)]
 
 
-def test_utilization_streams_when_no_table_can_be_broadcast(spark, messy, settings, monkeypatch):
+def test_utilization_streams_when_no_table_can_be_broadcast(spark, messy, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     result = stream_employee_utilization(spark, messy)
     assert_matches_sql(result, sql_definition("stream_employee_utilization"), messy)
 
