@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.measures import hours, or_zero, planned_seconds
+from hourbook.functions.measures import hours, planned_seconds
 from hourbook.operators.aggregates import assignments
 from hourbook.operators.filters import manager_rows
-from hourbook.operators.joins import by_users, with_project_seconds
+from hourbook.operators.joins import by_users, on_projects, with_project_seconds
 from hourbook.operators.skew import lookup
 from hourbook.schemas import MEMBER
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 
+# A project with more managers than this is a crowd: its team is not listed for each of them.
+CROWD_MANAGERS = 16
+
 
 def manager_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     """Total each manager's projects: team, plan, budget, hours used and overruns.
@@ -21,26 +24,23 @@ def manager_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     members = assignments(tables.mapping)
-    sizes = members.groupBy("project_id").agg(F.count("*").alias("members"))
-    projects = with_project_seconds(tables.projects, tables.entries).join(sizes, "project_id")
-    managed = materialize(
-        lookup(by_users(manager_rows(members), tables.users), projects, "project_id").select(
-            *MEMBER, "members", "total_hours", "budget", "task_seconds"
-        )
-    )
+    sizes = members.groupBy("project_id").agg((F.sum("manager") > CROWD_MANAGERS).alias("is_crowd"))
+    teams = materialize(lookup(members, on_projects(sizes, tables.projects), "project_id"))
+    managed = by_users(manager_rows(teams), tables.users)
+
+    projects = lookup(managed, with_project_seconds(tables.projects, tables.entries), "project_id")
     overran = (F.col("total_hours") > 0) & (F.col("task_seconds") > planned_seconds())
-    portfolios = managed.groupBy("user_id").agg(
+    portfolios = projects.groupBy("user_id").agg(
         F.count("*").alias("projects"),
-        F.max("members").alias("largest_team"),
         F.sum("total_hours").alias("planned_hours"),
         F.sum("budget").alias("budget"),
         hours(F.sum("task_seconds")).alias("used_hours"),
         F.count_if(overran).alias("overrun_projects"),
     )
-    return portfolios.join(_beyond_largest_team(managed, members), "user_id", "left").select(
+    return portfolios.join(_people_reached(managed, teams), "user_id").select(
         "user_id",
         "projects",
-        (F.col("largest_team") - 1 + or_zero("others")).alias("team_size"),
+        (F.col("people") - 1).alias("team_size"),
         "planned_hours",
         "budget",
         "used_hours",
@@ -48,21 +48,44 @@ def manager_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _beyond_largest_team(managed: DataFrame, members: DataFrame) -> DataFrame:
-    """Count per manager the ``others``: people on their projects but not on their largest one.
+def _people_reached(managed: DataFrame, teams: DataFrame) -> DataFrame:
+    """Count per manager the distinct ``people`` on their projects, themselves included.
 
-    Listing every team for each of its managers would be quadratic on a company-wide project. The
-    largest team is counted by its size alone, so it is probed for membership but never listed.
+    People who are in the same crowds form a class, and so do managers who manage the same ones.
+    Classes are joined, and their sizes added up. Any other project has few managers, so listing its
+    team for each of them stays linear; those already counted in a crowd are left out there.
     """
-    teams = members.select("project_id", F.col("user_id").alias("member_id"))
-    largest = managed.groupBy("user_id").agg(
-        F.max(F.struct("members", "project_id"))["project_id"].alias("largest_id")
+
+    def crowds(rows: DataFrame, name: str) -> DataFrame:
+        ids = F.sort_array(F.collect_list("project_id")).alias(name)
+        return rows.where("is_crowd").groupBy("user_id").agg(ids)
+
+    led, joined = crowds(managed, "led"), crowds(teams, "joined")
+    classes = joined.groupBy("joined").count().withColumn("project_id", F.explode("joined"))
+    reach = (
+        led.select("led")
+        .distinct()
+        .withColumn("project_id", F.explode("led"))
+        .join(classes, "project_id")
+        .select("led", "joined", "count")
+        .distinct()
+        .groupBy("led")
+        .agg(F.sum("count").alias("people"))
     )
-    smaller = lookup(managed.select(*MEMBER), largest, "user_id").where(
-        F.col("project_id") != F.col("largest_id")
+    others = (
+        managed.where("NOT is_crowd")
+        .select(*MEMBER)
+        .join(teams.where("NOT is_crowd").selectExpr("project_id", "user_id AS peer"), "project_id")
+        .select("user_id", "peer")
+        .distinct()
     )
-    colleagues = smaller.join(teams, "project_id").select(
-        "user_id", F.col("largest_id").alias("project_id"), "member_id"
+    others = lookup(others, led, "user_id", "left")
+    others = lookup(others, joined.withColumnRenamed("user_id", "peer"), "peer", "left")
+    uncounted = others.where(~F.arrays_overlap("led", "joined").eqNullSafe(True))
+    return (
+        lookup(led, reach, "led")
+        .select("user_id", "people")
+        .unionByName(uncounted.select("user_id", F.lit(1).alias("people")))
+        .groupBy("user_id")
+        .agg(F.sum("people").alias("people"))
     )
-    others = lookup(colleagues, teams, ["project_id", "member_id"], "left_anti")
-    return others.groupBy("user_id").agg(F.count_distinct("member_id").alias("others"))

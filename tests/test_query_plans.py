@@ -7,14 +7,16 @@ import pytest
 
 from hourbook import Period, open_tables
 from hourbook.catalog import JOBS
-from hourbook.operators import skew
+from hourbook.definitions import sql_definition
+from hourbook.loading.merges import merge_timesheet_changes, refresh_member_hours
 from hourbook.operators.aggregates import member_activity
 from hourbook.operators.filters import in_period
-from hourbook.plans import reports
+from hourbook.plans import portfolio, reports
 from hourbook.plans.billing import invoice_lines
 from hourbook.plans.portfolio import manager_portfolio
-from tests.comparison import executed_plan
-from tests.tables import project, user, write_tables
+from tests.comparison import assert_matches_sql, executed_plan
+from tests.metrics import measured
+from tests.tables import change, clock, entry, project, user, write_tables
 
 UNSTORED = [
     name
@@ -24,8 +26,7 @@ UNSTORED = [
 
 
 @pytest.fixture(autouse=True)
-def tables_too_large_to_broadcast(settings, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+def tables_too_large_to_broadcast(settings):
     settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
@@ -85,3 +86,37 @@ def test_the_period_reaches_the_scan(spark, messy):
     assert_scales(result)
     (scan,) = timesheet_scans(executed_plan(result))
     assert "GreaterThanOrEqual(task_date,2024-01-01), LessThanOrEqual(task_date,2024-12-31)" in scan
+
+
+def test_shared_projects_cost_their_managers_a_linear_shuffle(spark, tmp_path):
+    # Everybody also leads a project of their own, so no two portfolios are the same.
+    everybody = range(30_000)
+    source = write_tables(
+        tmp_path,
+        user_details=[user(n) for n in everybody],
+        project_details=[project(n) for n in (-1, -2, -3, *everybody)],
+        project_user_mapping=[(p, n, 1, None) for n in everybody for p in (-1, -2, -3, n)]
+        + [(-1, -7, 0, None), (5, -7, 0, None), (5, -8, 0, None)],
+    )
+    with measured(spark) as work:
+        sizes = manager_portfolio(spark, source).groupBy("team_size").count().collect()
+    assert dict(sizes) == {30_000: 29_999, 30_001: 1}
+    assert work.shuffled < 20 * 4 * len(everybody)
+
+
+@pytest.mark.parametrize("crowd", [0, 1])
+def test_team_sizes_do_not_depend_on_what_counts_as_a_crowd(spark, messy, monkeypatch, crowd):
+    monkeypatch.setattr(portfolio, "CROWD_MANAGERS", crowd)
+    assert_matches_sql(manager_portfolio(spark, messy), sql_definition("manager_portfolio"), messy)
+
+
+@pytest.mark.parametrize("job", [merge_timesheet_changes, refresh_member_hours])
+def test_one_change_shuffles_a_sliver_of_the_table(spark, tmp_path, output, job):
+    rows = [entry(n % 50, n % 401, worked=clock(n)) for n in range(20_000)]
+    job(spark, write_tables(tmp_path / "before", timesheet=rows), output=output)
+    feed = [change(1, "2025-01-02 10:00", old=rows[7])]
+    source = write_tables(tmp_path / "after", timesheet=rows, timesheet_changes=feed)
+    with measured(spark) as work:
+        result = job(spark, source, output=output)
+    assert 0 < work.shuffled < len(rows) / 100
+    assert_matches_sql(result, sql_definition(job.__name__), source)
