@@ -1,10 +1,14 @@
-"""Informal teams, found by merging groups for as long as that raises weighted modularity."""
+"""Informal teams, found by merging groups and moving nodes while that raises modularity."""
+
+from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.chance import hashed_fraction
-from hourbook.functions.measures import or_zero
+from hourbook.functions.measures import or_zero, sum_if
+from hourbook.network.components import connected_labels
 from hourbook.network.links import (
     as_nodes,
     both_ways,
@@ -18,12 +22,6 @@ from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import materialize
 
-# Merging stops when every group's best merge together would add less modularity than this.
-LEAST_GAIN = 0.02
-
-# A pass roughly halves the number of groups, so this is only a safeguard.
-MAX_PASSES = 40
-
 
 def working_communities(
     spark: SparkSession,
@@ -38,17 +36,18 @@ def working_communities(
     that everybody books on does not pull them together. The same input gives the same communities.
     """
     links = work_links(open_tables(spark, source), Period.parse(start, end))
-    return describe_groups(community_labels(links)).select(
+    nodes = _connected_parts(_moved_singly(links, community_labels(links)))
+    return describe_groups(nodes).select(
         "node_type", "node_id", F.col("group_id").alias("community_id")
     )
 
 
-def community_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+def community_labels(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Give every node the ``label`` of its community. Weights must be positive integers.
 
     Each user first joins the project whose share of their time most exceeds its share of
-    everybody's. Then the groups merge in parallel passes, each on a smaller graph. Only linked
-    groups ever merge, which is what keeps every community connected.
+    everybody's. Then linked groups merge in parallel passes, each on a smaller graph, until no
+    merge raises modularity. A ``resolution`` above 1 makes for smaller communities.
     """
     (total,) = links.agg(or_zero(F.sum("weight"))).first()
     weighed = with_node_weights(links)
@@ -59,21 +58,19 @@ def community_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
 
     nodes = as_nodes(users, projects)
     edges = both_ways(links.join(users, "user_id").selectExpr("project_id a", "label b", "weight"))
-    for number in range(max_passes):
+    for number in count():
         edges = materialize(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        choices = materialize(_best_partners(edges, total, number))
-        (gain,) = choices.agg(or_zero(F.sum(F.ceil("gain")))).first()
-        if not gain:
+        choices = materialize(_best_partners(edges, total / resolution, number))
+        # The pair with the greatest gain always agrees, so the groups get fewer until this ends.
+        if choices.isEmpty():
             break
-        moves = _agreed_merges(choices, total, number)
+        moves = materialize(_agreed_merges(choices, total / resolution, number))
         nodes = relabel(nodes, moves, "label")
-        if gain < LEAST_GAIN * total:
-            break
         edges = relabel(edges, moves, "node", "other")
     return materialize(nodes)
 
 
-def _best_partners(edges: DataFrame, total: int, shuffle: int) -> DataFrame:
+def _best_partners(edges: DataFrame, total: float, shuffle: int) -> DataFrame:
     """For each group that would gain from a merge: the ``other`` group it would gain most with.
 
     Gains are blurred by up to a tenth, alike from both ends. Otherwise, along a chain of rising
@@ -94,7 +91,7 @@ def _best_partners(edges: DataFrame, total: int, shuffle: int) -> DataFrame:
     )
 
 
-def _agreed_merges(choices: DataFrame, total: int, shuffle: int) -> DataFrame:
+def _agreed_merges(choices: DataFrame, total: float, shuffle: int) -> DataFrame:
     """Settle which choices are carried out at once.
 
     Two groups that chose each other merge. A group that nobody chose follows its choice, but every
@@ -114,3 +111,69 @@ def _agreed_merges(choices: DataFrame, total: int, shuffle: int) -> DataFrame:
     followers = following.select("node", F.col("other").alias("partner"))
     followers = relabel(followers, mutual, "partner").withColumnRenamed("partner", "into")
     return mutual.unionByName(followers)
+
+
+def _moved_singly(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with the ``project_label`` and ``user_label`` that moving single nodes ends in.
+
+    Merging never undoes an early mistake; this does. All projects move at once, then all users,
+    so no node moves together with a neighbour. That is repeated for as long as it gains.
+    """
+    for kind in ("project", "user"):
+        labels = nodes.where(F.col("node_type") == kind).select("node_id", "label")
+        links = links.join(labels.toDF(f"{kind}_id", f"{kind}_label"), f"{kind}_id")
+    links = materialize(links)
+    score = _modularity(links)
+    while True:
+        moved = _best_moves(_best_moves(links, "project", "user"), "user", "project")
+        if (new_score := _modularity(moved)) <= score:
+            return links
+        links, score = moved, new_score
+
+
+def _communities(links: DataFrame) -> DataFrame:
+    """Each community's ``volume``, and the part of it that stays ``inside``."""
+    ends = both_ways(links.selectExpr("project_label AS a", "user_label AS b", "weight"))
+    inside = sum_if(F.col("node") == F.col("other"), "weight").alias("inside")
+    return ends.groupBy(F.col("node").alias("label")).agg(F.sum("weight").alias("volume"), inside)
+
+
+def _modularity(links: DataFrame) -> Fraction:
+    """Exact, so that the decision to stop cannot depend on the order in which sums are taken."""
+    volume = F.col("volume").cast("decimal(19,0)")
+    sums = _communities(links).agg(F.sum("inside"), F.sum("volume"), F.sum(volume * volume))
+    inside, total, squares = (int(value or 0) for value in sums.first())
+    return Fraction(inside * total - squares, total**2 or 1)
+
+
+def _best_moves(links: DataFrame, kind: str, other_kind: str) -> DataFrame:
+    """Put every node of one kind in the neighbouring community to which it adds most."""
+    (total,) = links.agg(or_zero(F.sum("weight"))).first()
+    node, own = f"{kind}_id", f"{kind}_label"
+    options = links.groupBy(node, own, F.col(f"{other_kind}_label").alias("label")).agg(
+        F.sum("weight").alias("shared")
+    )
+    options = lookup(options, links.groupBy(node).agg(F.sum("weight").alias("degree")), node)
+    rest = F.col("volume") - F.when(F.col("label") == F.col(own), F.col("degree")).otherwise(0)
+    gain = F.col("shared") - F.col("degree") / (2.0 * total) * rest
+    best = (
+        lookup(options, _communities(links), "label")
+        .groupBy(node)
+        .agg(F.max(F.struct(gain, "label"))["label"].alias(own))
+    )
+    return materialize(lookup(links.drop(own), best, node))
+
+
+def _connected_parts(links: DataFrame) -> DataFrame:
+    """Label the nodes anew, splitting each community that moves have left in pieces.
+
+    Users moved last, so each has a link inside its community. A project may have none.
+    """
+    inside = links.where("project_label = user_label")
+    alone = (
+        links.groupBy("project_id")
+        .agg(F.bool_and(F.col("project_label") != F.col("user_label")).alias("is_alone"))
+        .where("is_alone")
+        .selectExpr("'project' AS node_type", "project_id AS node_id", "project_id AS label")
+    )
+    return connected_labels(inside).unionByName(alone)
