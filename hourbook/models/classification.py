@@ -1,77 +1,85 @@
 """Suggested classifications of projects."""
 
-from functools import partial, reduce
-
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.chance import hashed_bucket
 from hourbook.functions.measures import planned_seconds, ratio
 from hourbook.functions.text import classification_label, statement_of_work
-from hourbook.models.features import feature_vector, in_fixed_order, planned_days
+from hourbook.models.features import planned_days
 from hourbook.operators.aggregates import assignments, member_activity
-from hourbook.session import together
+from hourbook.operators.skew import lookup
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 
-FOLDS = 3
-VOTE_SHARPNESS = 1.7
+# Each predictor is put in bins on a log scale, so many to a unit: coarse ones for labels with few
+# examples, and fine ones to tell many labels apart.
+BIN_RESOLUTIONS = (1, 4, 16, 128, 1024)
+
+# A label is taken to have so many further examples, spread like all projects.
+SMOOTHING = 50.0
 
-# Classifications are free text. Only the commonest are worth suggesting; the rest are mostly typos.
-MAX_CLASSES = 100
+# The bins of a project say much the same, so only this share of their evidence is believed.
+EVIDENCE_SHARE = 0.22
 
 
-def suggest_project_classification(
-    spark: SparkSession, source: Source, *, seed: int = 42
-) -> DataFrame:
+def suggest_project_classification(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a classification for projects without one, and a second opinion for the rest.
 
-    Projects are dealt into folds by id, and each fold is classified by a random forest trained on
-    the others, so no project's own label informs its suggestion. ``confidence`` estimates the
-    chance that it is right. Both are null only if no other project has a label.
+    The model is naive Bayes from grouped counts, so every label can be suggested however many there
+    are. A project's own part is taken out of the counts before it is judged, and its label thus
+    never informs its suggestion. ``confidence`` estimates the chance that the suggestion is right.
+    Both are null only if no other project has a label.
     """
-    projects = materialize(_profiles(open_tables(spark, source)))
-    fold = hashed_bucket(FOLDS, "project_id")
-    lowest_ids = projects.dropna(subset="label").groupBy(fold).agg(F.min("project_id")).collect()
-    if len(lowest_ids) == 1:
-        # So few labels that all fell in one fold, which would have nothing to learn from.
-        fold = (F.col("project_id") == lowest_ids[0][1]).cast("int")
-
-    projects = in_fixed_order(projects, "project_id").select(
-        "project_id", "label", fold.alias("fold"), feature_vector(_predictors(), missing=-1.0)
-    )
-    folds = together(spark, *(partial(_classify_fold, projects, n, seed) for n in range(FOLDS)))
-    return reduce(DataFrame.unionByName, folds)
-
-
-def _classify_fold(projects: DataFrame, fold: int, seed: int) -> DataFrame:
-    held_out = projects.where(F.col("fold") == fold)
-    examples = projects.where((F.col("fold") != fold) & F.isnotnull("label"))
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_CLASSES)]
-    if len(labels) > 1:
-        classes = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        forest = RandomForestClassifier(
-            labelCol="class", numTrees=24, maxDepth=7, minInstancesPerNode=3, seed=seed
+    bins = _bins()
+    profiles = _profiles(open_tables(spark, source))
+    projects = materialize(profiles.select("project_id", "label", F.array(*bins).alias("bins")))
+    scores = _scores(projects, len(bins))
+    lead = F.col("score") - F.max("score").over(Window.partitionBy("project_id"))
+    suggestions = (
+        scores.withColumn("lead", lead)
+        .groupBy("project_id")
+        .agg(
+            F.min(F.when(F.col("lead") == 0, F.col("candidate"))).alias("suggestion"),
+            (1 / F.sum(F.exp("lead"))).alias("confidence"),
         )
-        held_out = forest.fit(classes.where("class >= 0")).transform(held_out)
-        suggestion = F.lit(labels)[F.col("prediction").cast("int")]
-        confidence = _confidence(vector_to_array(F.col("probability")))
-    elif labels:
-        suggestion, confidence = F.lit(labels[0]), F.lit(1.0)
-    else:
-        suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return held_out.select(
-        "project_id", "label", suggestion.alias("suggestion"), confidence.alias("confidence")
     )
+    return projects.drop("bins").join(suggestions, "project_id", "left")
+
 
+def _scores(projects: DataFrame, bins: int) -> DataFrame:
+    """The log-odds ``score`` of each project for each ``candidate`` label that others have.
 
-def _confidence(votes: Column) -> Column:
-    """The winner's share of the votes, sharpened, as averaging many trees understates it."""
-    sharpened = F.transform(votes, lambda share: share**VOTE_SHARPNESS)
-    return F.array_max(sharpened) / F.aggregate(sharpened, F.lit(0.0), lambda a, b: a + b)
+    Only labels seen in a project's bin add a term there, and one bin holds all projects.
+    """
+    members = projects.select("project_id", "label", F.explode("bins").alias("bin"))
+    shares = members.groupBy("bin").agg((F.count("*") / projects.count()).alias("share"))
+    candidate = F.col("label").alias("candidate")
+    seen = members.dropna(subset="label").groupBy("bin", candidate).agg(F.count("*").alias("seen"))
+    sizes = projects.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size"))
+
+    own = F.col("label").eqNullSafe(F.col("candidate")).cast("int").alias("own")
+    lift = F.log1p((F.col("seen") - own) / (SMOOTHING * F.col("share")))
+    # Whole numbers are summed, so that scores do not depend on the order of rows.
+    lifts = (
+        lookup(members, seen.join(shares, "bin"), "bin")
+        .groupBy("project_id", "candidate", own)
+        .agg((F.sum((lift * 1e9).cast("long")) / 1e9).alias("lift"))
+    )
+    examples = F.col("size") - F.col("own")
+    evidence = F.col("lift") - bins * F.log1p(examples / SMOOTHING)
+    score = (F.log(examples) + EVIDENCE_SHARE * evidence).alias("score")
+    judged = lookup(lifts, sizes, "candidate").where(examples > 0)
+    return judged.select("project_id", "candidate", score)
+
+
+def _bins() -> list[Column]:
+    """The bins that a project falls in, each as a hash. A missing value has a bin of its own."""
+    bins = [F.lit(0).cast("long")]
+    for number, value in enumerate(_predictors()):
+        scaled = F.asinh(value.cast("double") * 10)
+        for resolution in BIN_RESOLUTIONS:
+            bins.append(F.xxhash64(F.lit(number), F.lit(resolution), F.floor(scaled * resolution)))
+    return bins
 
 
 def _profiles(tables: Tables) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from hourbook.functions.measures import SECONDS_PER_HOUR, or_zero, sum_if
 from hourbook.models.features import clamp, feature_vector
 from hourbook.operators.aggregates import total_seconds
-from hourbook.operators.filters import in_period
-from hourbook.parameters import DateLike, Period, parse_date
+from hourbook.parameters import DateLike, parse_date
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize
 
 WEEKS = 4
-TRAINING_WEEKS = 52
-LEAST_EXAMPLES = 100
+
+# Ridge penalty on departures from the baseline. It weighs about as much as ten past weeks.
+BASELINE_PULL = 1.0
 
 
 def forecast_project_hours(
@@ -26,26 +26,29 @@ def forecast_project_hours(
 
     A project is running if it has an entry in the four weeks before. ``baseline_hours`` is its mean
     over those and ``actual_hours`` what was then booked, for comparison. One linear model for all
-    projects is trained by moving the cutoff back through the past year; nothing dated from the
-    cutoff on reaches it. With too little history, the forecast is the baseline.
+    projects learns the departure from the baseline, by moving the cutoff back through the whole
+    history; nothing dated from the cutoff on reaches it. The less history there is, the closer the
+    forecast stays to the baseline.
     """
     day = parse_date(cutoff, "cutoff")
+    predictors = _predictors()
     cases = materialize(_cases(open_tables(spark, source), day))
-    cases = cases.withColumn("features", feature_vector(_predictors()))
-    # Errors grow with a project's size. Without the weight, the largest would decide the model.
-    examples = cases.where(F.col("origin") < 0).withColumn(
-        "weight", 1 / F.pow(F.abs("baseline_hours") + F.abs("last_hours") + 40, 2)
+    cases = cases.withColumn("features", feature_vector(predictors))
+    examples = cases.where(F.col("origin") < 0).select(
+        "features",
+        (F.col("actual_hours") - F.col("baseline_hours")).alias("label"),
+        # Errors grow with a project's size. Without the weight, the largest would decide the model.
+        (1 / F.pow(F.abs("baseline_hours") + F.abs("last_hours") + 40, 2)).alias("weight"),
     )
-    upcoming = cases.where(F.col("origin") == 0)
-
-    if examples.where("baseline_hours > 0 AND actual_hours > 0").count() >= LEAST_EXAMPLES:
-        learner = LinearRegression(
-            labelCol="actual_hours", weightCol="weight", solver="normal", regParam=0.01
-        )
-        upcoming = learner.fit(examples).transform(upcoming)
-    else:
-        upcoming = upcoming.withColumn("prediction", F.col("baseline_hours"))
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast_hours")
+    # The penalty as examples, one per predictor. It thus keeps its weight however many others come.
+    unit = [(F.col("id") == number) for number in range(len(predictors))]
+    penalty = spark.range(0, len(predictors), 1, 1).select(
+        feature_vector(unit), F.lit(0.0), F.lit(BASELINE_PULL)
+    )
+    learner = LinearRegression(weightCol="weight", solver="normal", fitIntercept=False)
+    upcoming = learner.fit(examples.union(penalty)).transform(cases.where(F.col("origin") == 0))
+    expected = F.col("baseline_hours") + F.col("prediction")
+    forecast = F.greatest(expected, F.lit(0.0)).alias("forecast_hours")
     return upcoming.select("project_id", "week_start", "baseline_hours", "actual_hours", forecast)
 
 
@@ -54,9 +57,7 @@ def _cases(tables: Tables, cutoff: date) -> DataFrame:
 
     Origins are four weeks apart, so the last past one ends where the real one begins.
     """
-    span = Period(
-        cutoff - timedelta(weeks=TRAINING_WEEKS + WEEKS), cutoff + timedelta(weeks=WEEKS, days=-1)
-    )
+    known = tables.entries.where(F.col("task_date") < cutoff + timedelta(weeks=WEEKS))
     week = F.floor(F.datediff("task_date", F.lit(cutoff)) / 7).alias("week")
     own_origin = F.floor(F.col("week") / WEEKS) * WEEKS
     offset = F.col("week") - F.col("origin")
@@ -66,9 +67,9 @@ def _cases(tables: Tables, cutoff: date) -> DataFrame:
 
     week_start = F.date_add(F.lit(cutoff), ((F.col("origin") + F.col("ahead")) * 7).cast("int"))
     return (
-        total_seconds(in_period(tables.entries, span), "project_id", week)
+        total_seconds(known, "project_id", week)
         .withColumn("origin", F.explode(F.array(own_origin, own_origin + WEEKS)))
-        .where(F.col("origin").between(-TRAINING_WEEKS, 0))
+        .where(F.col("origin") <= 0)
         .groupBy("project_id", "origin")
         .agg(
             F.count_if(offset < 0).alias("weeks_booked"),

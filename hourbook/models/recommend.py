@@ -23,30 +23,34 @@ HORIZON_DAYS = 90
 # How close a project counts as when none of the employee's peers has worked on it.
 STRANGER_AFFINITY = 0.02
 
-# Few merging passes keep peer groups at the size of a team, however large the company is.
-PEER_PASSES = 2
-
 _EVERYBODY = "everybody"
 
 
 def recommend_staffing(
-    spark: SparkSession, source: Source, *, cutoff: DateLike = date(2024, 10, 1), top: int = 5
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: DateLike = date(2024, 10, 1),
+    top: int = 5,
+    peer_resolution: float = 4.0,
 ) -> DataFrame:
     """Recommend to each active employee open billable projects that they have not worked on.
 
     Employees are put in peer groups by who worked on what before the cutoff. A project scores by
     the share of its staff who are the employee's peers, times its demand: how many joined it lately
-    and how long it still runs.
+    and how long it still runs. ``peer_resolution`` is the modularity resolution per thousand
+    employees: more gives smaller peer groups, and they stay that size as the company grows.
 
     Scores are the same within a peer group, so projects are ranked once per group. An employee with
     ``n`` open projects of their own finds their exact best among the first ``top + n`` of the
     group's ranking and of the company's, and is never paired with all projects.
     """
-    require_positive(top=top)
+    require_positive(top=top, peer_resolution=peer_resolution)
     day = parse_date(cutoff, "cutoff")
     history = materialize(_history(open_tables(spark, source), day))
+    (employees,) = history.agg(F.count_distinct("user_id")).first()
     peers = (
-        community_labels(history.select(*MEMBER, "weight"), PEER_PASSES)
+        community_labels(history.select(*MEMBER, "weight"), 1 + peer_resolution * employees / 1000)
         .where(F.col("node_type") == "user")
         .select(F.col("node_id").alias("user_id"), F.col("label").cast("string").alias("audience"))
     )

@@ -23,17 +23,24 @@ OPEN_ENDED_WEEKS = 52
 
 
 def propose_staffing_plan(
-    spark: SparkSession, source: Source, *, as_of: DateLike = DEFAULT_YEAR_END, week_hours: int = 40
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: DateLike = DEFAULT_YEAR_END,
+    week_hours: int = 40,
+    overdue_days: int = 28,
 ) -> DataFrame:
-    """Spread active employees' free hours in the week after ``as_of`` over lagging projects.
+    """Spread active employees' free hours in the week after ``as_of`` over running projects.
 
     Everybody is expected to keep their recent pace on the projects that go on; the rest of their
     week is free. A project is short of the hours that it needs weekly, beyond that pace, to use its
-    plan by its end date. Billable projects are served first, and among them the earliest deadline.
+    plan by its end date, rounded up. One that is overdue by up to ``overdue_days`` when the week
+    begins needs all its remaining hours at once, and after that it counts as closed.
 
-    Free hours go first to a project that the employee is already assigned to, and what is left is
-    dealt out across the company. Nobody is overbooked, no project gets more than it lacks, and
-    hours stay free only when no project is short.
+    Shortfalls are served first: billable ones, and among them the earliest deadline. Free hours go
+    to a project that the employee is already assigned to, and are then dealt out across the
+    company. What is still free works ahead on billable projects. Nobody is overbooked, no project
+    exceeds its plan, and hours stay free only if no running billable project has any left.
 
     Each row proposes extra whole ``hours``, beside the employee's ``free_hours`` and the project's
     ``short_hours`` before the plan. Where ``assigned`` is false, a new assignment is needed.
@@ -41,44 +48,51 @@ def propose_staffing_plan(
     require_positive(week_hours=week_hours)
     day = parse_date(as_of, "as_of")
     tables = open_tables(spark, source)
-    projects = _projects_going_on(tables.projects, day)
+    projects = _running_projects(tables.projects, day, overdue_days)
     work = materialize(_work_so_far(tables, projects, day))
     free = materialize(_free_hours(tables.users, work, week_hours))
-    short = materialize(_shortfalls(projects, work, day))
+    needs = materialize(_needs(projects, work, day))
 
     members = assignments(tables.mapping).select(*MEMBER)
+    short = needs.where("hours > 0")
     own = materialize(_fill_own_projects(members, free, short))
-    others = _deal_out(_less(free, own, "user_id"), _less(short, own, "project_id"), week_hours)
+    ahead = needs.withColumns({"hours": F.col("spare"), "is_ahead": F.lit(True)})
+    wanted = _less(short, own, "project_id").unionByName(ahead.where("billable AND hours > 0"))
     return (
-        own.unionByName(others)
+        own.unionByName(_deal_out(_less(free, own, "user_id"), wanted, week_hours))
+        .groupBy(*MEMBER)
+        .agg(F.sum("hours").alias("hours"))
         .join(members.withColumn("assigned", F.lit(True)), MEMBER, "left")
         .join(free.withColumnRenamed("hours", "free_hours"), "user_id")
-        .join(short.withColumnRenamed("hours", "short_hours"), "project_id")
+        .join(needs.withColumnRenamed("hours", "short_hours"), "project_id")
         .withColumn("assigned", F.isnotnull("assigned"))
         .select(*MEMBER, "hours", "assigned", "free_hours", "short_hours", "billable", "end_date")
     )
 
 
 def _urgency() -> list[Column]:
-    return [F.desc("billable"), F.asc_nulls_last("end_date"), F.asc("project_id")]
+    deadline = F.asc_nulls_last("end_date")
+    return [F.asc("is_ahead"), F.desc("billable"), deadline, F.asc("project_id")]
 
 
-def _projects_going_on(projects: DataFrame, as_of: date) -> DataFrame:
-    return projects.where(
-        (F.isnull("start_date") | (F.col("start_date") <= as_of + timedelta(weeks=1)))
-        & (F.isnull("end_date") | (F.col("end_date") > as_of))
-    )
+def _ends_after(day: date) -> Column:
+    return F.isnull("end_date") | (F.col("end_date") > day)
+
+
+def _running_projects(projects: DataFrame, as_of: date, overdue_days: int) -> DataFrame:
+    has_begun = F.isnull("start_date") | (F.col("start_date") <= as_of + timedelta(weeks=1))
+    return projects.where(has_begun & _ends_after(as_of - timedelta(days=overdue_days)))
 
 
 def _work_so_far(tables: Tables, projects: DataFrame, as_of: date) -> DataFrame:
     """Per member: the seconds ``used``, and the ``recent`` ones that are expected to go on."""
     lately = is_dated_in(Period.ending(as_of, PACE_WEEKS * 7))
-    goes_on = is_set("active") & (F.col("recent") > 0)
+    goes_on = is_set("active") & _ends_after(as_of) & (F.col("recent") > 0)
     return (
         tables.entries.where(F.col("task_date") <= as_of)
         .groupBy(*MEMBER)
         .agg(F.sum("task_seconds").alias("used"), sum_if(lately, "task_seconds").alias("recent"))
-        .join(projects.select("project_id"), "project_id")
+        .join(projects.select("project_id", "end_date"), "project_id")
         .join(tables.users, "user_id", "left")
         .select(*MEMBER, "used", F.when(goes_on, F.col("recent")).alias("recent"))
     )
@@ -97,13 +111,16 @@ def _free_hours(users: DataFrame, work: DataFrame, week_hours: int) -> DataFrame
     )
 
 
-def _shortfalls(projects: DataFrame, work: DataFrame, as_of: date) -> DataFrame:
+def _needs(projects: DataFrame, work: DataFrame, as_of: date) -> DataFrame:
+    """The ``hours`` that each project is short of, and the ``spare`` ones left in its plan."""
     totals = work.groupBy("project_id").agg(
         F.sum("used").alias("used"), F.sum("recent").alias("recent")
     )
     hours_left = F.col("total_hours") - or_zero("used") / SECONDS_PER_HOUR
     weeks_to_end = F.ceil(F.datediff("end_date", F.lit(as_of)) / 7)
-    weeks_left = F.coalesce(weeks_to_end, F.lit(OPEN_ENDED_WEEKS))
+    weeks_left = F.greatest(F.coalesce(weeks_to_end, F.lit(OPEN_ENDED_WEEKS)), F.lit(1))
+    room = F.floor(hours_left - _weekly_pace())
+    short = F.greatest(F.least(F.ceil(hours_left / weeks_left - _weekly_pace()), room), F.lit(0))
     return (
         projects.where((F.col("total_hours") > 0) & (is_set("billable") | is_non_billable()))
         .join(totals, "project_id", "left")
@@ -111,9 +128,11 @@ def _shortfalls(projects: DataFrame, work: DataFrame, as_of: date) -> DataFrame:
             "project_id",
             is_set("billable").alias("billable"),
             "end_date",
-            F.floor(hours_left / weeks_left - _weekly_pace()).alias("hours"),
+            short.alias("hours"),
+            (room - short).alias("spare"),
+            F.lit(False).alias("is_ahead"),
         )
-        .where("hours > 0")
+        .where("hours + spare > 0")
     )
 
 
@@ -159,7 +178,8 @@ def _deal_out(free: DataFrame, short: DataFrame, week_hours: int) -> DataFrame:
     return (
         cells(free, "user_id", [F.desc("hours"), F.asc("user_id")])
         .join(cells(short, "project_id", _urgency()), "cell")
-        .select(*MEMBER, overlap.alias("hours"))
+        .select(*MEMBER, "project_id_from", overlap.alias("hours"))
         .where("hours > 0")
         .distinct()
+        .drop("project_id_from")
     )

@@ -117,6 +117,23 @@ def test_the_forecast_never_sees_the_weeks_it_forecasts(spark, medium_company):
     assert keyed(first, "forecast_hours", 2) != keyed(first, "baseline_hours", 2)
 
 
+def test_one_forecast_model_serves_all_sizes_and_learns_from_old_history(spark, tmp_path):
+    def forecast(old_projects):
+        """Years ago, projects halved their pace after four weeks. Project 0 is four weeks old."""
+        mondays = [date(2024, 12, 2) - timedelta(weeks=n) for n in range(1, 200)]
+        rows = [entry(0, 1, day, "40:00:00") for day in mondays[:4]]
+        for n in range(1, old_projects + 1):
+            rows += [entry(n, 1, day, "40:00:00") for day in mondays[156:160]]
+            rows += [entry(n, 1, day, "20:00:00") for day in mondays[152:156]]
+        projects = [project(n) for n in range(old_projects + 1)]
+        folder = tmp_path / str(old_projects)
+        source = write_tables(folder, project_details=projects, timesheet=rows)
+        return forecast_project_hours(spark, source).agg(F.avg("forecast_hours")).first()[0]
+
+    none, one, many = map(forecast, (0, 1, 30))
+    assert none == 40 and 40 > one > many > 5
+
+
 def test_risk_ranks_the_projects_that_overran_higher(spark, large_company):
     ended = query("SELECT * FROM project_details WHERE year(end_date) < 2025", large_company)
     scored = predict_project_overrun(spark, large_company).toPandas().merge(ended)
@@ -180,6 +197,13 @@ def test_classification_with_next_to_no_labels(spark, tmp_path, kinds, suggestio
     assert [row.suggestion for row in sorted(result.collect())] == suggestions
 
 
+def test_the_rarest_of_many_labels_are_suggested_too(spark, tmp_path):
+    kinds = [kind for kind in range(150) for _ in range(12 if kind < 100 else 6)]
+    projects = [project(n, hours=100 + 10 * kind, kind=f"k{kind}") for n, kind in enumerate(kinds)]
+    result = suggest_project_classification(spark, write_tables(tmp_path, project_details=projects))
+    assert all(row.suggestion == row.label for row in result.collect())
+
+
 def test_rates_are_accurate_and_blind_to_the_own_rate(spark, medium_company):
     rates = suggest_hourly_rates(spark, medium_company).toPandas().dropna()
     known = rates.known_rate.astype(float)
@@ -267,8 +291,9 @@ def test_the_staffing_plan_serves_own_projects_then_the_most_urgent(spark, tmp_p
         timesheet=[entry(10, 1, day, "30:00:00") for day in mondays]
         + [entry(40, 3, day, "40:00:00") for day in mondays],
     )
-    # User 3 is wholly free because project 40 has ended.
-    assert as_text(propose_staffing_plan(spark, source).drop("billable", "end_date")) == Counter(
+    # User 3 is wholly free because project 40 has ended, and here that closes it at once.
+    plan = propose_staffing_plan(spark, source, overdue_days=0)
+    assert as_text(plan.drop("billable", "end_date")) == Counter(
         [
             ("10", "2", "25", "True", "40", "25"),
             ("20", "3", "30", "False", "40", "30"),
@@ -279,6 +304,23 @@ def test_the_staffing_plan_serves_own_projects_then_the_most_urgent(spark, tmp_p
     )
 
 
+def test_overdue_work_comes_first_and_nobody_idles_while_billable_hours_are_left(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        user_details=[user(1)],
+        project_details=[
+            project(1, hours=50),
+            project(2, hours=20, end="2025-12-31"),
+            project(3, hours=7, end="2024-12-30"),
+            project(4, hours=3, end="2024-12-04"),
+            project(5, hours=100, end="2024-12-03"),
+            project(6, hours=50, billable=0),
+        ],
+    )
+    plan = propose_staffing_plan(spark, source).select("project_id", "hours", "short_hours")
+    assert sorted(plan.collect()) == [(1, 9, 1), (2, 20, 1), (3, 7, 7), (4, 3, 3), (6, 1, 1)]
+
+
 def test_the_staffing_plan_overbooks_nobody_and_exceeds_no_plan(
     spark, medium_company, many_partitions
 ):
