@@ -3,13 +3,12 @@
 Its durations are already in seconds, and a report on a period reads only that period's months.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import UNDATED, month_label
-from hourbook.parameters import parse_date
+from hourbook.operators.filters import is_dated_in
+from hourbook.parameters import Period
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import output_root
@@ -50,12 +49,7 @@ class MonthlyEntries:
 
 def _is_in_month(month: str) -> Column:
     """A condition on the date itself, so that it reaches the Parquet scan or the database."""
-    if month == UNDATED:
-        return F.isnull("task_date")
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
-        raise ValueError(f"month must be written YYYY-MM or be {UNDATED!r}, got {month!r}")
-    first = F.lit(parse_date(f"{month}-01", "month"))
-    return F.col("task_date").between(first, F.last_day(first))
+    return F.isnull("task_date") if month == UNDATED else is_dated_in(Period.month(month))
 
 
 def load_timesheet_by_month(

@@ -1,6 +1,7 @@
 """Reporting periods, and the checks that job parameters go through."""
 
 import re
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -49,7 +50,18 @@ class Period:
     def year(cls, year: int) -> "Period":
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def month(cls, month: str | None) -> "Period":
+        """The days of a month written ``YYYY-MM``."""
+        if not isinstance(month, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
+            raise ValueError(f"month must be written YYYY-MM, got {month!r}")
+        first = parse_date(f"{month}-01", "month")
+        return cls(first, first.replace(day=monthrange(first.year, first.month)[1]))
+
     @classmethod
     def ending(cls, end: date, days: int) -> "Period":
         """The ``days`` days of which ``end`` is the last."""
         return cls(end - timedelta(days=days - 1), end)
+
+
+ALL_DAYS = Period(date.min, date.max)

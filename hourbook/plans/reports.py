@@ -4,7 +4,8 @@ Each is a function of DataFrames, and a job that publishes it under ``output``.
 id, so namesakes give rows that look alike, and those are never merged.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from hourbook.operators.aggregates import (
 from hourbook.operators.filters import active_users, billable_projects, in_period, is_dated_in
 from hourbook.operators.joins import project_managers, with_employee_name, with_project_seconds
 from hourbook.operators.skew import lookup
-from hourbook.parameters import DEFAULT_END, DEFAULT_START, DateLike, Period
+from hourbook.parameters import ALL_DAYS, DEFAULT_END, DEFAULT_START, DateLike, Period
 from hourbook.schemas import MEMBER
+from hourbook.session import together
 from hourbook.sinks.report import Report
 from hourbook.sources.tables import Source, Tables, open_tables
 from hourbook.workspace import materialize, output_root
@@ -141,12 +143,11 @@ def as_displayed(report: DataFrame, blanks: tuple[str, ...]) -> DataFrame:
 
 
 def report_project_summary(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, name: str = "project_summary"
 ) -> DataFrame:
     """Publish each project's attributes, manager and all-time hours, sorted by name."""
-    tables = open_tables(spark, source)
-    report = Report(spark, output_root(spark, output), "project_summary")
-    report.publish(project_summary(tables, tables.entries), ordered=True)
+    report = Report(spark, output_root(spark, output), name)
+    publish_reports(open_tables(spark, source), {"summary": report})
     return as_displayed(report.read(ordered=True), SUMMARY_BLANKS)
 
 
@@ -157,31 +158,30 @@ def report_employee_utilization(
     start: DateLike = DEFAULT_START,
     end: DateLike = DEFAULT_END,
     output: str | None = None,
+    name: str = "employee_utilization",
 ) -> DataFrame:
     """Publish each active employee's billable, non-billable and allocated time in a period."""
-    period = Period.parse(start, end)
-    tables = open_tables(spark, source)
-    rows = employee_utilization(tables, member_activity(in_period(tables.entries, period)))
-    report = Report(spark, output_root(spark, output), "employee_utilization").publish(rows)
+    period, report = Period.parse(start, end), Report(spark, output_root(spark, output), name)
+    publish_reports(open_tables(spark, source), {"utilization": report}, period)
     return as_displayed(report.read(), UTILIZATION_BLANKS)
 
 
 def report_project_billing(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, name: str = "project_billing"
 ) -> DataFrame:
     """Publish the legacy billing report, whose hours are multiplied by the assignment count."""
-    tables = open_tables(spark, source)
-    report = Report(spark, output_root(spark, output), "project_billing")
-    return report.publish(project_billing(tables, tables.entries)).read()
+    report = Report(spark, output_root(spark, output), name)
+    publish_reports(open_tables(spark, source), {"billing": report})
+    return report.read()
 
 
 def report_member_billing(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, name: str = "member_billing"
 ) -> DataFrame:
     """Publish the billing report to invoice from: true hours at each employee's own rate."""
-    tables = open_tables(spark, source)
-    report = Report(spark, output_root(spark, output), "member_billing")
-    return report.publish(member_billing(tables, tables.entries)).read()
+    report = Report(spark, output_root(spark, output), name)
+    publish_reports(open_tables(spark, source), {"member_billing": report})
+    return report.read()
 
 
 def report_refresh_all(
@@ -201,24 +201,51 @@ def report_refresh_all(
     applies to utilization only. After a failure every report is whole, old or new.
     """
     period = Period.parse(start, end)
-    names = (summary_name, utilization_name, billing_name)
-    if len(set(names)) < len(names):
-        raise ValueError(f"each report needs a destination of its own, got {names}")
-    root = output_root(spark, output)
-    summary, utilization, billing = reports = [Report(spark, root, name) for name in names]
-
-    tables = open_tables(spark, source)
-    inside = is_dated_in(period)
-    # Allocated time is reported only for the period, so it is not even parsed elsewhere.
-    allocated = F.when(inside, F.col("allocated_seconds"))
-    entries = tables.entries.withColumns({"in_period": inside, "allocated_seconds": allocated})
-    activity = materialize(member_activity(entries, "in_period"))
-    summary.publish(project_summary(tables, activity), ordered=True)
-    utilization.publish(employee_utilization(tables, activity.where("in_period")))
-    billing.publish(project_billing(tables, activity))
-
+    names = {"summary": summary_name, "utilization": utilization_name, "billing": billing_name}
+    reports = open_reports(spark, output_root(spark, output), names)
+    publish_reports(open_tables(spark, source), reports, period)
     counts = (
-        report.read().agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name, report in zip(names, reports)
+        report.read().agg(F.lit(report.name).alias("report"), F.count("*").alias("row_count"))
+        for report in reports.values()
     )
     return reduce(DataFrame.unionByName, counts)
+
+
+def open_reports(spark: SparkSession, root: str, names: Mapping[str, str]) -> dict[str, Report]:
+    """The destination of each kind of report, after checking that the names can be used."""
+    if len(set(names.values())) < len(names):
+        raise ValueError(f"each report needs a destination of its own, got {dict(names)}")
+    return {kind: Report(spark, root, name) for kind, name in names.items()}
+
+
+def publish_reports(
+    tables: Tables, reports: Mapping[str, Report], period: Period = ALL_DAYS
+) -> None:
+    """Publish reports by kind: "summary", "utilization", "billing" or "member_billing".
+
+    Several share one pass over the timesheet, and are then written at the same time.
+    """
+    work = tables.entries
+    if is_shared := len(reports) > 1:
+        inside = is_dated_in(period)
+        # Allocated time is reported only for the period, so it is not even parsed elsewhere.
+        allocated = F.when(inside, F.col("allocated_seconds"))
+        entries = work.withColumns({"in_period": inside, "allocated_seconds": allocated})
+        work = materialize(member_activity(entries, "in_period"))
+
+    def utilization() -> DataFrame:
+        if is_shared:
+            return employee_utilization(tables, work.where("in_period"))
+        return employee_utilization(tables, member_activity(in_period(work, period)))
+
+    makers = {
+        "summary": partial(project_summary, tables, work),
+        "utilization": utilization,
+        "billing": partial(project_billing, tables, work),
+        "member_billing": partial(member_billing, tables, work),
+    }
+    writes = (
+        partial(report.publish, makers[kind](), ordered=kind == "summary")
+        for kind, report in reports.items()
+    )
+    together(work.sparkSession, *writes)

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import strict_date
-from hourbook.operators.aggregates import member_activity, utilization_hours, utilization_totals
+from hourbook.functions.chance import hashed_bucket
+from hourbook.functions.dates import month_start, strict_date
+from hourbook.operators.aggregates import (
+    combined_utilization,
+    member_activity,
+    utilization_hours,
+    utilization_totals,
+)
 from hourbook.operators.filters import active_users, in_period
 from hourbook.parameters import TYPED_DATE, Period
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, Tables, open_tables
-from hourbook.workspace import output_root
+from hourbook.workspace import materialize, output_root
+
+# The stored table is divided into so many groups of requests, however many requests there are.
+REQUEST_GROUPS = 16
+
+# Employees meet the requests in so many slices, each of which can be a task of its own.
+USER_SLICES = 64
 
 
 def utilization_for_requests(
@@ -18,7 +30,7 @@ def utilization_for_requests(
 ) -> DataFrame:
     """Compute utilization for every requested period in one pass, setting invalid requests aside.
 
-    Each valid request replaces its own partition of ``utilization_by_request``; those of earlier
+    Each valid request replaces its own rows of ``utilization_by_request``; those of earlier
     requests stay. The others are published as ``rejected_requests``, each with its reason.
     """
     tables = open_tables(spark, source)
@@ -27,17 +39,23 @@ def utilization_for_requests(
     rejected = requests.where(F.isnotnull("reason")).select(*tables.requests.columns, "reason")
     Report(spark, root, "rejected_requests").publish(rejected)
 
-    valid = requests.where(F.isnull("reason"))
-    table = StoredTable(spark, f"{root}/utilization_by_request", partition_by="request_id")
-    request_ids = table.partitions_of(valid)
-    each_request = F.explode(F.lit(sorted(request_ids)).cast("array<bigint>"))
+    valid = requests.where(F.isnull("reason")).withColumn(
+        "request_group", hashed_bucket(REQUEST_GROUPS, "request_id")
+    )
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(USER_SLICES - 1))).alias("slice")
     rows = (
         active_users(tables.users)
-        .select(each_request.alias("request_id"), "user_id")
+        .select("user_id", hashed_bucket(USER_SLICES, "user_id").alias("slice"))
+        .join(valid.select("request_id", "request_group", every_slice), "slice")
         .join(_request_totals(tables, valid), ["request_id", "user_id"], "left")
+        .drop("slice")
     )
-    table.replace_partitions(rows, request_ids)
-    return table.read(request_ids)
+    table = StoredTable(spark, f"{root}/utilization_by_request", partition_by="request_group")
+    groups = table.partitions_of(valid)
+    if table.exists:
+        rows = rows.unionByName(table.read(groups).join(valid, "request_id", "left_anti"))
+    table.replace_partitions(rows, groups)
+    return table.read(groups).join(valid, "request_id", "left_semi").drop("request_group")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -60,61 +78,47 @@ def _request_totals(tables: Tables, requests: DataFrame) -> DataFrame:
     The ends of all periods cut the calendar into segments, of which a request covers only whole
     ones. Entries are summed per segment once, and overlapping requests share those sums.
     """
-    covered = _covered_segments(requests)
-    days = (
-        covered.select("segment", "segment_end")
-        .distinct()
-        .select("segment", F.explode(F.sequence("segment", "segment_end")).alias("task_date"))
-    )
+    covered = materialize(_covered_segments(requests))
+    segments = covered.select("month", "segment", "segment_end").distinct()
     first, last = requests.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
     entries = in_period(tables.entries, Period.parse(first, last)) if first else tables.entries
-    # Segments do not overlap, so this is at most one row per day of the years 1 to 9999.
-    activity = member_activity(entries.join(F.broadcast(days), "task_date"), "segment")
-    return (
-        utilization_totals(activity, tables.projects, "segment")
-        .join(covered, "segment")
-        .groupBy("request_id", "user_id")
-        .agg(
-            F.sum("billable_seconds").alias("billable_seconds"),
-            F.sum("non_billable_seconds").alias("non_billable_seconds"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("allocated_seconds").alias("allocated_seconds"),
-        )
-        .select(
-            "request_id",
-            "user_id",
-            *utilization_hours(),
-            "first_date",
-            "last_date",
-            "allocated_seconds",
-        )
+    entries = (
+        entries.withColumn("month", month_start())
+        .join(segments, "month")
+        .where(F.col("task_date").between(F.col("segment"), F.col("segment_end")))
+    )
+    totals = utilization_totals(member_activity(entries, "segment"), tables.projects, "segment")
+    key = ["request_id", "user_id"]
+    return combined_utilization(totals.join(covered, "segment"), *key).select(
+        *key, *utilization_hours(), "first_date", "last_date", "allocated_seconds"
     )
 
 
 def _covered_segments(requests: DataFrame) -> DataFrame:
     """One row per request and segment that it covers. A segment is named by its first day.
 
-    Periods are cut at every new year first, so that each year's segments can be found on their own.
+    Periods are cut at every new month first, so an entry finds its segment among 31 at most.
     """
+    further = F.months_between(month_start("end"), month_start("start")).cast("int")
     pieces = (
         requests.where(F.col("start") <= F.col("end"))
-        .withColumn("year", F.explode(F.sequence(F.year("start"), F.year("end"))))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), further)))
+        .withColumn("month", F.add_months(month_start("start"), F.col("step")))
         .select(
             "request_id",
-            "year",
-            F.greatest("start", F.make_date("year", F.lit(1), F.lit(1))).alias("start"),
-            F.least("end", F.make_date("year", F.lit(12), F.lit(31))).alias("end"),
+            "month",
+            F.greatest("start", "month").alias("start"),
+            F.least("end", F.last_day("month")).alias("end"),
         )
     )
-    next_cut = F.lead("segment").over(Window.partitionBy("year").orderBy("segment"))
+    next_cut = F.lead("segment").over(Window.partitionBy("month").orderBy("segment"))
     segments = (
-        pieces.select("year", F.explode(F.array("start", F.date_add("end", 1))).alias("segment"))
+        pieces.select("month", F.explode(F.array("start", F.date_add("end", 1))).alias("segment"))
         .distinct()
         .withColumn("segment_end", F.date_sub(next_cut, 1))
     )
     return (
-        pieces.join(segments, "year")
+        pieces.join(segments, "month")
         .where(F.col("segment").between(F.col("start"), F.col("end")))
-        .select("request_id", "segment", "segment_end")
+        .select("request_id", "month", "segment", "segment_end")
     )

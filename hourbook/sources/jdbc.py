@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from hourbook.parameters import require_positive
 from hourbook.schemas import SCHEMAS, conform
 
-_DAY_COUNTS = "SELECT task_date, COUNT(*) AS entries FROM timesheet GROUP BY task_date"
+_DAY_COUNTS = (
+    "SELECT CAST(task_date AS DATE) AS task_day, COUNT(*) AS entries "
+    "FROM timesheet GROUP BY CAST(task_date AS DATE)"
+)
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,22 @@ class Database:
             key = "user_id" if "user_id" in schema.names else schema.names[0]
             return self._read(spark, name, schema, **self._id_ranges(spark, name, key))
         # One row per calendar day, however many entries there are.
-        days = self.read_query(spark, _DAY_COUNTS, "task_date date, entries bigint").collect()
-        return self._read(spark, name, schema, predicates=balanced_slices(dict(days), self.slices))
+        days = self.read_query(spark, _DAY_COUNTS, "task_day date, entries bigint").collect()
+        ((_, date_type),) = self.read_query(spark, "SELECT task_date FROM timesheet").dtypes
+        slices = balanced_slices(dict(days), self.slices, date_type.startswith("timestamp"))
+        return self._read(spark, name, schema, predicates=slices)
 
     def read_query(
-        self, spark: SparkSession, query: str, schema: StructType | str, slice_by: str | None = None
+        self,
+        spark: SparkSession,
+        query: str,
+        schema: StructType | str | None = None,
+        slice_by: str | None = None,
     ) -> DataFrame:
         """Have the database evaluate ``query``, and load only its result, typed as ``schema``.
 
-        A large result is read in parallel if ``slice_by`` names one of its integer columns.
+        Without a schema, names and types are the database's. A large result is read in parallel if
+        ``slice_by`` names one of its integer columns.
         """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         result = f"({query}) query_result"
@@ -62,17 +72,24 @@ class Database:
         return dict(column=column, lowerBound=low, upperBound=high, numPartitions=self.slices)
 
     def _read(
-        self, spark: SparkSession, table: str, schema: StructType, **slicing: Any
+        self, spark: SparkSession, table: str, schema: StructType | None, **slicing: Any
     ) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        if schema is None:
+            return spark.read.jdbc(self.url, table, properties=properties, **slicing)
         # Asking for the declared types up front matters. Left to itself, JDBC turns a TIME into a
-        # time of day, which cannot hold 25:00:00, and a one-digit flag into a boolean.
-        declared = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
-        properties = {"fetchsize": "10000", **self.options, "customSchema": declared}
+        # time of day, which cannot hold 25:00:00, and a one-digit flag into a boolean. Dates are
+        # cast afterwards, or a filter pushed down to a DATETIME would cut its last day at midnight.
+        types = {column.name: column.dataType.simpleString() for column in schema}
+        declared = (f"{name} {kind}" for name, kind in types.items() if kind != "date")
+        properties["customSchema"] = ", ".join(declared)
         rows = spark.read.jdbc(self.url, table, properties=properties, **slicing)
         return conform(rows, schema, table)
 
 
-def balanced_slices(entries_per_day: Mapping[date | None, int], slices: int) -> list[str]:
+def balanced_slices(
+    entries_per_day: Mapping[date | None, int], slices: int, has_times: bool = False
+) -> list[str]:
     """SQL conditions that cut the timesheet into parts of about equal size.
 
     Even steps between the first and last date would not do: one mistyped year leaves nearly all
@@ -84,7 +101,7 @@ def balanced_slices(entries_per_day: Mapping[date | None, int], slices: int) ->
     cuts, sizes = [], [0]
     for day in sorted(day for day in entries_per_day if day is not None):
         if sizes[-1] and sizes[-1] + entries_per_day[day] / 2 > target:
-            cuts.append(f"{{d '{day.isoformat()}'}}")
+            cuts.append(f"{{ts '{day} 00:00:00'}}" if has_times else f"{{d '{day}'}}")
             sizes.append(0)
         sizes[-1] += entries_per_day[day]
 

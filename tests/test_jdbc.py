@@ -1,5 +1,6 @@
 """Reading from a database: an embedded Derby inside Spark's own process, with no server."""
 
+import json
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,9 +9,12 @@ from uuid import uuid4
 import pytest
 
 from hourbook import Database, open_tables
+from hourbook.cli import main
 from hourbook.loading.extract import SOURCE_TABLES, extract_source_tables
 from hourbook.plans.reports import report_member_billing
+from hourbook.plans.steps import filter_date_range
 from hourbook.schemas import SCHEMAS
+from hourbook.sinks.report import Report
 from hourbook.sources.jdbc import balanced_slices
 from tests.comparison import as_text
 from tests.tables import entry, worked_example
@@ -113,3 +117,32 @@ def test_a_missing_column_or_database_stops_the_extract_before_it_writes(spark,
 def test_connection_settings_stay_out_of_logs():
     # The password is made up for the test.
     assert "opensesame" not in repr(Database("jdbc:x:y?p=opensesame", {"password": "opensesame"}))
+
+
+def test_a_period_takes_in_the_whole_last_day_of_a_datetime_column(spark):
+    times = ["01-09 23:59:59", "01-10 00:00:00", "01-31 18:30:00", "02-01 00:00:00"]
+    rows = {"timesheet": [entry(1, n, f"2024-{time}") for n, time in enumerate(times)]}
+    source = Database(embedded_database(spark, rows, task_date="timestamp"), slices=2)
+    found = filter_date_range(spark, source, start="2024-01-10", end="2024-01-31").collect()
+    assert sorted(row[1:3] for row in found) == [(1, date(2024, 1, 10)), (2, date(2024, 1, 31))]
+
+
+def test_any_query_can_be_published_and_a_bad_one_changes_nothing(spark, database, tmp_path):
+    settings, output = tmp_path / "database.json", str(tmp_path / "reports")
+    settings.write_text(json.dumps({"url": database.url}))
+
+    def publish(query):
+        where = ["--output", output, "--name", "Rate card"]
+        main(["publish_query", "--database", str(settings), "--query", query, *where])
+
+    rates = 'SELECT user_id, hourly_rate AS "rate p.h." FROM project_user_mapping WHERE user_id '
+    publish(rates + "> 2")
+    with pytest.raises(Exception, match="NOWHERE"):
+        publish("SELECT * FROM nowhere")
+    cells = Report(spark, output, "Rate card").read_csv()
+    assert cells.columns == ["USER_ID", "rate p.h."]
+    assert sorted(cells.collect()) == [("3", ""), ("4", "90.00")]
+
+    publish(rates + "> 99")
+    (sheet,) = Path(output, "Rate card/csv").glob("*.csv")
+    assert sheet.read_text() == '"USER_ID","rate p.h."\n'

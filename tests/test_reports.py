@@ -12,6 +12,7 @@ from hourbook.plans import reports
 from hourbook.plans.pages import project_summary_pages
 from hourbook.plans.requests import utilization_for_requests
 from hourbook.plans.steps import sort_projects_by_name
+from hourbook.plans.workbook import Workbook, publish_report_workbook
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import StoredTable
 from tests.comparison import as_text
@@ -184,3 +185,45 @@ def test_each_request_replaces_only_its_own_output(spark, tmp_path, output):
     reason = "start date is missing; end date is not a real date written YYYY-MM-DD"
     rejected = Report(spark, output, "rejected_requests").read()
     assert rejected.collect() == [(3, None, "2024-02-30", reason)]
+
+
+def test_a_request_may_span_the_whole_calendar(spark, tmp_path):
+    requests = [(1, "0001-01-01", "9999-12-31"), (2, "2024-01-31", "2024-02-01")]
+    source = write_tables(tmp_path, **worked_example(), report_requests=requests)
+    ada = utilization_for_requests(spark, source).where("user_id = 1")
+    assert as_text(ada.select("request_id", "billable_hours")) == Counter(
+        [("1", "4.5000"), ("2", "2.5000")]
+    )
+
+
+def test_a_report_run_alone_goes_where_the_full_refresh_put_it(spark, example, output):
+    reports.report_refresh_all(spark, example, output=output, utilization_name="Staff hours")
+    february = {"start": "2024-02-01", "end": "2024-02-29", "output": output}
+    reports.report_employee_utilization(spark, example, name="Staff hours", **february)
+    report = Report(spark, output, "Staff hours")
+    assert report.version == 2 and Report(spark, output, "project_summary").version == 1
+    assert sorted(row[1] for row in report.read_csv().collect()) == ["", "", "", "1.0000"]
+
+
+def test_a_workbook_shows_the_last_period_only(spark, example, output):
+    contents = sorted(publish_report_workbook(spark, example, output=output).collect())
+    assert [(row.destination, row.row_count, row.hours and str(row.hours)) for row in contents] == [
+        ("Billing", 3, "11.6667"),
+        ("Member billing", 5, "6.5000"),
+        ("Projects", 4, "33.8333"),
+        ("Staff hours", 4, None),
+    ]
+    for row in contents:
+        sheet = next(Path(output, row.destination, "csv").glob("*.csv"))
+        assert sheet.read_text("utf-8").splitlines()[0].replace('"', "") == row.header
+
+
+@pytest.mark.parametrize(
+    "wrong", [{"member_billing_name": ""}, {"billing_name": None}, {"next_end": "2024-06-31"}]
+)
+def test_a_workbook_checks_names_and_dates_before_it_writes(spark, example, output, wrong):
+    with pytest.raises(ValueError):
+        publish_report_workbook(spark, example, output=output, **wrong)
+    with pytest.raises(ValueError, match="no destination"):
+        Workbook(spark, output, {"summary": "A"}).publish(example, ["billing"], **JANUARY)
+    assert not Path(output).exists()

@@ -6,10 +6,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import hypothesis
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import strategies as st
+from pyarrow.csv import read_csv
 from pyspark.sql import functions as F
 
+from hourbook.files import Folder
+from hourbook.sinks import report as report_module
 from hourbook.sinks import table as table_module
 from hourbook.sinks.report import Report
 from hourbook.sinks.table import KeyedTable, StoredTable
@@ -76,10 +80,52 @@ def test_a_failed_write_keeps_the_previous_report(spark, output):
         Report(spark, output, "report").publish(failing(spark))
     assert ids(Report(spark, output, "report").read_csv()) == [0, 1, 2]
 
-    Report(spark, output, "report").publish(numbers(spark, 1))
-    destination = Destination(spark, f"{output}/report")
-    assert destination.version == 2
-    assert len(destination.unused_folders()) == 2
+    assert [path.name for path in Path(output).iterdir()] == ["report"]
+    assert Report(spark, output, "report").publish(numbers(spark, 1)).version == 2
+
+
+def stored_ids(folder):
+    """The ids in every Parquet file under a folder, and those in every CSV file."""
+    tables = [pq.read_table(path) for path in Path(folder).rglob("*.parquet")]
+    sheets = [read_csv(path) for path in Path(folder).rglob("*.csv")]
+    return [sorted(n for file in form for n in file["id"].to_pylist()) for form in (tables, sheets)]
+
+
+def test_a_report_stays_at_one_place_and_nothing_of_the_old_one_does(spark, output):
+    for count in (50, 3):
+        report = Report(spark, output, "Staff hours").publish(numbers(spark, count))
+        assert report.csv_path == f"{output}/Staff hours/csv"
+        assert stored_ids(output) == [list(range(count))] * 2
+
+
+def test_the_report_of_an_earlier_run_is_set_aside_and_not_destroyed(spark, output, monkeypatch):
+    Report(spark, output, "report").publish(numbers(spark, 5))
+    monkeypatch.setattr(report_module, "_own_publications", set())
+    report = Report(spark, output, "report").publish(numbers(spark, 2))
+    assert stored_ids(f"{output}/report") == [[0, 1]] * 2
+    assert list(map(stored_ids, report.superseded_folders())) == [[[0, 1, 2, 3, 4]] * 2]
+
+
+def test_a_failed_swap_puts_the_previous_report_back(spark, output, monkeypatch):
+    report, move = Report(spark, output, "report").publish(numbers(spark, 2)), Folder.move
+
+    def refuse_drafts(folder, name, new_name):
+        if name.startswith("scratch"):
+            raise OSError("refused")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", refuse_drafts)
+    with pytest.raises(OSError, match="refused"):
+        report.publish(numbers(spark, 9))
+    assert ids(report.read_csv()) == [0, 1]
+
+
+def test_a_folder_that_is_no_report_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/mine.txt").write_text("mine")
+    with pytest.raises(OSError, match="cannot move"):
+        Report(spark, str(tmp_path), "notes").publish(numbers(spark, 1))
+    assert [path.name for path in tmp_path.rglob("*")] == ["notes", "mine.txt"]
 
 
 def test_the_latest_version_is_found_past_a_thousand_and_past_a_draft(spark, output):
@@ -154,6 +200,17 @@ def test_upserts_and_deletes_act_like_a_dictionary(spark, output, monkeypatch):
     assert table.read(matching=spark.sql("SELECT 2L AS key")).collect() == [(2, 5)]
 
 
+def test_only_the_touched_parts_of_a_keyed_table_are_read_and_folded(spark, output, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PIECES", 2)
+    table = KeyedTable(spark, output, ["id"], part=F.col("id") % 3)
+    for count in (9, 1, 1):
+        table.upsert(numbers(spark, count))
+    assert ids(table.read()) == list(range(9))
+    assert all("key_part=0" in file for file in table.read(numbers(spark, 1)).inputFiles())
+    assert StoredTable(spark, output).partitions(written_after=1) == {"0"}
+    assert len(Destination(spark, output).unused_folders()) == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(numbers(spark, 3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
