@@ -18,7 +18,9 @@ from hourbook.network import communities, components, rank, similar_teams
 from hourbook.plans import (
     attendance,
     billing,
+    closing,
     estimates,
+    overhead,
     pages,
     portfolio,
     projects,
@@ -27,6 +29,7 @@ from hourbook.plans import (
     requests,
     steps,
     utilization,
+    workbook,
 )
 from hourbook.streaming import changes, entries, plan_alerts, turnaround
 
@@ -38,6 +41,7 @@ _ALL = (
     reports.report_project_billing,
     reports.report_member_billing,
     reports.report_refresh_all,
+    workbook.publish_report_workbook,
     pages.project_summary_pages,
     requests.utilization_for_requests,
     steps.select_project_attributes,
@@ -75,6 +79,8 @@ _ALL = (
     billing.billing_overcount_by_project,
     billing.sow_consumption,
     billing.closed_month_restatements,
+    closing.close_billing_month,
+    overhead.allocate_overhead_hours,
     projects.project_budget_burn,
     projects.project_overrun_dates,
     projects.classification_rollup,

@@ -14,8 +14,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from hourbook.catalog import JOBS, Job
+from hourbook.loading.differences import compare_extracts
 from hourbook.loading.months import MonthlyEntries
 from hourbook.parameters import DateLike, parse_date
+from hourbook.plans.workbook import publish_query
 from hourbook.session import build_session
 from hourbook.sinks.report import Report
 from hourbook.sinks.versions import Destination
@@ -23,14 +25,21 @@ from hourbook.sources.jdbc import Database
 from hourbook.sources.tables import open_tables
 from hourbook.streaming import Feed
 
+COMPARE_EXTRACTS = "compare_extracts"
 DESCRIBE = "describe"
+PUBLISH_QUERY = "publish_query"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"hourbook {options.command}")
     if options.command == DESCRIBE:
-        _describe(Destination(spark, options.destination))
+        _describe(spark, options.destination)
+    elif options.command == COMPARE_EXTRACTS:
+        compare_extracts(spark, options.older, options.newer, output=options.output).show()
+    elif options.command == PUBLISH_QUERY:
+        where = {name: getattr(options, name) for name in ("output", "name", "slice_by")}
+        publish_query(spark, options.database, options.query, **where).read().show()
     else:
         _run(spark, JOBS[options.command], options)
 
@@ -46,6 +55,17 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
     describe = commands.add_parser(DESCRIBE, help="List an output's current and unused folders.")
     describe.add_argument("destination", help="the folder of a report or stored table")
+
+    compare = commands.add_parser(COMPARE_EXTRACTS, help="Store what differs between two extracts.")
+    for flag in ("--older", "--newer", "--output"):
+        compare.add_argument(flag, required=True, metavar="FOLDER")
+
+    query = commands.add_parser(PUBLISH_QUERY, help=inspect.getdoc(publish_query).splitlines()[0])
+    query.add_argument("--database", type=_database, required=True, metavar="FILE")
+    query.add_argument("--query", required=True, help="a SELECT in the database's own dialect")
+    query.add_argument("--output", required=True, metavar="FOLDER")
+    query.add_argument("--name", required=True, help="the report's destination under the output")
+    query.add_argument("--slice-by", metavar="COLUMN", help="an integer column to read in parts by")
     return parser
 
 
@@ -121,6 +141,15 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     result.show()
 
 
-def _describe(destination: Destination) -> None:
-    folders = {"current": destination.current_folders(), "unused": destination.unused_folders()}
-    print(json.dumps({"version": destination.version, **folders}, indent=2))
+def _describe(spark: SparkSession, path: str) -> None:
+    table = Destination(spark, path)
+    if table.version:
+        version, current, unused = table.version, table.current_folders(), table.unused_folders()
+    else:
+        root, _, name = path.rstrip("/").rpartition("/")
+        report = Report(spark, root or ".", name)
+        if not report.version:
+            raise FileNotFoundError(f"nothing has been published to {path}")
+        version, unused = report.version, report.superseded_folders()
+        current = [report.table_path, report.csv_path]
+    print(json.dumps({"version": version, "current": current, "unused": unused}, indent=2))

@@ -6,6 +6,7 @@ import pytest
 
 from hourbook import Period, open_tables
 from hourbook.definitions import sql_definition
+from hourbook.loading.differences import compare_extracts
 from hourbook.loading.merges import (
     merge_rate_changes,
     merge_timesheet_changes,
@@ -15,6 +16,7 @@ from hourbook.loading.months import MonthlyEntries, load_timesheet_by_month
 from hourbook.loading.uploads import ingest_timesheet_uploads
 from hourbook.operators.filters import in_period
 from hourbook.plans.billing import monthly_invoice_lines
+from hourbook.plans.closing import InvoiceRegister, close_billing_month
 from hourbook.plans.reports import report_employee_utilization
 from hourbook.sinks.table import StoredTable
 from tests.comparison import as_text, assert_matches_sql, executed_plan
@@ -147,3 +149,62 @@ def test_invoice_lines_use_each_days_rate_and_a_rerun_doubles_none(spark, tmp_pa
         ("1", "1", "2024-01-01", "4.0000", "2.0000", "200.000000"): 1,
         ("1", "1", "2024-02-01", "1.0000", "1.0000", None): 1,
     }
+
+
+def test_loading_the_same_uploads_again_writes_nothing(spark, messy, output):
+    for _ in range(2):
+        ingest_timesheet_uploads(spark, messy, output=output)
+    assert StoredTable(spark, f"{output}/uploaded_entries").version == 1
+
+
+def test_a_close_settles_earlier_months_and_replaces_only_its_own(spark, tmp_path, output):
+    december, at = entry(1, 1, "2024-12-30", "2:00:00"), "2025-01-20 10:00"
+    source = write_tables(
+        tmp_path / "source",
+        user_details=[user(1), user(2)],
+        project_details=[project(1), project(2), project(3, billable=0)],
+        timesheet=[december, entry(2, 1, "2024-12-30"), entry(1, 1, "2025-01-31")],
+        timesheet_changes=[
+            change(1, at, old=december, new=entry(1, 1, "2024-12-30", "0:30:00")),
+            change(2, at, old=december),
+            *[change(3, at, new=entry(1, 2, "2025-01-01", "3:00:00"))] * 2,
+            change(4, at, new=entry(1, 1, "2025-02-01")),
+            change(5, at, new=entry(3, 1, "2025-01-10")),
+            change(6, at, new=entry(1, 99, "2025-01-10")),
+        ],
+        rate_changes=[(1, 1, 1, "2024-01-01", "100"), (2, 1, 1, "2025-01-15", "120")],
+    )
+    close_billing_month(spark, source, month="2024-12", output=output)
+    with stop_before_commit("invoice_register"), pytest.raises(Stopped):
+        close_billing_month(spark, source, output=output)
+    assert InvoiceRegister(spark, output).lines("2025-01").isEmpty()
+
+    for _ in range(2):
+        invoices = close_billing_month(spark, source, output=output)
+    assert invoices.collect() == [(1, 4, 3, 120, -150, -30)]
+    register = InvoiceRegister(spark, output)
+    assert register.invoices("2024-12").count() == 2
+    assert as_text(register.lines("2025-01")) == Counter(
+        [
+            ("1", "1", "2024-12-01", "-1.5000", "0.0000", "-150.000000"),
+            ("1", "1", "2025-01-01", "1.0000", "0.0000", "120.000000"),
+            ("1", "2", "2025-01-01", "3.0000", "3.0000", "0.000000"),
+        ]
+    )
+    with pytest.raises(ValueError, match="month must be"):
+        close_billing_month(spark, source, month="2025-13", output=output)
+
+
+def test_extracts_differ_by_copies_of_whole_rows(spark, tmp_path, output):
+    same, blank, edited = entry(1, 1), entry(None, None, None, None), entry(2, 1)
+    older = write_tables(tmp_path / "older", timesheet=[same, blank, blank, blank, edited])
+    respelled = entry(2, 1, worked="1:00:00")
+    newer = write_tables(tmp_path / "newer", timesheet=[blank, same, respelled])
+    for _ in range(2):
+        differences = compare_extracts(spark, older, newer, output=output)
+    assert as_text(differences.select("task_hours", "op", "copies")) == Counter(
+        [(None, "delete", "2"), ("01:00:00", "delete", "1"), ("1:00:00", "insert", "1")]
+    )
+    assert compare_extracts(spark, older, older, output=output).isEmpty()
+    with pytest.raises(ValueError, match="lacks the column"):
+        compare_extracts(spark, older, {"timesheet": spark.range(1)}, output=output)
