@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -17,6 +18,9 @@ from hourbook.llm.texts import Texts, is_space
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+# A Python worker remembers the ids of the words that it met last, up to so many bytes of words.
+REMEMBERED_BYTES = 12 << 20
+
 _WORDS_PER_SEQUENCE = 128
 _SEQUENCES_PER_CALL = 64
 
@@ -54,7 +58,8 @@ class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A byte-level tokenizer never merges across the end of a word, and most words of a batch are
-    repeats. For such a tokenizer each distinct word is encoded once, which is several times faster.
+    repeats. For such a tokenizer only the distinct words that were not met lately are encoded,
+    which is several times faster.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -67,6 +72,7 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+        self._memory = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: Texts, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, with ``end_id`` after each text if given, and each text's offsets."""
@@ -88,18 +94,34 @@ class Encoder:
     def _by_distinct_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         bounds = pre_token_bounds(texts)
         words = Texts(texts.data, bounds).column(pa.binary()).dictionary_encode()
-        distinct = Texts.of(words.dictionary)
-
-        # A call per word is slow, so words are strung together wherever one ends before the next.
-        breaks = ~_word_ends(distinct.data)[distinct.offsets]
-        breaks[::_WORDS_PER_SEQUENCE] = True
-        ids, _ = self._one_by_one(Texts(distinct.data, distinct.offsets[breaks]))
-        id_offsets = offsets_of(self._token_bytes[ids]).searchsorted(distinct.offsets)
-
-        encoded = list_column(id_offsets, ids).take(words.indices)
+        encoded = self._recall_or_encode(words.dictionary).take(words.indices)
         offsets = encoded.offsets.to_numpy()[bounds.searchsorted(texts.offsets)]
         return encoded.values.to_numpy(), offsets.astype(np.int64)
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        known, known_ids = self._memory
+        met = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
+        sources = np.full(len(words), -1)
+        sources[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, self._encode_words(words.take(new))]).take(sources)
+
+        older = pa.array(met < 0)
+        known = pa.concat_arrays([words, known.filter(older)])
+        known_ids = pa.concat_arrays([ids, known_ids.filter(older)])
+        count = Texts.of(known).offsets.searchsorted(REMEMBERED_BYTES, "right") - 1
+        self._memory = known[:count], known_ids[:count]
+        return ids
+
+    def _encode_words(self, column: pa.Array) -> pa.ListArray:
+        """A call per word is slow, so words are strung together where one ends before the next."""
+        words = Texts.of(column)
+        breaks = ~_word_ends(words.data)[words.offsets]
+        breaks[::_WORDS_PER_SEQUENCE] = True
+        ids, _ = self._one_by_one(Texts(words.data, words.offsets[breaks]))
+        return list_column(offsets_of(self._token_bytes[ids]).searchsorted(words.offsets), ids)
+
 
 def pre_token_bounds(texts: Texts) -> np.ndarray:
     """The distinct byte offsets at which a text starts or ends, or a word is followed by space."""

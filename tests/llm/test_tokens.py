@@ -50,6 +50,14 @@ def test_a_batch_gets_the_ids_of_its_texts(name, texts):
     assert found == [[*plain_ids(text, name), 7] for text in texts]
 
 
+def test_ids_stay_right_while_remembered_words_come_and_go(monkeypatch):
+    monkeypatch.setattr("hourbook.llm.encoding.REMEMBERED_BYTES", 900)
+    for seed in (1, 1, 2, 3, 1, 2):
+        text = prose(seed, 80)
+        ids, _ = encoder("byte_bpe_50k.json").encode(Texts.of(pa.array([text])))
+        assert ids.tolist() == plain_ids(text)
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_odd_rows_come_back_from_the_store(spark, many_partitions, output, encoding):
     store = TokenStore(spark, output)
