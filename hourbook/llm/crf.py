@@ -6,12 +6,13 @@ untagged ends around each text, every transition matrix reduces to this one numb
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+from hourbook.llm.arrays import offsets_of
 from hourbook.llm.words import Words, index_in
 
 # The parts of a word that are its features beside the whole, the most telling first.
@@ -21,23 +22,54 @@ SUFFIX_LENGTHS = (5,)
 # Log-odds beyond this are certainty in double precision; clipping there prevents overflow.
 _CERTAIN = 40.0
 
+_TEXTS_PER_STEP = 64
 
-def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A row of feature hashes per distinct word, 0 where it is too short, and each word's row."""
-    distinct = pa.array(words.hashes).dictionary_encode()
-    rows = distinct.indices.to_numpy().astype(np.intp)
-    examples = np.empty(len(distinct.dictionary), np.intp)
-    examples[rows] = np.arange(len(words))
-    starts, ends = words.starts[examples], words.ends[examples]
 
-    parts = [(starts, ends, 0)]
-    parts += [(starts, np.minimum(starts + size, ends), size) for size in PREFIX_LENGTHS]
-    parts += [(np.maximum(ends - size, starts), ends, size) for size in SUFFIX_LENGTHS]
-    features = [
-        (words.rolling.between(first, end) + kind) * (end - first >= size)
-        for kind, (first, end, size) in enumerate(parts)
-    ]
-    return np.column_stack(features), rows
+@dataclass(frozen=True)
+class Chains:
+    """Texts as chains of words with features. Text ``t`` has the words from ``offsets[t]`` on.
+
+    ``table`` has a row of feature hashes for each distinct word, beginning with that of the whole
+    word and with 0 where it is too short. Word ``i`` has the row ``rows[i]``.
+    """
+
+    table: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "Chains":
+        rows, examples = _distinct(words.hashes)
+        starts, ends = words.starts[examples], words.ends[examples]
+        parts = [(starts, ends, 0)]
+        parts += [(starts, np.minimum(starts + size, ends), size) for size in PREFIX_LENGTHS]
+        parts += [(np.maximum(ends - size, starts), ends, size) for size in SUFFIX_LENGTHS]
+        features = [
+            (words.rolling.between(first, end) + kind) * (end - first >= size)
+            for kind, (first, end, size) in enumerate(parts)
+        ]
+        return cls(np.column_stack(features), rows, words.offsets)
+
+    @classmethod
+    def of_texts(cls, texts: Sequence[str]) -> "Chains":
+        """Read a few texts at a time, since characters take far more memory than their words."""
+        firsts = range(0, len(texts) + 1, _TEXTS_PER_STEP)
+        parts = [cls.of(Words(texts[first : first + _TEXTS_PER_STEP])) for first in firsts]
+        table = np.concatenate([part.table for part in parts])
+        _, examples, merged = np.unique(table[:, 0], return_index=True, return_inverse=True)
+        first_rows = offsets_of(np.array([len(part.table) for part in parts]))
+        rows = np.concatenate([merged[part.rows + first] for part, first in zip(parts, first_rows)])
+        lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(table[examples], rows, offsets_of(lengths))
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct hashes: give each one's number, and a position for each number."""
+    encoded = pa.array(hashes).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    examples = np.empty(len(encoded.dictionary), np.intp)
+    examples[numbers] = np.arange(len(hashes))
+    return numbers, examples
 
 
 class ForwardBackward:
@@ -101,18 +133,18 @@ class Tagger:
     coupling: float
 
     @classmethod
-    def fit(cls, words: Words, tags: np.ndarray, penalty: float = 1.0) -> "Tagger":
+    def fit(cls, words: Chains, tags: np.ndarray, penalty: float = 1.0) -> "Tagger":
         """Maximize the likelihood of ``tags``, less ``penalty`` times half the squared weights.
 
         Only features of tagged words get a weight; all other words share the bias.
         """
-        table, rows = word_features(words)
+        table, rows = words.table, words.rows
         features = np.setdiff1d(table[np.unique(rows[tags])], np.zeros(1, np.uint64))
         if not len(features):
             return cls(features, np.zeros(0), -_CERTAIN, 0.0)
         numbers = index_in(table.ravel(), features).reshape(table.shape)
         holders, held = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0]
-        coupled = ~np.isin(np.arange(1, len(words)), words.offsets)
+        coupled = ~np.isin(np.arange(1, len(rows)), words.offsets)
 
         def counts(singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
             by_feature = np.bincount(held, np.bincount(rows, singles)[holders])
@@ -127,7 +159,7 @@ class Tagger:
             expected = counts(chain.marginals(), chain.pair_marginals())
             # What inference clips off still counts, or overshooting would look like progress.
             log_partition = chain.log_partition() + (potentials - _CERTAIN).clip(0).sum()
-            log_partition += max(theta[-1] - _CERTAIN, 0) * len(words)
+            log_partition += max(theta[-1] - _CERTAIN, 0) * len(rows)
             value = log_partition - theta @ observed + theta @ (penalties * theta) / 2
             return value, expected - observed + penalties * theta
 
@@ -135,9 +167,9 @@ class Tagger:
         theta = minimize(loss, start, 1 / np.sqrt(observed + 1))
         return cls(features, theta[:-2], float(theta[-2]), float(theta[-1]))
 
-    def marginals(self, words: Words) -> np.ndarray:
+    def marginals(self, words: Chains) -> np.ndarray:
         """The probability that each word lies in a span."""
-        table, rows = word_features(words)
+        table, rows = words.table, words.rows
         weights = np.append(self.weights, 0.0)[index_in(table.ravel(), self.features)]
         potentials = (weights.reshape(table.shape).sum(axis=1) + self.bias)[rows]
         return ForwardBackward(potentials, self.coupling, words.offsets).marginals()

@@ -3,8 +3,7 @@
 import numpy as np
 
 from hourbook.llm.arrays import offsets_of, owners_of
-from hourbook.llm.crf import word_features
-from hourbook.llm.words import Words
+from hourbook.llm.crf import Chains
 
 # A cue is at least so many times as frequent in marked texts as in the others.
 CUE_ENRICHMENT = 8.0
@@ -18,7 +17,7 @@ _NEARLY_BEST = 0.9
 _LEAST_GAIN = 0.1
 
 
-def tag_by_cues(words: Words, marked: np.ndarray) -> np.ndarray:
+def tag_by_cues(words: Chains, marked: np.ndarray) -> np.ndarray:
     """In the ``marked`` texts, tag the words that carry a cue.
 
     A cue is a word, stem or ending that is significantly enriched in the marked texts. Cues are
@@ -26,10 +25,10 @@ def tag_by_cues(words: Words, marked: np.ndarray) -> np.ndarray:
     word already taken. Each also halves the say of the texts that it explains, so words that merely
     go with a few marked texts lose out to the cues that these share with others.
     """
-    tags, owners = np.zeros(len(words), bool), owners_of(words.offsets)
+    tags, owners = np.zeros(len(words.rows), bool), owners_of(words.offsets)
     if marked[owners].all() or not marked[owners].any():
         return tags
-    table, rows = word_features(words)
+    table, rows = words.table, words.rows
     # Rarer words could never pass, so they do not count among those tested.
     test = _EnrichmentTest(marked[owners].mean(), (np.bincount(rows) > CUE_REPEATS).sum() + 1)
     places, cues, misses = zip(*(_candidates(own, rows, owners, marked, test) for own in table.T))

@@ -1,6 +1,6 @@
 """64-bit hashes of very many slices of one array at a time."""
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -9,6 +9,9 @@ from hourbook.llm.arrays import eight_byte_view, offsets_of, ranges
 # The golden ratio as a 64-bit fraction. It is odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
+# So many powers of the base, enough for a usual batch, stay in memory between calls.
+_KEPT_POWERS = 1 << 19
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -26,7 +29,8 @@ class RollingHash:
     """
 
     def __init__(self, values: np.ndarray) -> None:
-        powers, self._inverses = _powers(1 << len(values).bit_length())
+        is_usual = len(values) <= _KEPT_POWERS
+        powers, self._inverses = _kept_powers() if is_usual else _powers(len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.multiply(values, powers[: len(values)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)
@@ -40,7 +44,11 @@ class RollingHash:
         return mix(sums * self._inverses[: len(sums)])
 
 
-@lru_cache(maxsize=4)
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_KEPT_POWERS)
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     bases = (BASE, pow(BASE, -1, 1 << 64))
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import merge_intervals, owners_at, ranges, struct_lists, window_starts
 from hourbook.llm.corpus import as_documents, map_texts, stored, without_documents
-from hourbook.llm.crf import Tagger, minimize
+from hourbook.llm.crf import Chains, Tagger, minimize
 from hourbook.llm.cues import tag_by_cues
 from hourbook.llm.hashing import RollingHash
 from hourbook.llm.words import Words
@@ -42,7 +42,7 @@ class ToxicityModel:
 
     def score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"].to_pylist())
-        marginals = self.tagger.marginals(words)
+        marginals = self.tagger.marginals(Chains.of(words))
         mass = np.append(0.0, marginals.cumsum())
         scores = _logistic(self.intercept + self.slope * _severities(marginals, words.offsets))
 
@@ -85,9 +85,9 @@ def fit_toxicity(
     """
     require_positive(sample_texts=sample_texts, sample_bytes=sample_bytes)
     sample = _without_near_copies(_sample(docs, labels, spans_column, sample_texts, sample_bytes))
-    words = Words([row.text for row in sample])
+    words = Chains.of_texts([row.text for row in sample])
     toxic = np.array([row.toxic == 1 for row in sample], bool)
-    tags = _tag_by_spans(words, sample) if spans_column else tag_by_cues(words, toxic)
+    tags = _tag_by_spans(sample) if spans_column else tag_by_cues(words, toxic)
     tagger = Tagger.fit(words, tags)
     if not tags.any():
         return ToxicityModel(tagger, tagger.bias, 0.0)
@@ -135,10 +135,10 @@ def _sample(
 
 def _without_near_copies(sample: list[Row]) -> list[Row]:
     """Drop texts that mostly repeat earlier ones, whose incidental words would look like cues."""
-    words = Words([row.text for row in sample])
+    words = Chains.of_texts([row.text for row in sample])
     starts = window_starts(words.offsets, COPY_SHINGLE_WORDS)
     owners = owners_at(words.offsets, starts)
-    shingles = RollingHash(words.hashes).windows(COPY_SHINGLE_WORDS)[starts]
+    shingles = RollingHash(words.table[words.rows, 0]).windows(COPY_SHINGLE_WORDS)[starts]
     # A clean text that became toxic by a few words is the best of examples, so labels are apart.
     shingles += np.array([row.toxic for row in sample], np.uint64)[owners]
     _, firsts, numbers = np.unique(shingles, return_index=True, return_inverse=True)
@@ -147,15 +147,18 @@ def _without_near_copies(sample: list[Row]) -> list[Row]:
     return [row for row, copied in zip(sample, is_copy) if not copied]
 
 
-def _tag_by_spans(words: Words, sample: list[Row]) -> np.ndarray:
+def _tag_by_spans(sample: list[Row]) -> np.ndarray:
     """Tag the words that a labelled span overlaps."""
-    tags = np.zeros(len(words), bool)
-    for row, origin in zip(sample, words.text_starts):
+    parts = [np.zeros(0, bool)]
+    for row in sample:
+        words = Words([row.text])
+        tags = np.zeros(len(words), bool)
         for span in row.spans or []:
             if span and span.start is not None and span.end is not None and span.start < span.end:
-                start, end = origin + np.clip([span.start, span.end], 0, len(row.text))
+                start, end = words.text_starts[0] + np.array([span.start, span.end])
                 tags[words.ends.searchsorted(start, "right") : words.starts.searchsorted(end)] = 1
-    return tags
+        parts.append(tags)
+    return np.concatenate(parts)
 
 
 def _severities(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:

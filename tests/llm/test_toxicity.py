@@ -5,10 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from hourbook.llm.crf import ForwardBackward, Tagger
+from hourbook.llm.crf import Chains, ForwardBackward, Tagger
 from hourbook.llm.queries import toxicity_scores
 from hourbook.llm.toxicity import fit_toxicity, score_toxicity
-from hourbook.llm.words import Words
 from tests.llm.corpora import documents, frame, named, odd_rows, prose, table_rows
 
 # An insult made up for these tests.
@@ -52,7 +51,7 @@ def test_long_certain_chains_do_not_overflow():
 
 
 def test_a_neighbour_decides_an_ambiguous_word():
-    words = Words(["a rotten zxq went by", "a rotten apple went by"] * 40)
+    words = Chains.of_texts(["a rotten zxq went by", "a rotten apple went by"] * 40)
     tags = np.array([0, 1, 1, 0, 0, 0, 0, 0, 0, 0] * 40, bool)
     assert ((Tagger.fit(words, tags).marginals(words) > 0.5) == tags).all()
 
