@@ -4,6 +4,8 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def measured(spark):
@@ -18,4 +20,14 @@ def measured(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    work.shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    work.shuffled = sum(_rows_shuffled(store, stage) for stage in stages)
+
+
+def _rows_shuffled(store, stage):
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        # A long session forgets its skipped stages first, and those have shuffled nothing.
+        if "No stage with id" not in str(error):
+            raise
+        return 0

@@ -101,7 +101,7 @@ def test_shared_projects_cost_their_managers_a_linear_shuffle(spark, tmp_path):
     with measured(spark) as work:
         sizes = manager_portfolio(spark, source).groupBy("team_size").count().collect()
     assert dict(sizes) == {30_000: 29_999, 30_001: 1}
-    assert work.shuffled < 20 * 4 * len(everybody)
+    assert len(everybody) < work.shuffled < 20 * 4 * len(everybody)
 
 
 @pytest.mark.parametrize("crowd", [0, 1])
