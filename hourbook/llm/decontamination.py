@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import list_column, offsets_of, owners_at, ranges
 from hourbook.llm.corpus import as_documents, map_texts, stored, whole_text, without_documents
-from hourbook.llm.hashing import RollingHash, mix
-from hourbook.llm.templates import LITERAL, slot_types
+from hourbook.llm.hashing import RollingHash
+from hourbook.llm.templates import as_templates, word_for_word
 from hourbook.llm.words import Words
 from hourbook.parameters import require_positive
 
@@ -23,16 +23,20 @@ MAX_FILTER_WORDS = 1 << 21
 # Each of these shifts takes six bits of a hash, which choose one bit in the hash's filter word.
 _FILTER_SHIFTS = (58, 52, 46, 40)
 
-_WINDOWS = "id long, n_words long, width long, position long, hash long, fillers array<long>"
+_WINDOWS = """
+    id long, n_words long, n_symbols long, width long, position long, hash long,
+    fillers array<long>, bounds array<long>
+"""
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as holding an item.
 
-    Windows of ``width`` words must cover ``least_words`` of the item's words, or all of a shorter
-    item. An item under ``shortest_item`` words is too common a phrase to be evidence. Template
-    windows count only where their slots agree to ``least_consistency``.
+    Windows of ``width`` words must cover ``least_words`` of the item's words, or the whole item. An
+    item under ``shortest_item`` words is too common a phrase to be evidence. Template windows count
+    only where their slots agree to ``least_consistency``, and in them a slot is one word however
+    long its value, so a long title or name cannot make a match by itself.
     """
 
     width: int = 8
@@ -77,8 +81,9 @@ def find_contamination(
     wanted = _item_windows(items, rule)
     matches = _candidate_windows(documents, wanted).join(wanted, ["hash", "width"])
     pairs = _coverage(_alignments(matches), rule.least_consistency)
+    is_whole = F.col("matched_words") == F.col("n_words")
     return (
-        pairs.where(F.col("matched_words") >= F.least("n_words", F.lit(rule.least_words)))
+        pairs.where(is_whole | (F.col("evidence") >= rule.least_words))
         .join(items.select("item", "item_id"), "item")
         .select(
             "doc_id",
@@ -108,8 +113,8 @@ def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
 
     return stored(
         map_texts(items.select("item", "text"), hash_all, _WINDOWS)
-        .where(F.col("n_words") >= rule.shortest_item)
-        .where(F.col("width") == F.least("n_words", F.lit(rule.width)))
+        .where(F.col("n_symbols") >= rule.shortest_item)
+        .where(F.col("width") == F.least("n_symbols", F.lit(rule.width)))
         .withColumnsRenamed({"id": "item", "position": "item_position", "fillers": "asked"})
     )
 
@@ -150,37 +155,37 @@ def _hash_windows(
     widths: Sequence[int],
     choose: Callable[[np.ndarray], np.ndarray],
 ) -> pa.RecordBatch:
-    """The windows at the positions that ``choose`` picks, with the words that fill their slots.
+    """The windows at the positions that ``choose`` picks, with the values that fill their slots.
 
-    Each comes word for word, with no fillers. If it has slots, but for half its words at most, it
-    also comes as a template: a row of figures or names would match any other such row.
+    Each comes word for word, with no fillers. If it has slots, but for half its symbols at most, it
+    also comes as a template: a row of figures or names would match any other such row. ``bounds``
+    are the numbers of the words at which its symbols start, and of the word after them.
     """
     words = Words(batch["text"].to_pylist())
-    types = slot_types(words)
-    slots = np.flatnonzero(types != LITERAL)
-    template = words.hashes.copy()
-    template[slots] = mix(types[slots].astype(np.uint64))
-
     found = []
-    for symbols, is_template in ((words.hashes, False), (template, True)):
-        rolling = RollingHash(symbols)
+    for symbols, is_template in ((word_for_word(words), False), (as_templates(words), True)):
+        rolling = RollingHash(symbols.hashes)
         for width in widths:
             hashes = rolling.windows(width).view(np.int64)
             starts = choose(hashes)
-            rows = owners_at(words.offsets, starts)
-            first_slots = slots.searchsorted(starts)
-            counts = (slots.searchsorted(starts + width) - first_slots) * is_template
-            usable = starts + width <= words.offsets[rows + 1]
+            rows = owners_at(symbols.offsets, starts)
+            first_slots = symbols.slots.searchsorted(starts)
+            counts = symbols.slots.searchsorted(starts + width) - first_slots
+            usable = starts + width <= symbols.offsets[rows + 1]
             if is_template:
                 usable &= (counts > 0) & (2 * counts <= width)
-            fillers = words.hashes[slots[ranges(first_slots, counts)]].view(np.int64)
+            fillers = symbols.fillers[ranges(first_slots, counts)]
+            edges = starts[:, None] + np.arange(width + 1)
+            bounds = symbols.bounds[edges] - words.offsets[rows, None]
             columns = {
                 "id": batch[id_column].to_numpy()[rows],
                 "n_words": np.diff(words.offsets)[rows],
+                "n_symbols": np.diff(symbols.offsets)[rows],
                 "width": np.full(len(starts), width),
-                "position": starts - words.offsets[rows],
+                "position": starts - symbols.offsets[rows],
                 "hash": hashes[starts],
                 "fillers": list_column(offsets_of(counts), fillers),
+                "bounds": list_column(np.arange(len(starts) + 1) * (width + 1), bounds.ravel()),
             }
             found.append(pa.record_batch(columns).filter(pa.array(usable)))
     return pa.concat_batches(found)
@@ -193,10 +198,10 @@ def _alignments(matches: DataFrame) -> DataFrame:
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("asked", "found"))
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1.0))
     return (
-        matches.groupBy("doc_id", "item", "n_words", "width", shift)
+        matches.groupBy("doc_id", "item", "n_words", shift)
         .agg(
-            F.collect_set("item_position").alias("matched"),
-            F.collect_set(F.when(F.size("asked") == 0, F.col("item_position"))).alias("verbatim"),
+            F.collect_set("bounds").alias("matched"),
+            F.collect_set(F.when(F.size("asked") == 0, F.col("bounds"))).alias("verbatim"),
             bindings.alias("bindings"),
         )
         .withColumn("consistency", consistency)
@@ -204,17 +209,23 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _coverage(alignments: DataFrame, least_consistency: float) -> DataFrame:
-    def words_under(windows: Column) -> Column:
-        starts = F.array_distinct(F.flatten(F.collect_set(F.sort_array(windows))))
-        covered = F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))
-        return F.size(F.array_distinct(F.flatten(covered))).cast("long")
+    def all_words(bounds: Column) -> Column:
+        return F.sequence(F.array_min(bounds), F.array_max(bounds) - 1)
+
+    def first_words(bounds: Column) -> Column:
+        return F.slice(bounds, 1, F.size(bounds) - 1)
+
+    def count(words_of: Callable[[Column], Column], windows: Column) -> Column:
+        distinct = F.array_distinct(F.flatten(F.collect_set(F.sort_array(windows))))
+        return F.size(F.array_distinct(F.flatten(F.transform(distinct, words_of)))).cast("long")
 
     holds = F.col("consistency") >= least_consistency
     counted = F.when(holds, F.col("matched")).otherwise(F.col("verbatim"))
     changed = F.exists("bindings", lambda binding: binding["asked"] != binding["found"])
-    return alignments.groupBy("doc_id", "item", "n_words", "width").agg(
-        words_under(counted).alias("matched_words"),
-        words_under(F.col("verbatim")).alias("verbatim_words"),
+    return alignments.groupBy("doc_id", "item", "n_words").agg(
+        count(all_words, counted).alias("matched_words"),
+        count(first_words, counted).alias("evidence"),
+        count(all_words, F.col("verbatim")).alias("verbatim_words"),
         F.min(F.when(holds, F.col("consistency"))).alias("slot_consistency"),
         F.bool_or(holds & changed).alias("reparameterized"),
     )

@@ -1,10 +1,12 @@
 """Texts as templates: their numbers, names and units become typed placeholders."""
 
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 
-from hourbook.llm.words import DIGIT, Words, index_in
+from hourbook.llm.hashing import mix
+from hourbook.llm.words import DIGIT, SIGN, Words, index_in
 
 # What a word is in a template: itself, or a slot of one of three types.
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -47,6 +49,54 @@ OPENING_WORDS = """
 """
 
 
+@dataclass(frozen=True)
+class Symbols:
+    """A batch of texts as symbols, each a word that stands for itself or a slot.
+
+    Symbol ``i`` has the hash ``hashes[i]`` and takes the words from ``bounds[i]`` up to
+    ``bounds[i + 1]``. Text ``t`` has the symbols from ``offsets[t]`` up to ``offsets[t + 1]``.
+    ``slots`` lists the symbols that are slots, and ``fillers`` the hash of each one's value.
+    """
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+    slots: np.ndarray
+    fillers: np.ndarray
+
+
+def word_for_word(words: Words) -> Symbols:
+    no_slots = np.zeros(0, np.int64)
+    return Symbols(words.hashes, np.arange(len(words) + 1), words.offsets, no_slots, no_slots)
+
+
+def as_templates(words: Words) -> Symbols:
+    """Put one placeholder for each value, however many words it has.
+
+    Slot words of one type with one character between them at most are a single value, as in
+    "Mary Jane", "twenty-five" or "3/4". A currency sign is moved behind its amount, so that "$5"
+    and "five euros" make the same template.
+    """
+    types, gaps = slot_types(words), words.starts[1:] - words.ends[:-1]
+    opens = np.ones(len(words) + 1, bool)
+    opens[1:-1] = (types[1:] == LITERAL) | (types[1:] != types[:-1]) | (gaps > 1)
+    opens[words.offsets] = True
+    bounds = np.flatnonzero(opens)
+
+    slots = np.flatnonzero(types[bounds[:-1]] != LITERAL)
+    firsts = bounds[slots]
+    starts, ends = words.starts[firsts], words.ends[bounds[slots + 1] - 1]
+    is_sign, is_number = words.kinds[firsts] == SIGN, types[firsts] == NUMBER
+    leading = np.flatnonzero(is_sign[:-1] & is_number[1:] & (ends[:-1] == starts[1:]))
+    order = np.arange(len(slots))
+    order[leading], order[leading + 1] = leading + 1, leading
+
+    hashes = words.hashes[bounds[:-1]]
+    hashes[slots] = mix(types[firsts[order]].astype(np.uint64))
+    fillers = words.rolling.between(starts[order], ends[order]).view(np.int64)
+    return Symbols(hashes, bounds, bounds.searchsorted(words.offsets), slots, fillers)
+
+
 def slot_types(words: Words) -> np.ndarray:
     """The type of every word. A name is a capitalized word that the lists above do not have."""
     hashes, types = _listed_words()

@@ -1,12 +1,13 @@
 """Benchmark decontamination, on questions made up for the tests and against a plain search."""
 
+import random
 import re
 
 import pytest
 
 from hourbook.llm.decontamination import find_contamination
 from hourbook.llm.queries import contaminated_documents
-from hourbook.llm.templates import slot_types
+from hourbook.llm.templates import as_templates, slot_types
 from hourbook.llm.words import Words
 from tests.llm.corpora import documents, frame, odd_rows, prose, table_rows, with_clashes
 
@@ -18,11 +19,19 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Alice", "Bob", "Bob", "Alice", 3, 12, "miles")
 SHORT = "name the largest moon of saturn"
 FIGURES = " ".join(str(n * n) for n in range(20))
+TITLED = "Did {} really write the novel {} in {}, or was it ghostwritten for a fee?"
 
 TEXTS = {
     "verbatim": f"{prose(1, 30_000)} {ORIGINAL}",
     "shouted": ORIGINAL.upper().replace(" ", "!! "),
     "reparameterized": QUESTION.format("Chen", "Dana", "Dana", "Chen", "2.5", "nine", "km"),
+    "longer values": QUESTION.format(
+        "Mary Jane", "Li Wei Chen", "Li Wei Chen", "Mary Jane", "3/4", "twenty-five", "yards"
+    ),
+    "longer values mixed up": QUESTION.format(
+        "Mary Jane", "Li Wei", "Li Na", "Mary Ann", "two hundred", "two hundred", "km"
+    ),
+    "another long title": "Did Ann really write the novel Dusk in 1950? Nobody knows.",
     "roles mixed up": QUESTION.format("Chen", "Dana", "Eve", "Femi", 4, 4, "km"),
     "types mixed up": QUESTION.format(1, 2, 2, 1, "Chen", "Dana", "times"),
     "most of it": ORIGINAL[: ORIGINAL.index(" does")],
@@ -38,6 +47,7 @@ TEXTS = {
 def found(spark):
     items = [(7, ORIGINAL), (7, ORIGINAL), (9, ORIGINAL), (None, SHORT), (3, FIGURES)]
     items += [(4, None), (5, ""), (6, "yes it is")]
+    items += [(8, TITLED.format("Jo Ellen Marsh Vale", "Long Grey Winter Harbour Lights", 1931))]
     rows = [*enumerate(TEXTS.values(), 100), (101, TEXTS["shouted"]), (None, ORIGINAL)]
     docs = documents(spark, rows + odd_rows())
     result = find_contamination(docs, with_clashes(frame(spark, items, BENCHMARK))).collect()
@@ -51,6 +61,7 @@ def test_only_true_leaks_are_listed(found):
         "verbatim": 7,
         "shouted": 7,
         "reparameterized": 7,
+        "longer values": 7,
         "most of it": 7,
         "short": None,
         "same figures": 3,
@@ -61,6 +72,7 @@ def test_the_evidence_tells_copies_from_new_parameters(found):
     words = len(ORIGINAL.split())
     assert found["verbatim"][2:] == found["shouted"][2:] == (words, 1.0, words, 1.0, False)
     assert found["reparameterized"][2:] == (words, 1.0, 0, 1.0, True)
+    assert found["longer values"][2:] == (words, 1.0, 0, 1.0, True)
     assert found["most of it"].matched_words == len(TEXTS["most of it"].split())
 
 
@@ -69,6 +81,42 @@ def test_words_get_typed_placeholders():
     assert "".join(".#NU"[kind] for kind in slot_types(words)) == "...N.#U.U#.#U."
 
 
+@pytest.mark.parametrize(
+    "one, other, alike",
+    [
+        ("so Tom pays $5 now", "so Anne-Marie Roux pays two hundred euros now", True),
+        ("it is 20 degrees Celsius", "it is 68°", True),
+        ("ask Tom, Ann and me", "ask Tom Ann and me", False),
+        ("she pays $5", "she pays 5", False),
+        ("Tom met Ann", "Ann met Tom", True),
+        ("", "...", True),
+    ],
+)
+def test_a_value_is_one_placeholder(one, other, alike):
+    symbols = as_templates(Words([one, other]))
+    hashes, middle = symbols.hashes.tolist(), symbols.offsets[1]
+    assert (hashes[:middle] == hashes[middle:]) == alike
+
+
+def test_every_consistent_choice_of_values_is_caught(spark):
+    chance = random.Random(5)
+    names = ["Omar", "Zoë", "Mary Jane", "Jean-Luc Moreau", "Ana Maria Silva Costa"]
+    prices = ["$4", "€12.50", "nine dollars", "1,200 yen", "two hundred fifty rupees"]
+    question = "{0} lends {2} to {1}, and {1} pays {3} back. How much is {0} still owed?"
+
+    def asked():
+        return question.format(*chance.sample(names, 2), *chance.sample(prices, 2))
+
+    leaks = [(n, f"{prose(n, 30)}. {asked()} {prose(-n, 30)}") for n in range(100)]
+    clean = [(n, f"{prose(n, 30)} {chance.choice(names)} lends $4 to me") for n in range(100, 200)]
+    items = frame(spark, [(1, asked())], BENCHMARK)
+    result = find_contamination(documents(spark, leaks + clean), items).collect()
+    assert sorted(row.doc_id for row in result) == list(range(100))
+    assert {row.slot_consistency for row in result} == {1.0}
+    # The one window over the opening name is mostly slots, so it counts only word for word.
+    assert min(row.coverage for row in result) == 23 / 24
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, ORIGINAL)]), ([(1, ORIGINAL)], [])])
 def test_an_empty_table_gives_no_rows(spark, rows, items):
     assert find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK)).isEmpty()
