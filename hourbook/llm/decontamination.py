@@ -14,6 +14,7 @@ from hourbook.llm.corpus import as_documents, map_texts, stored, whole_text, wit
 from hourbook.llm.hashing import RollingHash
 from hourbook.llm.templates import as_templates, word_for_word
 from hourbook.llm.words import Words
+from hourbook.operators.skew import lookup
 from hourbook.parameters import require_positive
 
 # The Bloom filter has at most so many 64-bit words, which is 16 MiB. With more windows than that it
@@ -23,6 +24,10 @@ MAX_FILTER_WORDS = 1 << 21
 # Each of these shifts takes six bits of a hash, which choose one bit in the hash's filter word.
 _FILTER_SHIFTS = (58, 52, 46, 40)
 
+# A window that stands in more items than this is a stock phrase. That changes no result.
+STOCK_PHRASE_ITEMS = 16
+
+_KEY = ["hash", "width"]
 _WINDOWS = """
     id long, n_words long, n_symbols long, width long, position long, hash long,
     fillers array<long>, bounds array<long>
@@ -78,8 +83,8 @@ def find_contamination(
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("text"))
     )
-    wanted = _item_windows(items, rule)
-    matches = _candidate_windows(documents, wanted).join(wanted, ["hash", "width"])
+    wanted = _with_stock_phrases(_item_windows(items, rule), rule)
+    matches = _matches(stored(_candidate_windows(documents, wanted)), wanted)
     pairs = _coverage(_alignments(matches), rule.least_consistency)
     is_whole = F.col("matched_words") == F.col("n_words")
     return (
@@ -119,6 +124,36 @@ def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
     )
 
 
+def _with_stock_phrases(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """Mark as ``is_stock`` the windows that many items share, where they alone make no match."""
+    is_common = F.count_distinct("item") > STOCK_PHRASE_ITEMS
+    windows = lookup(windows, windows.groupBy(*_KEY).agg(is_common.alias("is_common")), _KEY)
+    covered = (
+        windows.where("is_common")
+        .select("item", F.explode(_all_words(F.col("bounds"))).alias("word"))
+        .groupBy("item")
+        .agg(F.count_distinct("word").alias("common_words"))
+    )
+    too_few = F.col("common_words") < F.least("n_words", F.lit(rule.least_words))
+    return stored(
+        lookup(windows, covered, "item", "left")
+        .withColumn("is_stock", F.col("is_common") & too_few)
+        .drop("is_common", "common_words")
+    )
+
+
+def _matches(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The equal windows of every document and item that could be a match.
+
+    A match needs a window that is no stock phrase. Stock phrases are therefore looked up only for
+    the pairs that have one, and do not pair all their documents with all their items.
+    """
+    telling = candidates.join(wanted.where("NOT is_stock"), _KEY)
+    pairs = telling.select("doc_id", "item").distinct()
+    stock = pairs.join(wanted.where("is_stock"), "item").join(candidates, ["doc_id", *_KEY])
+    return telling.unionByName(stock)
+
+
 def _candidate_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents' windows that pass a Bloom filter of the wanted ones, and so can match."""
     counts = dict(wanted.groupBy("width").count().collect())
@@ -209,12 +244,6 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _coverage(alignments: DataFrame, least_consistency: float) -> DataFrame:
-    def all_words(bounds: Column) -> Column:
-        return F.sequence(F.array_min(bounds), F.array_max(bounds) - 1)
-
-    def first_words(bounds: Column) -> Column:
-        return F.slice(bounds, 1, F.size(bounds) - 1)
-
     def count(words_of: Callable[[Column], Column], windows: Column) -> Column:
         distinct = F.array_distinct(F.flatten(F.collect_set(F.sort_array(windows))))
         return F.size(F.array_distinct(F.flatten(F.transform(distinct, words_of)))).cast("long")
@@ -223,9 +252,18 @@ def _coverage(alignments: DataFrame, least_consistency: float) -> DataFrame:
     counted = F.when(holds, F.col("matched")).otherwise(F.col("verbatim"))
     changed = F.exists("bindings", lambda binding: binding["asked"] != binding["found"])
     return alignments.groupBy("doc_id", "item", "n_words").agg(
-        count(all_words, counted).alias("matched_words"),
-        count(first_words, counted).alias("evidence"),
-        count(all_words, F.col("verbatim")).alias("verbatim_words"),
+        count(_all_words, counted).alias("matched_words"),
+        count(_first_words, counted).alias("evidence"),
+        count(_all_words, F.col("verbatim")).alias("verbatim_words"),
         F.min(F.when(holds, F.col("consistency"))).alias("slot_consistency"),
         F.bool_or(holds & changed).alias("reparameterized"),
     )
+
+
+def _all_words(bounds: Column) -> Column:
+    return F.sequence(F.array_min(bounds), F.array_max(bounds) - 1)
+
+
+def _first_words(bounds: Column) -> Column:
+    """One word for each symbol of a window."""
+    return F.slice(bounds, 1, F.size(bounds) - 1)

@@ -10,6 +10,7 @@ from hourbook.llm.queries import contaminated_documents
 from hourbook.llm.templates import as_templates, slot_types
 from hourbook.llm.words import Words
 from tests.llm.corpora import documents, frame, odd_rows, prose, table_rows, with_clashes
+from tests.metrics import measured
 
 BENCHMARK = "item_id long, text string"
 QUESTION = (
@@ -117,6 +118,18 @@ def test_every_consistent_choice_of_values_is_caught(spark):
     assert min(row.coverage for row in result) == 23 / 24
 
 
+def test_a_stock_phrase_counts_as_evidence_but_pairs_nothing(spark):
+    phrase = "answer the following question with a single word or short phrase"
+    endings = [prose(f"item {n}", 20) for n in range(300)]
+    items = frame(spark, [(n, f"{phrase} {end}") for n, end in enumerate(endings)], BENCHMARK)
+    rows = [(n, f"{prose(n, 5)} {phrase} please") for n in range(3000)]
+    rows += [(-words, " ".join([phrase, *endings[7].split()[:words]])) for words in (1, 3)]
+    with measured(spark) as work:
+        result = find_contamination(documents(spark, rows), items).collect()
+    assert [row[:3] for row in result] == [(-3, 7, 14)]
+    assert work.shuffled < len(endings) * len(rows) / 10
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, ORIGINAL)]), ([(1, ORIGINAL)], [])])
 def test_an_empty_table_gives_no_rows(spark, rows, items):
     assert find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK)).isEmpty()
