@@ -37,9 +37,12 @@ class Folder:
             raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
     def read_text(self, name: str) -> str:
+        return self.read_file(name).decode()
+
+    def read_file(self, name: str) -> bytes:
         stream = self._system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
