@@ -12,12 +12,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.chance import hashed_bucket
 from hourbook.llm.arrays import offsets_of, ranges, run_offsets
 from hourbook.llm.corpus import prepare_session, stored
+from hourbook.llm.fitted import load_fitted, save_fitted
 from hourbook.operators.ordering import top_rows
 from hourbook.parameters import require_positive
 
@@ -148,6 +149,22 @@ class PermutationIndex:
         shards = stored(sharded.groupBy("shard").applyInArrow(post, _SHARD))
         return cls(shards, shard_count, dimension, shared)
 
+    def save(self, path: str) -> None:
+        """Keep the index in a new folder. Until then it lasts only as long as the application.
+
+        The pivots are written last, so an index that was left unfinished cannot be loaded.
+        """
+        self.shards.write.parquet(f"{path}/shards", compression="zstd")
+        sizes = {"shard_count": self.shard_count, "dimension": self.dimension}
+        save_fitted(self.shards.sparkSession, path, **sizes, **vars(self.pivots.value))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        fitted = load_fitted(spark, path)
+        shard_count, dimension = fitted.pop("shard_count"), fitted.pop("dimension")
+        shards = spark.read.schema(_SHARD).parquet(f"{path}/shards")
+        return cls(shards, shard_count, dimension, spark.sparkContext.broadcast(Pivots(**fitted)))
+
     def search(
         self,
         queries: DataFrame,

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import merge_intervals, owners_at, ranges, struct_lists, window_starts
 from hourbook.llm.corpus import as_documents, map_texts, stored, without_documents
 from hourbook.llm.crf import Chains, Tagger, minimize
 from hourbook.llm.cues import tag_by_cues
+from hourbook.llm.fitted import load_fitted, save_fitted
 from hourbook.llm.hashing import RollingHash
 from hourbook.llm.words import Words
 from hourbook.parameters import require_positive
@@ -40,6 +41,16 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder, so that later corpora are all judged alike."""
+        save_fitted(spark, path, intercept=self.intercept, slope=self.slope, **vars(self.tagger))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        fitted = load_fitted(spark, path)
+        intercept, slope = fitted.pop("intercept"), fitted.pop("slope")
+        return cls(Tagger(**fitted), intercept, slope)
+
     def score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"].to_pylist())
         marginals = self.tagger.marginals(Chains.of(words))

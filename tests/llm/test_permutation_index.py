@@ -79,3 +79,15 @@ def test_among_many_copies_the_smallest_ids_win(spark):
 def test_without_candidates_nothing_is_found(spark, rows):
     vectors = frame(spark, rows, VECTORS)
     assert PermutationIndex.build(vectors).search(vectors).collect() == []
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, output):
+    matrix = np.random.default_rng(4).normal(size=(900, 16))
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    index, queries = PermutationIndex.build(vectors, shard_rows=400), vectors.where("vec_id < 5")
+    with pytest.raises(FileNotFoundError):
+        PermutationIndex.load(spark, output)
+    index.save(output)
+    found = PermutationIndex.load(spark, output).search(queries, k=3).collect()
+    assert sorted(found) == sorted(index.search(queries, k=3).collect())
+    assert len(found) == 15

@@ -7,7 +7,7 @@ import pytest
 
 from hourbook.llm.crf import Chains, ForwardBackward, Tagger
 from hourbook.llm.queries import toxicity_scores
-from hourbook.llm.toxicity import fit_toxicity, score_toxicity
+from hourbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, frame, named, odd_rows, prose, table_rows
 
 # An insult made up for these tests.
@@ -69,6 +69,15 @@ def test_an_insult_is_located_even_at_the_end_of_a_long_text(spark, model):
     assert [text[span.start : span.end] for span in row.spans] == [INSULT.upper()]
 
 
+def test_a_saved_model_scores_alike_and_is_not_overwritten(spark, model, output):
+    model.save(spark, output)
+    docs = documents(spark, labelled_rows()[:8])
+    loaded = ToxicityModel.load(spark, output)
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()
+    with pytest.raises(FileExistsError):
+        model.save(spark, output)
+
+
 def test_labelled_spans_decide_what_is_tagged(spark):
     def spans(text):
         start = text.find("wretched")
