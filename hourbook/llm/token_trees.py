@@ -6,7 +6,7 @@ binary tree, stored as two arrays in heap order: the characters and the tokens u
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import offsets_of, ranges
-from hourbook.llm.corpus import BLOCK_BYTES, as_documents, map_texts
+from hourbook.llm.corpus import BLOCK_BYTES, as_documents, map_texts, stored
 from hourbook.llm.encoding import Encoder, Vocabulary, pre_token_bounds
 from hourbook.llm.texts import Texts
+from hourbook.operators.ordering import running
+from hourbook.parameters import require_positive
 
 # A new leaf has so many words. It may grow to twice as many before it is divided.
 LEAF_WORDS = 16
 
+# A task holds at most so many logged edits of one document. The rest follow in further passes.
+EDITS_PER_PASS = 50_000
+
 _TREES = "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>"
 _EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
@@ -44,7 +49,11 @@ def build_count_trees(docs: DataFrame, *, tokenizer: str | None = None) -> DataF
 
 
 def apply_edits(
-    trees: DataFrame, edits: DataFrame | Column, *, tokenizer: str | None = None
+    trees: DataFrame,
+    edits: DataFrame | Column,
+    *,
+    tokenizer: str | None = None,
+    edits_per_pass: int = EDITS_PER_PASS,
 ) -> DataFrame:
     """Edit the texts of ``build_count_trees``, encoding only the segments that an edit touches.
 
@@ -52,24 +61,57 @@ def apply_edits(
     text as the edits before it left it. ``edits`` is a table of those three with ``doc_id`` and
     ``edit_no``, or, sparing the join, a column of ``trees`` with a list of the three in order.
 
-    The result can be edited again. It also has ``tokens_before`` and ``chars_encoded``.
+    The result can be edited again. It also has ``tokens_before`` and ``chars_encoded``. A document
+    with more than ``edits_per_pass`` rows in the table takes several passes; the others take one.
 
     Ranges are clipped to the text. A null length is 0, a null replacement is empty, and an edit
     without a start or a known document does nothing. In a table, a repeated row counts once, and
     edits with the same number go in the order of their values. Rows that share an id each get all
     of its edits.
     """
-    if isinstance(edits, DataFrame):
-        numbered = F.struct("edit_no", F.struct("start", "length", "replacement").alias("edit"))
-        lists = edits.groupBy("doc_id").agg(F.sort_array(F.collect_set(numbered)).alias("edits"))
-        trees = trees.select("doc_id", "text", "char_sums", "token_sums")
-        trees, edits = trees.join(lists, "doc_id", "left"), F.col("edits.edit")
-    return map_texts(
-        as_documents(trees, "char_sums", "token_sums", edits.cast(_EDITS).alias("edits")),
-        partial(_edit, Vocabulary.load(trees.sparkSession, tokenizer)),
-        f"{_TREES}, tokens_before long, chars_encoded long",
-        BLOCK_BYTES,
+    require_positive(edits_per_pass=edits_per_pass)
+    edit_batch = partial(_edit, Vocabulary.load(trees.sparkSession, tokenizer))
+    schema = f"{_TREES}, tokens_before long, chars_encoded long"
+    state = (
+        "char_sums",
+        "token_sums",
+        F.col("token_sums")[1].cast("long").alias("tokens_before"),
+        F.lit(0).cast("long").alias("chars_encoded"),
+    )
+
+    def edited(rows: DataFrame) -> DataFrame:
+        return map_texts(rows, edit_batch, schema, BLOCK_BYTES)
+
+    if not isinstance(edits, DataFrame):
+        return edited(as_documents(trees, *state, edits.cast(_EDITS).alias("edits")))
+
+    first, *further = _passes(edits, edits_per_pass)
+    busy, finished = edited(as_documents(trees, *state).join(first, "doc_id", "left")), []
+    for lists in further:
+        busy = stored(busy)
+        finished.append(busy.join(lists, "doc_id", "left_anti"))
+        busy = edited(busy.join(lists, "doc_id"))
+    return reduce(DataFrame.unionByName, finished, busy)
+
+
+def _passes(log: DataFrame, edits_per_pass: int) -> list[DataFrame]:
+    """For each pass, the documents that take part and their next ``edits`` in order."""
+    values = ["start", "length", "replacement"]
+    distinct = log.select("doc_id", "edit_no", *values).dropna(subset="doc_id").distinct()
+    numbered = running(
+        distinct.withColumn("one", F.lit(1)),
+        "one",
+        "place",
+        by=["doc_id"],
+        order=["edit_no", *values],
+    )
+    pass_no = F.expr(f"(place - 1) div {edits_per_pass}").alias("pass_no")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*values).alias("edit"))))
+    lists = stored(
+        numbered.groupBy("doc_id", pass_no).agg(in_order["edit"].cast(_EDITS).alias("edits"))
     )
+    (last,) = lists.agg(F.max("pass_no")).first()
+    return [lists.where(F.col("pass_no") == n).drop("pass_no") for n in range((last or 0) + 1)]
 
 
 class CountTree:
@@ -177,7 +219,6 @@ def _build(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _edit(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch["text"].to_pylist()
     trees = list(map(CountTree, _as_lists(batch["char_sums"]), _as_lists(batch["token_sums"])))
-    tokens_before = [tree.tokens[1] for tree in trees]
 
     regions: list[dict[int, str]] = []
     for row, (tree, edits) in enumerate(zip(trees, batch["edits"].to_pylist())):
@@ -190,13 +231,14 @@ def _edit(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
         tree.with_regions({leaf: next(counted) for leaf in own})
         for tree, own in zip(trees, regions)
     ]
+    encoded = pa.array([sum(map(len, own.values())) for own in regions], pa.int64())
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "text": pa.array(texts, pa.string()),
             **_tree_columns(trees),
-            "tokens_before": pa.array(tokens_before, pa.int64()),
-            "chars_encoded": pa.array([sum(map(len, own.values())) for own in regions], pa.int64()),
+            "tokens_before": batch["tokens_before"],
+            "chars_encoded": pc.add(batch["chars_encoded"], encoded),
         }
     )
 

@@ -79,6 +79,15 @@ def test_only_the_touched_region_is_encoded(spark):
     assert first.tokens_before == len(plain_ids(rows[0][1]))
 
 
+def test_a_document_with_most_of_the_edits_gets_them_all_in_order(spark):
+    rows = [(n, prose(n, 200)) for n in range(1, 12)]
+    edits = [(1, n, n * 7 % 900, n % 3, f" {n}") for n in range(250)] + random_edits(3, rows[1:])
+    trees, log = build_count_trees(documents(spark, rows)), frame(spark, edits[::-1] * 2, EDITS)
+    found = apply_edits(trees, log, edits_per_pass=100).collect()
+    assert_counts(found, list(edited(rows, edits)))
+    assert [row.tokens_before for row in sorted(found)] == [len(plain_ids(t)) for _, t in rows]
+
+
 def test_odd_edits_have_a_defined_effect(spark):
     edits = [
         (1, 0, None, 2, "x"),
