@@ -18,6 +18,7 @@ from hourbook.operators.changes import change_sides, net_copies
 from hourbook.operators.skew import repeat_rows
 from hourbook.parameters import DateLike, parse_date
 from hourbook.schemas import ENTRY_COLUMNS, MEMBER
+from hourbook.session import together
 from hourbook.sinks.table import KeyedTable, StoredTable
 from hourbook.sources.tables import Source, open_tables, with_seconds
 from hourbook.workspace import materialize, output_root
@@ -33,11 +34,13 @@ def merge_timesheet_changes(
     tables = open_tables(spark, source)
     folder = f"{output_root(spark, output)}/merged_timesheet"
     table = StoredTable(spark, f"{folder}/table", partition_by="task_month")
-    if not table.exists:
-        table.replace(_by_month(_single_copies(tables.timesheet)))
-
     log = ChangeLog(spark, f"{folder}/changes")
-    log.record(tables.changes)
+
+    def start_table() -> None:
+        if not table.exists:
+            table.replace(_by_month(_single_copies(tables.timesheet)))
+
+    together(spark, start_table, lambda: log.record(tables.changes))
     if (pending := log.pending_for(table)).days:
         _merge_entries(table, pending)
     return table.read().where(F.col("copies") > 0).select(*ENTRY_COLUMNS)
@@ -82,12 +85,14 @@ def refresh_member_hours(
     tables = open_tables(spark, source)
     folder = f"{output_root(spark, output)}/member_hours"
     table = KeyedTable(spark, f"{folder}/table", MEMBER)
+    log = ChangeLog(spark, f"{folder}/changes")
     starting = _single_copies(tables.timesheet.dropna(subset=MEMBER))
-    if not table.exists:
-        table.upsert(_member_totals(starting))
 
-    log = ChangeLog(spark, f"{folder}/changes")
-    log.record(tables.changes)
+    def start_table() -> None:
+        if not table.exists:
+            table.upsert(_member_totals(starting))
+
+    together(spark, start_table, lambda: log.record(tables.changes))
     if (pending := log.pending_for(table)).days:
         touched = materialize(change_sides(pending.changes).select(*MEMBER).dropna().distinct())
         history = starting.unionByName(change_sides(log.read()).select(*starting.columns))
