@@ -7,6 +7,7 @@ from hourbook.functions.chance import hashed_fraction
 from hourbook.functions.dates import enclosing_periods, month_start
 from hourbook.functions.text import classification_label
 from hourbook.operators.aggregates import member_activity
+from hourbook.operators.bloom import may_be_among
 from hourbook.operators.filters import billable_projects
 from hourbook.operators.joins import on_projects
 from hourbook.operators.ordering import top_rows
@@ -87,8 +88,10 @@ def billing_audit_sample(
     require_positive(per_project=per_project)
     tables = open_tables(spark, source)
     entry = [*MEMBER, "task_date", "task_seconds"]
+    billed = billable_projects(tables.projects).select("project_id")
     alike = (
         tables.entries.dropna(subset="project_id")
+        .where(may_be_among(billed))
         .groupBy(*entry)
         .agg(F.count("task_seconds").alias("copies"))
         .where(F.col("copies") > 0)
@@ -98,7 +101,7 @@ def billing_audit_sample(
     tickets = alike.withColumn("rank", F.explode(ranks)).withColumn("ticket", _ticket(entry, seed))
     drawn = top_rows(tickets, per_project, "draw", by=["project_id"], order=["ticket", *entry[1:]])
     weight = F.col("population") / F.least("population", F.lit(per_project))
-    return drawn.join(on_projects(sizes, billable_projects(tables.projects)), "project_id").select(
+    return drawn.join(on_projects(sizes, billed), "project_id").select(
         "project_id", "draw", *entry[1:], "population", weight.alias("weight")
     )
 

@@ -19,6 +19,7 @@ from hourbook.operators.aggregates import (
     utilization_hours,
     utilization_totals,
 )
+from hourbook.operators.bloom import may_be_among
 from hourbook.operators.filters import (
     active_users,
     billable_projects,
@@ -95,8 +96,10 @@ def join_billable_entries(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     entry = [*MEMBER, "task_date", "task_seconds"]
-    entries = tables.entries.groupBy(*entry).agg(F.count("*").alias("copies"))
-    projects = on_projects(mapping_per_project(tables.mapping), billable_projects(tables.projects))
+    billed = billable_projects(tables.projects).select("project_id")
+    likely_billed = tables.entries.where(may_be_among(billed))
+    entries = likely_billed.groupBy(*entry).agg(F.count("*").alias("copies"))
+    projects = on_projects(mapping_per_project(tables.mapping), billed)
     return (
         with_employee_name(lookup(entries, projects, "project_id"), tables.users)
         .withColumn("times_counted", F.col("copies") * F.col("mapping_rows"))
