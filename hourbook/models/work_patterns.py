@@ -20,6 +20,7 @@ from hourbook.workspace import materialize
 
 PATTERN = ("hours_per_day", "entries_per_day", "billable_share", "weekend_share")
 RESTARTS = 3
+MAX_ITERATIONS = 100
 
 
 def cluster_work_patterns(
@@ -33,7 +34,8 @@ def cluster_work_patterns(
     """Group known employees by how they book time, so that utilization is compared among peers.
 
     The four measures of a year's positive entries are standardized and clustered by k-means. That
-    can settle on a poor split, so it is started several times and the tightest result is kept.
+    can settle on a poor split, so it is started several times and the tightest result is kept. The
+    job fails if that one has not converged.
     """
     patterns = materialize(work_patterns(open_tables(spark, source), Period.year(year)))
     scaled = _standardized(patterns)
@@ -41,9 +43,12 @@ def cluster_work_patterns(
         return patterns.withColumn("cluster", F.lit(0))
 
     points = in_fixed_order(patterns, "user_id").withColumn("features", feature_vector(scaled))
-    starts = (KMeans(k=clusters, seed=seed + n, maxIter=100, tol=5e-3) for n in range(RESTARTS))
+    seeds = range(seed, seed + RESTARTS)
+    starts = (KMeans(k=clusters, seed=own, maxIter=MAX_ITERATIONS, tol=5e-3) for own in seeds)
     models = together(spark, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"k-means did not converge within {MAX_ITERATIONS} iterations")
     return best.transform(points).select("user_id", *PATTERN, F.col("prediction").alias("cluster"))
 
 

@@ -235,6 +235,12 @@ def test_clusters_are_tight_and_settled(spark, medium_company):
     assert distances.min(axis=1).sum() < 0.45 * (points**2).sum().sum()
 
 
+def test_clusters_that_have_not_converged_are_refused(spark, medium_company, monkeypatch):
+    monkeypatch.setattr("hourbook.models.work_patterns.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_work_patterns(spark, medium_company)
+
+
 @pytest.mark.parametrize("durations", [["1:0:0"], ["1:0:0"] * 3, ["1:0:0", "2:0:0"] * 3])
 def test_equal_patterns_share_a_cluster(spark, tmp_path, durations):
     source = write_tables(
