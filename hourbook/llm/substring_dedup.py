@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from hourbook.llm.arrays import merge_intervals, owners_at, struct_lists, window_starts
 from hourbook.llm.corpus import BLOCK_BYTES, Blocks, as_documents, attributes_of
-from hourbook.llm.hashing import RollingHash, hash_slices
-from hourbook.llm.tally import Fingerprints, Tally, with_tally
+from hourbook.llm.hashing import BASE, RollingHash, hash_slices, mix
+from hourbook.llm.tally import Fingerprints, Tally, with_confirmed_tally
 from hourbook.llm.texts import Texts, is_space
 from hourbook.parameters import require_positive
 
@@ -28,8 +28,9 @@ def remove_repeated_windows(
 
     Words are what ASCII white space separates, unchanged. Every window gets a Rabin-Karp hash, and
     the hashes are counted over the whole input; a window goes only if it occurs ``least_count``
-    times or more. Hashes have 64 bits, so among ``n`` windows a given one is taken for a repeat by
-    mistake with the chance ``n / 2**64``.
+    times or more. Among trillions of windows, millions of 64-bit hashes are equal by chance, so a
+    second, independent hash must confirm each repeat. One of ``n`` windows is then taken for a
+    repeat by mistake with a chance of about ``(n / 2**64) ** 2`` at most.
 
     Each document gives ``doc_id``, ``n_words``, ``n_removed``, the maximal removed ``spans`` as
     word numbers from 0 with the end excluded, the remaining ``text`` with its own spacing, and its
@@ -41,9 +42,10 @@ def remove_repeated_windows(
     """
     require_positive(width=width, least_count=least_count)
     documents = as_documents(docs, attributes_of(docs))
-    return with_tally(
+    return with_confirmed_tally(
         Blocks.of(documents, block_bytes, docs.sparkSession.sparkContext.defaultParallelism),
         partial(_hash_windows, width),
+        partial(_hash_again, width),
         partial(_cut_repeats, width, least_count),
         StructType.fromDDL(_RESULT).add(documents.schema["attributes"]),
     )
@@ -51,9 +53,10 @@ def remove_repeated_windows(
 
 @dataclass(frozen=True)
 class _Windows(Fingerprints):
-    """Each window's hash and document id, its first word, and where the block's words lie."""
+    """Each window's hash and document id, its first word, and the block's words."""
 
     first_words: np.ndarray
+    word_hashes: np.ndarray
     word_starts: np.ndarray
     word_offsets: np.ndarray
 
@@ -63,9 +66,15 @@ def _hash_windows(width: int, block: pa.Table) -> _Windows:
     starts, ends = _word_bounds(texts)
     word_offsets = np.searchsorted(starts, texts.offsets)
     first_words = window_starts(word_offsets, width)
-    hashes = RollingHash(hash_slices(texts.data, starts, ends)).windows(width)[first_words]
+    word_hashes = hash_slices(texts.data, starts, ends)
+    hashes = RollingHash(word_hashes).windows(width)[first_words]
     doc_ids = block["doc_id"].to_numpy().repeat(np.diff(word_offsets))[first_words]
-    return _Windows(hashes, doc_ids, first_words, starts, word_offsets)
+    return _Windows(hashes, doc_ids, first_words, word_hashes, starts, word_offsets)
+
+
+def _hash_again(width: int, windows: _Windows) -> np.ndarray:
+    """The same polynomial over scrambled word hashes, which collides on other windows."""
+    return RollingHash(mix(windows.word_hashes + BASE)).windows(width)[windows.first_words]
 
 
 def _word_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -22,12 +22,14 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.llm.arrays import offsets_of, owners_of, run_offsets
-from hourbook.llm.corpus import Blocks, in_order
+from hourbook.llm.corpus import Blocks, in_order, stored
 from hourbook.llm.hashing import mix
 from hourbook.llm.texts import Texts
 
@@ -64,17 +66,74 @@ def with_tally(
 
     ``fingerprint`` is called twice on each block, as that is cheaper than storing its result.
     """
-    first, *further = _levels(blocks.count)
-
-    def send(block: pa.Table) -> pa.Table:
-        return _Entries(first, fingerprint(in_order(block))).as_rows(block["block"][0].as_py())
+    first = _levels(blocks.count)[0]
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
         found = fingerprint(block)
         return finish(block, found, _Entries(first, found).tally(answers))
 
-    answers = _answers(blocks.grouped().applyInArrow(send, _ENTRIES), further)
+    return _meet(blocks, _ask(blocks, fingerprint), receive, schema)
+
+
+def with_confirmed_tally(
+    blocks: Blocks,
+    fingerprint: Callable[[pa.Table], Fingerprints],
+    second_keys: Callable[[Fingerprints], np.ndarray],
+    finish: Callable[[pa.Table, Fingerprints, Tally], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``with_tally``, for so many fingerprints that some of their keys are equal by chance.
+
+    The occurrences whose key is not unique are counted again by their independent ``second_keys``.
+    A collision can only raise a count or lower a least value, so the better of the two figures is
+    right unless both keys collide. Unique occurrences, which are most, are shuffled only once.
+    """
+    first, *further = _levels(blocks.count)
+
+    def recount(found: Fingerprints, answers: pa.Table) -> tuple[Tally, np.ndarray, _Entries]:
+        tally = _Entries(first, found).tally(answers)
+        shared = np.flatnonzero(tally.counts > 1)
+        again = Fingerprints(second_keys(found)[shared], found.values[shared])
+        return tally, shared, _Entries(first, again)
+
+    def send_again(block: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, entries = recount(fingerprint(in_order(block)), answers)
+        return entries.as_rows(block["block"][0].as_py())
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, is_recount = in_order(block), answers["is_recount"]
+        found = fingerprint(block)
+        tally, shared, entries = recount(found, answers.filter(pc.invert(is_recount)))
+        second = entries.tally(answers.filter(is_recount))
+        tally.counts[shared] = np.minimum(tally.counts[shared], second.counts)
+        tally.least[shared] = np.maximum(tally.least[shared], second.least)
+        return finish(block, found, tally)
+
+    counted = stored(_ask(blocks, fingerprint))
+    recounted = _answers(_meet(blocks, counted, send_again, _ENTRIES), further)
+    both = counted.withColumn("is_recount", F.lit(False)).unionByName(
+        recounted.withColumn("is_recount", F.lit(True))
+    )
+    return _meet(blocks, both, receive, schema)
+
+
+def _ask(blocks: Blocks, fingerprint: Callable[[pa.Table], Fingerprints]) -> DataFrame:
+    """The answers to all blocks about their fingerprints."""
+    first, *further = _levels(blocks.count)
+
+    def send(block: pa.Table) -> pa.Table:
+        return _Entries(first, fingerprint(in_order(block))).as_rows(block["block"][0].as_py())
+
+    return _answers(blocks.grouped().applyInArrow(send, _ENTRIES), further)
+
+
+def _meet(
+    blocks: Blocks,
+    answers: DataFrame,
+    receive: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
     return blocks.grouped().cogroup(answers.groupBy("sender")).applyInArrow(receive, schema)
 
 

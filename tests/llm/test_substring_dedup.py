@@ -1,9 +1,13 @@
 """Removal of repeated word windows, against brute force and SQL."""
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourbook.llm import tally
+from hourbook.llm.corpus import Blocks, as_documents
+from hourbook.llm.hashing import mix
 from hourbook.llm.queries import REPEATED_WORD_WINDOWS_SQL, repeated_word_windows
 from hourbook.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpora import documents, named, odd_rows, prose
@@ -62,6 +66,28 @@ def test_a_passage_in_every_document_stays_once_at_any_depth(spark, monkeypatch,
     assert sorted(outcome(result)) == sorted(brute_force(rows, 13, 3))
 
 
+@pytest.mark.parametrize("first_keys, second_keys", [(150, 1000), (1000, 7)])
+def test_collisions_of_either_hash_are_undone_by_the_other(spark, first_keys, second_keys):
+    numbers = [n % 200 for n in range(260)]
+
+    def fingerprint(block):
+        own = block["text"].cast(pa.uint64()).to_numpy()
+        return tally.Fingerprints(mix(own % first_keys), block["doc_id"].to_numpy())
+
+    def hash_again(found):
+        return mix(np.array(numbers, np.uint64)[found.values] % second_keys)
+
+    def finish(block, found, figures):
+        return pa.table({"doc_id": found.values, "n": figures.counts, "least": figures.least})
+
+    docs = as_documents(documents(spark, list(enumerate(map(str, numbers)))))
+    result = tally.with_confirmed_tally(
+        Blocks(docs, 5), fingerprint, hash_again, finish, "doc_id long, n long, least long"
+    )
+    expected = [(at, numbers.count(n), numbers.index(n)) for at, n in enumerate(numbers)]
+    assert sorted(map(tuple, result.collect())) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
 
