@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbook.llm.corpus import read_table, stored
 from hourbook.llm.decontamination import drop_contaminated
 from hourbook.llm.packing import pack_sequences
-from hourbook.llm.queries import PACKED_END_ID, as_pieces, toxicity_model
+from hourbook.llm.queries import MAX_PADDING, PACKED_END_ID, as_pieces, toxicity_model
 from hourbook.llm.simhash import drop_near_duplicates
 from hourbook.llm.suffix_dedup import without_repeated_bytes
 from hourbook.llm.toxicity import drop_toxic
@@ -53,7 +53,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is its end id alone.
     """
-    return as_pieces(pack_sequences(docs, end_id=PACKED_END_ID, capacity=2048))
+    sequences = pack_sequences(docs, end_id=PACKED_END_ID, capacity=2048, max_padding=MAX_PADDING)
+    return as_pieces(sequences)
 
 
 STAGES = [

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hourbook.llm.arrays import offsets_of, owners_of, ranges, run_offsets, struct_lists
+from hourbook.llm.arrays import offsets_of, owners_at, owners_of, ranges, run_offsets, struct_lists
 from hourbook.llm.corpus import BLOCK_BYTES, Blocks, as_documents, in_order
 from hourbook.llm.encoding import Vocabulary
 from hourbook.llm.texts import Texts
@@ -23,6 +23,7 @@ def pack_sequences(
     *,
     end_id: int,
     capacity: int = 2048,
+    max_padding: float | None = None,
     pad_id: int = 0,
     tokenizer: str | None = None,
     seed: int = 0,
@@ -30,9 +31,14 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack every document's ids, followed by ``end_id``, into sequences of ``capacity`` ids.
 
-    A document is cut only if it is longer than a sequence: into full pieces and a rest. Documents
-    are dealt by ``seed`` into random groups of about ``group_bytes`` of text, and each group is
-    packed on its own. The result depends on neither the cluster nor the order of the rows.
+    A document that is longer than a sequence is cut into full pieces and a rest. Documents are
+    dealt by ``seed`` into random groups of about ``group_bytes`` of text, and each group is packed
+    on its own. The result depends on neither the cluster nor the order of the rows.
+
+    Documents of just over half a sequence leave almost half of it empty, however they are placed.
+    With ``max_padding``, a group's emptiest sequences are cut up to fill the gaps of the others,
+    until padding is at most that share of the group, or less than one sequence. Without it, no
+    further cuts are made.
 
     A sequence has a unique ``sequence_id``, its ``n_tokens`` before padding, ``token_ids`` as
     little-endian unsigned 32-bit numbers filled up with ``pad_id``, and its ``pieces`` in order. A
@@ -43,12 +49,14 @@ def pack_sequences(
     ignored, and no rows give no sequences.
     """
     require_positive(capacity=capacity)
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError(f"max_padding must be at least 0 and under 1, got {max_padding}")
     vocabulary = Vocabulary.load(docs.sparkSession, tokenizer)
 
     def pack(group: pa.Table) -> pa.Table:
         group = in_order(group)
         ids, offsets = vocabulary.encoder().encode(Texts.of(group["text"]), end_id)
-        return _pack_group(group, ids, offsets, capacity, pad_id)
+        return _pack_group(group, ids, offsets, capacity, max_padding, pad_id)
 
     groups = Blocks.of(as_documents(docs), group_bytes, seed=seed)
     return groups.grouped().applyInArrow(pack, _SEQUENCES)
@@ -81,8 +89,38 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def fill_gaps(
+    sizes: np.ndarray, bins: np.ndarray, capacity: int, max_padding: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pour as many of the emptiest bins as ``max_padding`` asks into the widest gaps of the rest.
+
+    Gives for each resulting piece its item, its start in that item, its size and its bin.
+    """
+    total, filled = int(sizes.sum()), np.bincount(bins, sizes).astype(np.int64)
+    allowed = max(-(-total // capacity), int(total / (1 - max_padding) / capacity))
+    emptied, hosts = np.split(np.argsort(filled, kind="stable"), [max(len(filled) - allowed, 0)])
+    moves = np.isin(bins, emptied)
+    moving, staying = np.flatnonzero(moves), np.flatnonzero(~moves)
+
+    # The moving items and the gaps are each laid end to end, and a piece ends where either does.
+    item_offsets, gap_offsets = offsets_of(sizes[moving]), offsets_of(capacity - filled[hosts])
+    cuts = np.union1d(item_offsets, gap_offsets[gap_offsets < item_offsets[-1]])
+    items, gaps = owners_at(item_offsets, cuts[:-1]), owners_at(gap_offsets, cuts[:-1])
+    return (
+        np.append(staying, moving[items]),
+        np.append(np.zeros_like(staying), cuts[:-1] - item_offsets[items]),
+        np.append(sizes[staying], np.diff(cuts)),
+        np.sort(hosts).searchsorted(np.append(bins[staying], hosts[gaps])),
+    )
+
+
 def _pack_group(
-    group: pa.Table, ids: np.ndarray, offsets: np.ndarray, capacity: int, pad_id: int
+    group: pa.Table,
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    capacity: int,
+    max_padding: float | None,
+    pad_id: int,
 ) -> pa.Table:
     doc_tokens = np.diff(offsets)
     piece_counts = -(-doc_tokens // capacity)
@@ -91,6 +129,9 @@ def _pack_group(
     lengths = np.minimum(doc_tokens[rows] - starts, capacity)
 
     bins = first_fit_decreasing(lengths, capacity)
+    if max_padding is not None:
+        items, skipped, lengths, bins = fill_gaps(lengths, bins, capacity, max_padding)
+        rows, starts = rows[items], starts[items] + skipped
     as_placed = np.lexsort((-lengths, bins))
     bins, rows, starts, lengths = (column[as_placed] for column in (bins, rows, starts, lengths))
     ids_before = offsets_of(lengths)

@@ -25,6 +25,9 @@ from hourbook.workspace import scratch_path
 STORED_END_ID = 2
 PACKED_END_ID = 1
 
+# The share of packed sequences that may be padding before short documents are cut to fill it.
+MAX_PADDING = 0.005
+
 # What ``repeated_word_windows`` returns, for DuckDB and with no regard for scale.
 REPEATED_WORD_WINDOWS_SQL = r"""
 WITH split AS (
@@ -124,7 +127,8 @@ def _is_held_out() -> Column:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences, and list each piece with the checksum of its ids there."""
-    return as_pieces(pack_sequences(_texts(spark, folder), end_id=PACKED_END_ID)).drop("token_ids")
+    sequences = pack_sequences(_texts(spark, folder), end_id=PACKED_END_ID, max_padding=MAX_PADDING)
+    return as_pieces(sequences).drop("token_ids")
 
 
 def as_pieces(sequences: DataFrame) -> DataFrame:
