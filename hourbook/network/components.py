@@ -1,5 +1,6 @@
 """Groups of people and projects that share no staff."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,10 @@ def merge_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         passes.append(_first_neighbours(edges, number // PASSES_PER_SHUFFLE))
         edges = relabel(edges, passes[-1], "a", "b")
 
-    for moves in passes:
+    if passes:
+        # A pass moves only labels that the one before it moved into. Joined up from the last and
+        # smallest, the passes become one table, and the nodes are shuffled once for them all.
+        moves = reduce(lambda later, earlier: relabel(earlier, later, "into"), reversed(passes))
         nodes = relabel(nodes, moves, "label")
     return materialize(nodes)
 

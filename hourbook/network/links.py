@@ -42,9 +42,9 @@ def relabel(frame: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     """Replace the labels in ``columns`` as ``moves`` maps ``node`` to ``into``; others stay."""
     for column in columns:
         frame = (
-            lookup(frame, moves.select(F.col("node").alias(column), "into"), column, "left")
-            .withColumn(column, F.coalesce("into", column))
-            .drop("into")
+            lookup(frame, moves.select("node", "into").toDF(column, "_moved"), column, "left")
+            .withColumn(column, F.coalesce("_moved", column))
+            .drop("_moved")
         )
     return frame
 
