@@ -95,6 +95,8 @@ class Encoder:
         bounds = pre_token_bounds(texts)
         words = Texts(texts.data, bounds).column(pa.binary()).dictionary_encode()
         encoded = self._recall_or_encode(words.dictionary).take(words.indices)
+        # Arrow would otherwise keep the room of its working copies, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
         offsets = encoded.offsets.to_numpy()[bounds.searchsorted(texts.offsets)]
         return encoded.values.to_numpy(), offsets.astype(np.int64)
 
