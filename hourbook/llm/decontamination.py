@@ -30,7 +30,7 @@ STOCK_PHRASE_ITEMS = 16
 _KEY = ["hash", "width"]
 _WINDOWS = """
     id long, n_words long, n_symbols long, width long, position long, hash long,
-    fillers array<long>, bounds array<long>
+    fillers array<long>, bounds array<long>, wording array<long>
 """
 
 
@@ -42,6 +42,9 @@ class MatchRule:
     item under ``shortest_item`` words is too common a phrase to be evidence. Template windows count
     only where their slots agree to ``least_consistency``, and in them a slot is one word however
     long its value, so a long title or name cannot make a match by itself.
+
+    A row of figures or names fits any other such row, so a match also needs wording: words that are
+    matched as they stand. Part of an item needs half a window's worth in all, and a whole item one.
     """
 
     width: int = 8
@@ -86,9 +89,8 @@ def find_contamination(
     wanted = _with_stock_phrases(_item_windows(items, rule), rule)
     matches = _matches(stored(_candidate_windows(documents, wanted)), wanted)
     pairs = _coverage(_alignments(matches), rule.least_consistency)
-    is_whole = F.col("matched_words") == F.col("n_words")
     return (
-        pairs.where(is_whole | (F.col("evidence") >= rule.least_words))
+        pairs.where(_is_match(rule))
         .join(items.select("item", "item_id"), "item")
         .select(
             "doc_id",
@@ -109,6 +111,12 @@ def drop_contaminated(
     return without_documents(docs, find_contamination(docs, benchmark, rule=rule))
 
 
+def _is_match(rule: MatchRule) -> Column:
+    is_whole = (F.col("matched_words") == F.col("n_words")) & (F.col("n_wording") > 0)
+    is_part = (F.col("evidence") >= rule.least_words) & (2 * F.col("n_wording") >= rule.width)
+    return is_whole | is_part
+
+
 def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
     """Every window of the items. One that is shorter than a window is a single, narrower one."""
     widths = range(min(rule.shortest_item, rule.width), rule.width + 1)
@@ -125,20 +133,23 @@ def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _with_stock_phrases(windows: DataFrame, rule: MatchRule) -> DataFrame:
-    """Mark as ``is_stock`` the windows that many items share, where they alone make no match."""
+    """Mark as ``is_stock`` the windows that fit many texts and even together make no match.
+
+    Windows of slots alone always are. Those that many items share are unless that would hide one.
+    """
+    is_bare = F.size("wording") == 0
     is_common = F.count_distinct("item") > STOCK_PHRASE_ITEMS
     windows = lookup(windows, windows.groupBy(*_KEY).agg(is_common.alias("is_common")), _KEY)
     covered = (
-        windows.where("is_common")
-        .select("item", F.explode(_all_words(F.col("bounds"))).alias("word"))
-        .groupBy("item")
-        .agg(F.count_distinct("word").alias("common_words"))
+        windows.where(F.col("is_common") | is_bare)
+        .groupBy("item", "n_words")
+        .agg(*_extent(F.array("bounds"), F.col("wording")))
+        .select("item", _is_match(rule).alias("suffice"))
     )
-    too_few = F.col("common_words") < F.least("n_words", F.lit(rule.least_words))
     return stored(
         lookup(windows, covered, "item", "left")
-        .withColumn("is_stock", F.col("is_common") & too_few)
-        .drop("is_common", "common_words")
+        .withColumn("is_stock", is_bare | (F.col("is_common") & ~F.col("suffice")))
+        .drop("is_common", "suffice")
     )
 
 
@@ -192,14 +203,16 @@ def _hash_windows(
 ) -> pa.RecordBatch:
     """The windows at the positions that ``choose`` picks, with the values that fill their slots.
 
-    Each comes word for word, with no fillers. If it has slots, but for half its symbols at most, it
-    also comes as a template: a row of figures or names would match any other such row. ``bounds``
+    Each comes word for word, with no fillers, and if it has slots also as a template. ``bounds``
     are the numbers of the words at which its symbols start, and of the word after them.
+    ``wording`` are the numbers of its words outside slots.
     """
     words = Words(batch["text"].to_pylist())
     found = []
     for symbols, is_template in ((word_for_word(words), False), (as_templates(words), True)):
         rolling = RollingHash(symbols.hashes)
+        is_literal = np.ones(len(symbols.hashes), bool)
+        is_literal[symbols.slots] = False
         for width in widths:
             hashes = rolling.windows(width).view(np.int64)
             starts = choose(hashes)
@@ -208,10 +221,11 @@ def _hash_windows(
             counts = symbols.slots.searchsorted(starts + width) - first_slots
             usable = starts + width <= symbols.offsets[rows + 1]
             if is_template:
-                usable &= (counts > 0) & (2 * counts <= width)
+                usable &= counts > 0
             fillers = symbols.fillers[ranges(first_slots, counts)]
             edges = starts[:, None] + np.arange(width + 1)
             bounds = symbols.bounds[edges] - words.offsets[rows, None]
+            wording = bounds[:, :-1][is_literal[edges[:, :-1]]]
             columns = {
                 "id": batch[id_column].to_numpy()[rows],
                 "n_words": np.diff(words.offsets)[rows],
@@ -221,13 +235,17 @@ def _hash_windows(
                 "hash": hashes[starts],
                 "fillers": list_column(offsets_of(counts), fillers),
                 "bounds": list_column(np.arange(len(starts) + 1) * (width + 1), bounds.ravel()),
+                "wording": list_column(offsets_of(width - counts), wording),
             }
             found.append(pa.record_batch(columns).filter(pa.array(usable)))
     return pa.concat_batches(found)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """One row per document, item and shift. Its lists are bounded by the length of the item."""
+    """One row per document, item and shift. Its lists are bounded by the length of the item.
+
+    Slots that match with no wording at their shift, as any table of figures may, make no row.
+    """
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     bindings = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "found"))))
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("asked", "found"))
@@ -237,29 +255,45 @@ def _alignments(matches: DataFrame) -> DataFrame:
         .agg(
             F.collect_set("bounds").alias("matched"),
             F.collect_set(F.when(F.size("asked") == 0, F.col("bounds"))).alias("verbatim"),
+            F.array_distinct(F.flatten(F.collect_set("wording"))).alias("wording"),
             bindings.alias("bindings"),
         )
+        .where(F.size("wording") > 0)
         .withColumn("consistency", consistency)
     )
 
 
 def _coverage(alignments: DataFrame, least_consistency: float) -> DataFrame:
-    def count(words_of: Callable[[Column], Column], windows: Column) -> Column:
-        distinct = F.array_distinct(F.flatten(F.collect_set(F.sort_array(windows))))
-        return F.size(F.array_distinct(F.flatten(F.transform(distinct, words_of)))).cast("long")
-
     holds = F.col("consistency") >= least_consistency
     counted = F.when(holds, F.col("matched")).otherwise(F.col("verbatim"))
+    verbatim_wording = F.array_distinct(F.flatten(F.transform("verbatim", _all_words)))
+    wording = F.when(holds, F.col("wording")).otherwise(verbatim_wording)
     changed = F.exists("bindings", lambda binding: binding["asked"] != binding["found"])
     return alignments.groupBy("doc_id", "item", "n_words").agg(
-        count(_all_words, counted).alias("matched_words"),
-        count(_first_words, counted).alias("evidence"),
-        count(_all_words, F.col("verbatim")).alias("verbatim_words"),
+        *_extent(counted, wording),
+        _count(_all_words, F.col("verbatim")).alias("verbatim_words"),
         F.min(F.when(holds, F.col("consistency"))).alias("slot_consistency"),
         F.bool_or(holds & changed).alias("reparameterized"),
     )
 
 
+def _extent(windows: Column, wording: Column) -> list[Column]:
+    """The aggregates by which ``_is_match`` judges a group's lists of windows."""
+    return [
+        _count(_all_words, windows).alias("matched_words"),
+        _count(_first_words, windows).alias("evidence"),
+        F.size(_union(wording)).alias("n_wording"),
+    ]
+
+
+def _count(words_of: Callable[[Column], Column], windows: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(_union(windows), words_of)))).cast("long")
+
+
+def _union(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(F.sort_array(lists))))
+
+
 def _all_words(bounds: Column) -> Column:
     return F.sequence(F.array_min(bounds), F.array_max(bounds) - 1)
 

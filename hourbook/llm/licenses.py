@@ -11,7 +11,7 @@ from hourbook.llm.arrays import owners_at, owners_of, ranges, run_offsets
 from hourbook.llm.corpus import BATCH_BYTES, map_texts, prepare_session, stored, whole_text
 from hourbook.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNIZED
 from hourbook.llm.texts import bounded_batches
-from hourbook.llm.words import Words, index_in
+from hourbook.llm.words import DIGIT, Words, index_in
 from hourbook.operators.skew import lookup
 from hourbook.parameters import require_positive
 
@@ -23,6 +23,10 @@ LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|r
 _TERM_BITS = 40
 _FREQUENCY_SLOTS = 1 << 20
 
+# The marks that end a sentence, and the length of an abbreviation such as "v." or "ver." at most.
+_SENTENCE_MARKS = [ord(mark) for mark in ".!?;。！？；"]
+_ABBREVIATION_CHARS = 3
+
 _FINDINGS = "doc_id long, path string, license string, similarity double, line long"
 
 
@@ -34,11 +38,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each of ``files`` (``doc_id``, ``path``, ``text``) its licence.
 
-    Every line, every paragraph and the whole of each text is compared with the ``templates``, pairs
-    of a licence and a text, by the cosine of their TF-IDF vectors. So headers, footers and licence
-    files are all found. A file that declares nothing inherits from the nearest directory with a
-    licence file. If that is not recognized, it passes on ``NOASSERTION`` and not a licence from
-    further up.
+    Every sentence, line and paragraph and the whole of each text is compared with the
+    ``templates``, pairs of a licence and a text, by the cosine of their TF-IDF vectors. So headers,
+    footers and licence files are all found, as is a notice that shares its line. A file that
+    declares nothing inherits from the nearest directory with a licence file. If that is not
+    recognized, it passes on ``NOASSERTION`` and not a licence from further up.
 
     Each row gives ``doc_id``, ``path``, ``license``, its ``origin`` ("declared" or "inherited"),
     and the ``similarity``, ``source_path`` and ``line`` of the evidence; the last five are null if
@@ -68,6 +72,19 @@ def _term_counts(words: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (keys >> _TERM_BITS).view(np.int64), terms.view(np.int64), np.diff(runs)
 
 
+def _sentence_starts(words: Words) -> np.ndarray:
+    """The words that follow the end of a sentence. No point in "2.0", "a.txt" or "v. 3" is one."""
+    marks = np.flatnonzero(np.isin(words.chars, _SENTENCE_MARKS))
+    after = words.starts.searchsorted(marks)
+    between = (after > 0) & (after < len(words))
+    marks, after = marks[between], after[between]
+    starts, ends = words.starts[after - 1], words.ends[after - 1]
+    is_inner = (marks < ends) | (words.starts[after] == ends + 1)
+    is_short = (ends - starts <= _ABBREVIATION_CHARS) & (words.kinds[after - 1] != DIGIT)
+    goes_on = is_inner | (is_short & (words.kinds[after] == DIGIT))
+    return after[~(goes_on & (words.chars[marks] == ord(".")))]
+
+
 def _slots_of(terms: np.ndarray) -> np.ndarray:
     return terms & (_FREQUENCY_SLOTS - 1)
 
@@ -113,7 +130,11 @@ class TemplateIndex:
         lines = words.starts.searchsorted(line_breaks)
         # A line without words, such as a bare comment sign, ends a paragraph.
         paragraphs = np.union1d(lines[1:][np.diff(lines) == 0], words.offsets)
-        found = [self._matches(words, np.unique(at)) for at in (lines, paragraphs, words.offsets)]
+        # A sentence may run on over a line break, or end at one without a mark.
+        starts = _sentence_starts(words)
+        sentences = np.append(paragraphs, starts), np.append(lines, starts)
+        divisions = *sentences, lines, paragraphs, words.offsets
+        found = [self._matches(words, np.unique(at)) for at in divisions]
         first_words, templates, similarities = map(np.concatenate, zip(*found))
 
         rows = owners_at(words.offsets, first_words)

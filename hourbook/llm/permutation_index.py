@@ -19,6 +19,7 @@ from hourbook.functions.chance import hashed_bucket
 from hourbook.llm.arrays import offsets_of, ranges, run_offsets
 from hourbook.llm.corpus import prepare_session, stored
 from hourbook.llm.fitted import load_fitted, save_fitted
+from hourbook.llm.hashing import mix
 from hourbook.operators.ordering import top_rows
 from hourbook.parameters import require_positive
 
@@ -28,6 +29,9 @@ SHARD_ROWS = 8192
 _ROWS_PER_STEP = 512
 _CALIBRATION_ROWS = 64
 
+# So many queries of a block are compared with a whole shard, to measure the recall there.
+_PROBE_QUERIES = 128
+
 _BLOCK = "block int, ids binary, vectors binary, orders binary"
 _SHARD = "shard int, ids binary, vectors binary, offsets binary, members binary, places binary"
 _NEIGHBOURS = "query_id long, vec_id long, score double"
@@ -172,6 +176,7 @@ class PermutationIndex:
         k: int = 20,
         rerank_share: float = 0.1,
         rerank_factor: int = 10,
+        least_recall: float = 0.95,
         block_rows: int = SHARD_ROWS,
     ) -> DataFrame:
         """The ``k`` largest inner products found for each query (``vec_id``, ``embedding``).
@@ -180,11 +185,18 @@ class PermutationIndex:
         nearest by footrule, and at least ``rerank_factor`` times ``k``, is scored exactly. Among
         vectors of unequal length, the cosine that a distance stands for is weighed by the length.
 
+        That shortlist is only the start. Probe queries are compared with the whole shard, and it
+        grows until it holds ``least_recall`` of their true neighbours. Each query then doubles its
+        own while the far half still yields neighbours, as it does in a crowd of near copies, up to
+        the whole shard. A ``least_recall`` of 1 scores every vector and is exact.
+
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to
         the smaller id. A query never finds its own id, and gets all other rows if they are fewer
         than ``k``. Queries are left out by the same rules as indexed rows.
         """
         require_positive(k=k, rerank_factor=rerank_factor, block_rows=block_rows)
+        if not 0 < least_recall <= 1:
+            raise ValueError(f"least_recall must be above 0 and at most 1, got {least_recall}")
         pivots, cosines = self.pivots, self.pivots.value.cosines_by_footrule()
         queries = _usable(queries).where(F.size("embedding") == self.dimension)
         block_count = max(ceil(queries.count() / block_rows), 1)
@@ -197,7 +209,8 @@ class PermutationIndex:
         def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(shard) and len(block)):
                 return _neighbours(np.zeros(0, np.int64), [], [])
-            return _search_shard(shard, block, cosines, k, rerank_share, rerank_factor * k)
+            at_least = rerank_factor * k
+            return _search_shard(shard, block, cosines, k, rerank_share, at_least, least_recall)
 
         blocks = (
             queries.withColumn("block", hashed_bucket(block_count, "vec_id"))
@@ -259,7 +272,13 @@ def _unpacked(row: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 def _search_shard(
-    shard: pa.Table, block: pa.Table, cosines: np.ndarray, k: int, share: float, at_least: int
+    shard: pa.Table,
+    block: pa.Table,
+    cosines: np.ndarray,
+    k: int,
+    share: float,
+    at_least: int,
+    recall: float,
 ) -> pa.Table:
     ids, query_ids = _unpacked(shard, "ids", np.int64), _unpacked(block, "ids", np.int64)
     vectors = _unpacked(shard, "vectors", np.float64).reshape(len(ids), -1)
@@ -270,21 +289,45 @@ def _search_shard(
         _unpacked(shard, "members", np.int32),
         _unpacked(shard, "places", np.uint16),
     )
-    # One more is shortlisted than is needed, as the query itself may be among them.
-    lengths, wanted = _lengths(vectors), max(ceil(share * len(ids)), at_least) + 1
+    lengths = _lengths(vectors)
+
+    def ranked(row: int) -> np.ndarray:
+        ranking = np.argsort(-cosines[files.footrule(orders[row])] * lengths, kind="stable")
+        return ranking[ids[ranking] != query_ids[row]]
+
+    wanted = len(ids) if recall == 1 else max(ceil(share * len(ids)), at_least)
+    if wanted < len(ids):
+        probes = mix(query_ids.view(np.uint64)).argsort()[:_PROBE_QUERIES]
+        places = [_rerank(vectors, ranked(row), queries[row], k, len(ids), 1)[0] for row in probes]
+        wanted = max(wanted, np.quantile(np.concatenate(places), recall, method="higher") + 1)
 
     found, scores = [], []
-    for query_id, query, order in zip(query_ids, queries, orders):
-        shortlist = _largest(cosines[files.footrule(order)] * lengths, wanted)
-        shortlist = shortlist[ids[shortlist] != query_id]
-        # Unlike a matrix product, this adds up in the same order for every row, so equals tie.
-        exact = (vectors[shortlist] * query).sum(axis=1)
-        best = _largest(exact, k)
-        found.append(ids[shortlist[best]])
-        scores.append(exact[best])
+    for row, query in enumerate(queries):
+        ranking = ranked(row)
+        best, exact = _rerank(vectors, ranking, query, k, wanted, recall)
+        found.append(ids[ranking[best]])
+        scores.append(exact)
     return _neighbours(query_ids, found, scores)
 
 
+def _rerank(
+    vectors: np.ndarray, ranking: np.ndarray, query: np.ndarray, k: int, wanted: int, recall: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``ranking`` of the ``k`` best vectors of a shortlist, and their exact scores.
+
+    The shortlist is the first ``wanted``, doubled until its near half holds ``recall`` of the best.
+    """
+    exact = np.zeros(0)
+    while True:
+        # Unlike a matrix product, this adds up in the same order for every row, so equals tie.
+        exact = np.append(exact, (vectors[ranking[len(exact) : wanted]] * query).sum(axis=1))
+        by_id = ranking[:wanted].argsort()
+        best = by_id[_largest(exact[by_id], k)]
+        if wanted >= len(ranking) or np.mean(2 * best < wanted) >= recall:
+            return best, exact[best]
+        wanted *= 2
+
+
 def _neighbours(query_ids: np.ndarray, ids: list[np.ndarray], scores: list[np.ndarray]) -> pa.Table:
     return pa.table(
         {

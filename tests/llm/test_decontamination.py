@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from hourbook.llm.decontamination import find_contamination
+from hourbook.llm.decontamination import drop_contaminated, find_contamination
 from hourbook.llm.queries import contaminated_documents
 from hourbook.llm.templates import as_templates, slot_types
 from hourbook.llm.words import Words
@@ -21,6 +21,7 @@ ORIGINAL = QUESTION.format("Alice", "Bob", "Bob", "Alice", 3, 12, "miles")
 SHORT = "name the largest moon of saturn"
 FIGURES = " ".join(str(n * n) for n in range(20))
 TITLED = "Did {} really write the novel {} in {}, or was it ghostwritten for a fee?"
+RACE = "{} runs {} {} in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
 
 TEXTS = {
     "verbatim": f"{prose(1, 30_000)} {ORIGINAL}",
@@ -114,8 +115,48 @@ def test_every_consistent_choice_of_values_is_caught(spark):
     result = find_contamination(documents(spark, leaks + clean), items).collect()
     assert sorted(row.doc_id for row in result) == list(range(100))
     assert {row.slot_consistency for row in result} == {1.0}
-    # The one window over the opening name is mostly slots, so it counts only word for word.
-    assert min(row.coverage for row in result) == 23 / 24
+    assert {row.coverage for row in result} == {1.0}
+
+
+def test_questions_that_are_mostly_slots_are_caught(spark):
+    items = [(1, RACE.format("Alice", 5, "km", 20, "Bob", 3, "km", 15))]
+    items += [(2, "Convert 5 km 300 meters to miles.")]
+    race = RACE.format("Chen", 8, "miles", 50, "Dana", 6, "miles", 45)
+    rows = [
+        (1, f"{prose(1, 30)}. {race} {prose(2, 30)}"),
+        (2, f"{prose(3, 30)}. Convert 7 pounds 2 ounces to grams. {prose(4, 30)}"),
+        (3, race.removesuffix(" Who is faster?")),
+        (4, RACE.format("Chen", 8, "miles", 8, "Chen", 8, "yards", 8)),
+    ]
+    docs, benchmark = documents(spark, rows), frame(spark, items, BENCHMARK)
+    assert sorted(map(tuple, find_contamination(docs, benchmark).collect())) == [
+        (1, 1, 18, 1.0, 0, 1.0, True),
+        (2, 2, 7, 1.0, 0, 1.0, True),
+        (3, 1, 15, 15 / 18, 0, 1.0, True),
+    ]
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [4]
+
+
+def test_a_template_that_many_items_share_is_caught_for_each(spark):
+    items = [(n, RACE.format("Alice", n, "km", 20, "Bob", 3, "km", 15)) for n in range(30, 60)]
+    docs = documents(spark, [(1, RACE.format("Chen", 8, "miles", 50, "Dana", 6, "miles", 45))])
+    result = find_contamination(docs, frame(spark, items, BENCHMARK)).collect()
+    assert sorted((row.item_id, row.coverage) for row in result) == [(n, 1.0) for n, _ in items]
+
+
+def test_a_row_of_figures_counts_only_beside_the_wording(spark):
+    def figures(first):
+        return ", ".join(map(str, range(first, first + 16)))
+
+    opening = "Find the median of these measured values:"
+    items = [(1, f"{opening} {figures(10)} and 99"), (2, figures(30))]
+    rows = [
+        (1, f"{opening} {figures(100)} and 7"),
+        (2, f"see pages {figures(100)} and 7"),
+        (3, f"{opening} 4 at most. {prose(1, 30)} {figures(100)}"),
+    ]
+    result = find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK)).collect()
+    assert [row[:4] for row in result] == [(1, 1, 25, 1.0)]
 
 
 def test_a_stock_phrase_counts_as_evidence_but_pairs_nothing(spark):

@@ -47,6 +47,25 @@ def test_files_declare_or_inherit_their_licence(spark):
     assert [found[n].line for n in (0, 5, 6)] == [3, 4, TREE[6][1].count("\n") + 1]
 
 
+def test_a_notice_is_found_beside_another_sentence(spark):
+    # The notices and their holders are made up for the test.
+    holder = "Copyright (c) 2019 Jane Doe."
+    notices = [
+        (f"{holder} Licensed under the MIT License.", "MIT", 1),
+        ("Copyright (c) 2020 Acme Corp. All rights reserved.", RIGHTS_RESERVED, 1),
+        (f"{holder} All rights reserved. Released under the ISC License.", "ISC", 1),
+        (f"# {holder} All rights\n# reserved. Ask before making copies.", RIGHTS_RESERVED, 1),
+        (f"{prose(1, 9)}\nMIT License; see the enclosed papers for details", "MIT", 2),
+        (f"{holder} Licensed under the GNU General Public License, v. 3.", "GPL-3.0", 1),
+    ]
+    rows = [(n, f"app/{n}.py", text) for n, (text, _, _) in enumerate(notices)]
+    rows += [(len(rows), "app/LICENSE", WORDINGS["Apache-2.0"])]
+    found = sorted(scan_licenses(frame(spark, rows, FILES)).collect())[:-1]
+    assert [(row.license, row.origin, row.line) for row in found] == [
+        (name, "declared", line) for _, name, line in notices
+    ]
+
+
 def test_every_template_is_recognized_as_its_own_licence(spark):
     files = frame(spark, [(n, f"{n}.txt", text) for n, (_, text) in enumerate(TEMPLATES)], FILES)
     found = sorted(scan_licenses(files).collect())

@@ -51,6 +51,41 @@ def test_recall_over_many_shards_and_unequal_lengths(spark):
     assert recall(found, matrix, range(0, 6000, 100), 10) >= 0.9
 
 
+def unit_vectors(chance, rows, dimension):
+    matrix = chance.normal(size=(rows, dimension))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("copies_asked", [100, 4])
+def test_recall_when_a_third_of_the_rows_are_near_copies(spark, copies_asked):
+    chance = np.random.default_rng(5)
+    matrix = unit_vectors(chance, 4500, 64)
+    matrix[:1500] = matrix[0] + chance.normal(0, 0.01, (1500, 64))
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    queries = vectors.where(f"vec_id < {copies_asked} OR vec_id >= 4300")
+    found = PermutationIndex.build(vectors).search(queries).collect()
+    for asked in (range(copies_asked), range(4300, 4500)):
+        assert recall([row for row in found if row.query_id in asked], matrix, asked, 20) >= 0.9
+
+
+@pytest.mark.parametrize("dimension", [256, 768])
+def test_recall_in_many_dimensions(spark, dimension):
+    matrix = unit_vectors(np.random.default_rng(6), 5000, dimension)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 25 = 0")).collect()
+    assert recall(found, matrix, range(0, 5000, 25), 20) >= 0.9
+
+
+def test_a_recall_of_one_is_exact_however_poor_the_pivots(spark):
+    matrix = unit_vectors(np.random.default_rng(7), 1500, 32)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    index = PermutationIndex.build(vectors, pivots=2)
+    found = index.search(vectors.where("vec_id < 200"), k=3, least_recall=1).collect()
+    assert recall(found, matrix, range(200), 3) == 1
+    with pytest.raises(ValueError, match="least_recall"):
+        index.search(vectors, least_recall=1.5)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_given(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [-3.0, 1.0]), (4, None)]
     rows += [(5, [0.0, 0.0]), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [1.0, -np.inf]), (9, [])]
