@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.changes import net_copies
 from hourbook.schemas import ENTRY_COLUMNS
+from hourbook.session import using_defaults
 from hourbook.sinks.table import StoredTable
 from hourbook.sources.tables import Source, open_tables
 from hourbook.workspace import output_root
 
+# Nearly all entries are distinct, so a task holds all that it reads, at many times their size in
+# Parquet. A split of the default size can have 20 million, which would spill before the shuffle.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def compare_extracts(
     spark: SparkSession, older: Source, newer: Source, *, output: str | None = None
@@ -26,5 +31,6 @@ def compare_extracts(
     op = F.when(F.col("copies") > 0, "insert").otherwise("delete").alias("op")
     changed = net_copies(*counted).where("copies != 0")
     table = StoredTable(spark, f"{output_root(spark, output)}/timesheet_differences")
-    table.replace(changed.select(*ENTRY_COLUMNS, op, F.abs("copies").alias("copies")))
+    with using_defaults(spark, _SCAN_SETTINGS):
+        table.replace(changed.select(*ENTRY_COLUMNS, op, F.abs("copies").alias("copies")))
     return table.read()

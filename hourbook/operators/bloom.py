@@ -1,5 +1,7 @@
 """A filter that keeps rows which cannot match out of a shuffle, whatever join follows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ _BYTES_PER_KEY = 4
 # With the eighth bit unused, a byte is an ASCII character, and SQL can read it as a number.
 _BITS_PER_BYTE = 7
 
+# The same bound for a filter that is joined, in words of 64 bits.
+MAX_FILTER_WORDS = 1 << 21
+
+_KEYS_PER_WORD = 5
+
 
 def may_be_among(keys: DataFrame) -> Column:
     """True for every row whose like-named columns equal a row of ``keys``, and for few others.
@@ -30,3 +37,25 @@ def may_be_among(keys: DataFrame) -> Column:
         filled[position] = value
     found = F.ascii(F.substring(F.lit(filled), byte + 1, F.lit(1)).cast("string"))
     return found.bitwiseAND(bits) == bits
+
+
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add to ``rows`` the column ``name``, which means what ``may_be_among(keys)`` does.
+
+    Here the filter is a broadcast table of bounded size, not a part of the plan. That costs a join,
+    but it stays sharp up to ten million keys, where the other lets nearly every row through.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 128, MAX_FILTER_WORDS)
+    code = F.xxhash64(*keys.columns).alias("_code")
+    word = F.pmod("_code", F.lit(words))
+    places = (F.shiftrightunsigned("_code", by).cast("int") % 64 for by in (40, 46, 52, 58))
+    powers = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), powers)
+
+    filled = keys.select(code).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.select("*", code)
+        .join(F.broadcast(filled), word == F.col("_word"), "left")
+        .withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_code", "_word", "_bits")
+    )

@@ -68,6 +68,19 @@ def test_a_bloom_filter_passes_every_key_and_few_other_rows(spark, monkeypatch,
     assert most_bytes == 8 or passed.count() < keys.count() + 1500
 
 
+@pytest.mark.parametrize("most_words", [bloom.MAX_FILTER_WORDS, 1])
+def test_a_joined_filter_flags_every_key_and_keeps_every_row(spark, monkeypatch, most_words):
+    monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", most_words)
+    rows = skewed(spark, 30_000).union(spark.sql("VALUES (NULL, NULL, NULL), (NULL, NULL, NULL)"))
+    keys = rows.where("id % 31 = 0 OR id IS NULL")
+    flagged = bloom.flag_possible_matches(rows, keys, "flag")
+    passed, others = (flagged.where(which).drop("flag") for which in ("flag", "NOT flag"))
+    assert as_text(passed) + as_text(others) == as_text(rows)
+    assert keys.exceptAll(passed).isEmpty()
+    assert most_words == 1 or passed.count() < keys.count() + 300
+    assert bloom.flag_possible_matches(rows, keys.limit(0), "flag").where("flag").isEmpty()
+
+
 def test_blocked_join_equals_a_join_and_spreads_the_result(spark, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "16"})
     monkeypatch.setattr(skew, "ROWS_PER_JOIN_BLOCK", 4)
