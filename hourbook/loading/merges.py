Write merge_timesheet_changes' months without sorting their rows

Symptom: merge_timesheet_changes spills to disk on a large timesheet, when it writes the starting table and when it rewrites months.
Evidence: Spark sorted all rows of a task by month before writing them, even rows read from monthly files; on 10M entries the two writes held up to 67 and 151 MB in a task, and they are the only stages that spill on a larger table.
Fix: While the job runs, a task keeps one file open per month (per day in the change log) and streams its rows there, unless the session has set its own limit; from 16 open files on, it still sorts the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 987 s, shuffle 4.11 -> 4.10 GB, spill 1.53 -> 0.00 GB, read 4.17 -> 4.18 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 6378 -> 5632 s, shuffle 39.25 -> 39.27 GB, spill 6.45 -> 0.00 GB, read 35.64 -> 35.65 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 1113 -> 1025 s, shuffle 4.66 -> 4.65 GB, spill 1.52 -> 0.00 GB, read 4.48 -> 4.47 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -18,11 +18,15 @@ from hourbook.operators.changes import change_sides, net_copies
 from hourbook.operators.skew import repeat_rows
 from hourbook.parameters import DateLike, parse_date
 from hourbook.schemas import ENTRY_COLUMNS, MEMBER
-from hourbook.session import together
+from hourbook.session import together, using_defaults
 from hourbook.sinks.table import KeyedTable, StoredTable
 from hourbook.sources.tables import Source, open_tables, with_seconds
 from hourbook.workspace import materialize, output_root
 
+# To keep a single file open, Spark sorts all rows of a task by their folder. A task here has
+# millions of rows but few months, so it keeps a file open for each. Past the limit it still sorts.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def merge_timesheet_changes(
     spark: SparkSession, source: Source, *, output: str | None = None
@@ -40,9 +44,10 @@ def merge_timesheet_changes(
         if not table.exists:
             table.replace(_by_month(_single_copies(tables.timesheet)))
 
-    together(spark, start_table, lambda: log.record(tables.changes))
-    if (pending := log.pending_for(table)).days:
-        _merge_entries(table, pending)
+    with using_defaults(spark, _WRITE_SETTINGS):
+        together(spark, start_table, lambda: log.record(tables.changes))
+        if (pending := log.pending_for(table)).days:
+            _merge_entries(table, pending)
     return table.read().where(F.col("copies") > 0).select(*ENTRY_COLUMNS)
 
 

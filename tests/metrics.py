@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 @contextmanager
 def measured(spark):
-    """On leaving, the object given has the number of rows ``shuffled`` within."""
+    """On leaving, the object given has the ``stages`` run and the rows ``shuffled`` within."""
     context, group, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,14 +20,15 @@ def measured(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    work.shuffled = sum(_rows_shuffled(store, stage) for stage in stages)
+    work.stages = [metrics for stage in stages if (metrics := _metrics_of(store, stage))]
+    work.shuffled = sum(stage.shuffleWriteRecords() for stage in work.stages)
 
 
-def _rows_shuffled(store, stage):
+def _metrics_of(store, stage):
     try:
-        return store.lastStageAttempt(stage).shuffleWriteRecords()
+        return store.lastStageAttempt(stage)
     except Py4JJavaError as error:
-        # A long session forgets its skipped stages first, and those have shuffled nothing.
+        # A long session forgets its skipped stages first, and those have done nothing.
         if "No stage with id" not in str(error):
             raise
-        return 0
+        return None

@@ -63,6 +63,21 @@ def test_a_delete_removes_one_copy_and_may_precede_its_insert(spark, tmp_path, o
         assert as_text(merged) == {("1", "1", "2024-01-10", "01:00:00", None, "1"): 1}
 
 
+def test_a_merge_of_very_many_months_keeps_odd_rows_and_the_session(spark, tmp_path, output):
+    days = [f"{year}-{month:02d}-01" for year in range(2020, 2025) for month in range(1, 13)]
+    blank, at = entry(None, None, None, None, status=None), "2025-01-02 10:00"
+    rows = [entry(1, user_id, day, "") for user_id in (1, None, 1) for day in days] + [blank] * 3
+    feed = [change(n, f"{day} 10:00", old=rows[n], new=blank) for n, day in enumerate(days)] * 2
+    feed += [change(-1, at, old=blank), change(-2, at, old=entry(9, 9))]
+    source = write_tables(tmp_path / "source", timesheet=rows, timesheet_changes=feed)
+    before = spark.conf.getAll
+    merged = merge_timesheet_changes(spark, source, output=output)
+    assert spark.conf.getAll == before
+    assert_matches_sql(merged, sql_definition("merge_timesheet_changes"), source, allow_empty=False)
+    stored = StoredTable(spark, f"{output}/merged_timesheet/table")
+    assert stored.partitions() == {day[:7] for day in days} | {"undated"}
+
+
 def test_member_hours_write_only_touched_members_and_drop_emptied_ones(spark, tmp_path, output):
     first, at = entry(1, 1, "2024-01-01"), "2025-01-02 10:00"
     source = write_tables(

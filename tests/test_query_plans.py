@@ -120,3 +120,14 @@ def test_one_change_shuffles_a_sliver_of_the_table(spark, tmp_path, output, job)
         result = job(spark, source, output=output)
     assert 0 < work.shuffled < len(rows) / 100
     assert_matches_sql(result, sql_definition(job.__name__), source)
+
+
+def test_a_merge_writes_its_months_without_sorting_their_entries(spark, tmp_path):
+    rows = [entry(n % 50, n % 401, f"2024-{n % 12 + 1:02d}-10", clock(n)) for n in range(20_000)]
+    feed = [change(n, "2025-01-02 10:00", old=rows[n]) for n in range(12)]
+    source = write_tables(tmp_path, timesheet=rows, timesheet_changes=feed)
+    with measured(spark) as work:
+        result = merge_timesheet_changes(spark, source)
+    table_writes = [stage for stage in work.stages if stage.outputRecords() > len(rows) / 2]
+    assert [stage.peakExecutionMemory() for stage in table_writes] == [0, 0]
+    assert_matches_sql(result, sql_definition("merge_timesheet_changes"), source)
