Write one file per bucket and batch in stream_project_hours

Symptom: stream_project_hours spent CPU on writing and reading back tiny files, whose number grew with the square of the shuffle partitions.
Evidence: Spark ignores the rebalance hint after a streaming aggregation, so every task wrote to every bucket; with 12 partitions, reading the table's 132,175 stored rows took 144 tasks.
Fix: A new table takes its buckets from the hash that partitions the streaming state, so a task writes one file and no shuffle is added; the hash is stored with the table, and existing tables keep their buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3307 -> 693 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 165 -> 165 MB; at 6 GB of input CPU 4496 -> 1918 s, shuffle 0.78 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 7.70 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 3284 -> 715 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.24 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 165 -> 165 MB.

@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_HASH = "xxhash64"
+
+# The function by which Spark deals keys out to shuffle partitions and to streaming state.
+SHUFFLE_HASH = "hash"
+
 
 def hashed_fraction(*values: Column | str) -> Column:
     """A number spread evenly between 0 and 1, both excluded."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
 
 
-def hashed_bucket(buckets: Column | int, *values: Column | str) -> Column:
-    """A number spread evenly from 0 to ``buckets`` - 1."""
-    return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
+def hashed_bucket(buckets: Column | int, *values: Column | str, by: str = DEFAULT_HASH) -> Column:
+    """A number spread evenly from 0 to ``buckets`` - 1 by the SQL hash function ``by``."""
+    return F.pmod(F.call_function(by, *values), F.lit(buckets)).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourbook.functions.chance import hashed_bucket
+from hourbook.functions.chance import DEFAULT_HASH, hashed_bucket
 from hourbook.schemas import no_rows
 from hourbook.session import shuffle_partitions
 from hourbook.sinks.versions import Destination, Manifest, version_of
@@ -158,19 +158,27 @@ class KeyedTable:
 
     The table is divided into parts, by the label that ``part`` gives a row, which must never change
     for a key. By default that is a bucket of the key, of which a new table gets as many as the
-    session has shuffle partitions.
+    session has shuffle partitions. A table keeps the ``bucket_hash`` that it was made with.
 
     An upsert writes only the rows it is given, and a lookup reads only the parts that it concerns.
     Reading takes the latest row of each key, and a part in many pieces is folded into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        bucket_hash: str = DEFAULT_HASH,
     ) -> None:
         self.key = list(key)
         self._rows = StoredTable(spark, path, partition_by=_PART)
         self._buckets = self.notes.get("buckets") or shuffle_partitions(spark)
-        self._part = (hashed_bucket(self._buckets, *key) if part is None else part).cast("string")
+        self._hash = self.notes.get("hash", DEFAULT_HASH) if self.exists else bucket_hash
+        if part is None:
+            part = hashed_bucket(self._buckets, *key, by=self._hash)
+        self._part = part.cast("string")
 
     @property
     def exists(self) -> bool:
@@ -195,7 +203,7 @@ class KeyedTable:
             folded = self._stamped(self._latest(self._rows.read(crowded), crowded), number - 1)
             self._rows.replace_partitions(folded, crowded)
         rows = self._stamped(rows, number, delete_if)
-        self._rows.append(rows, upserts=number, buckets=self._buckets, **notes)
+        self._rows.append(rows, upserts=number, buckets=self._buckets, hash=self._hash, **notes)
 
     def _latest(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
         columns = [n for n in self._rows.schema.names if n not in (_PART, "_upsert_no", "_deleted")]

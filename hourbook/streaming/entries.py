@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.chance import SHUFFLE_HASH
 from hourbook.functions.dates import month_start, week_start
 from hourbook.functions.measures import hours, planned_seconds, ratio, sum_if
 from hourbook.operators.aggregates import (
@@ -52,7 +53,9 @@ def stream_project_hours(
         )
 
     folder = f"{output_root(spark, output)}/live_project_hours"
-    table = KeyedTable(spark, f"{folder}/table", ["project_id"])
+    # Spark does not rebalance the output of a streaming aggregation. With buckets that match the
+    # partitions of its state, a task writes one file in a batch, and not one to every bucket.
+    table = KeyedTable(spark, f"{folder}/table", ["project_id"], bucket_hash=SHUFFLE_HASH)
     return _keep_current(spark, tables, feed, folder, table, totals)
 
 

@@ -13,6 +13,7 @@ from pyarrow.csv import read_csv
 from pyspark.sql import functions as F
 
 from hourbook.files import Folder
+from hourbook.functions.chance import SHUFFLE_HASH
 from hourbook.sinks import report as report_module
 from hourbook.sinks import table as table_module
 from hourbook.sinks.report import Report
@@ -211,6 +212,20 @@ def test_only_the_touched_parts_of_a_keyed_table_are_read_and_folded(spark, outp
     assert len(Destination(spark, output).unused_folders()) == 1
 
 
+def test_a_key_stays_in_its_bucket_however_the_table_is_reopened(spark, output):
+    KeyedTable(spark, output, ["id"], bucket_hash=SHUFFLE_HASH).upsert(numbers(spark, 20))
+    KeyedTable(spark, output, ["id"]).upsert(numbers(spark, 20))
+    assert StoredTable(spark, output).read().select("id", "key_part").distinct().count() == 20
+
+
+def test_a_table_that_names_no_hash_keeps_the_default(spark, output):
+    KeyedTable(spark, output, ["id"]).upsert(numbers(spark, 20))
+    stored = Destination(spark, output)
+    stored.publish(lambda _: stored.manifest | {"notes": {"upserts": 1, "buckets": 4}})
+    KeyedTable(spark, output, ["id"], bucket_hash=SHUFFLE_HASH).upsert(numbers(spark, 20))
+    assert StoredTable(spark, output).read().where("key_part = pmod(xxhash64(id), 4)").count() == 40
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(numbers(spark, 3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)

@@ -81,6 +81,31 @@ def test_a_backfill_runs_in_batches_once_and_an_inbox_carries_on(spark, example,
     assert as_text(live.where("project_id = 20")) == {("20", "3", "26.0000", "2024-01-16", None): 1}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_batch_adds_one_file_to_each_bucket(spark, tmp_path, output, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    source = write_tables(
+        tmp_path / "source",
+        project_details=[project(n) for n in range(100)],
+        timesheet=[entry(n % 100, 1) for n in range(300)],
+    )
+    stream_project_hours(spark, source, output=output)
+    pieces = Path(output, "live_project_hours/table").rglob("key_part=*")
+    assert [len(list(piece.glob("*.parquet"))) for piece in pieces] == [1] * 3 * 4
+
+
+def test_project_hours_count_odd_entries_across_a_resize(deliver, tmp_path, settings):
+    odd = [entry(None, 1), entry(9, 1), entry(-1, None, None, None), entry(-1, 1, None, "")]
+    rows = [entry(1, 1), entry(1, 1), entry(1, 1, worked="7.5"), *odd]
+    source = write_tables(tmp_path / "source", project_details=[project(1, hours=8), project(-1)])
+    deliver(stream_project_hours, source, "timesheet", rows)
+    settings({"spark.sql.shuffle.partitions": "7"})
+    assert as_text(deliver(stream_project_hours, source, "timesheet", rows)) == {
+        ("1", "6", "4.0000", "2024-01-10", "0.5"): 1,
+        ("-1", "4", None, None, None): 1,
+    }
+
+
 def hour_entries(path, count, **replaced):
     """Write one-hour entries on project 10. A column is replaced by a value, or dropped by None."""
     values = dict(zip(TIMESHEET.names, entry(10, 1, date(2024, 1, 10), allocated="")))
