Count changes in smaller tasks in merge_timesheet_changes

Symptom: With Spark's default 128 MB splits, the tasks of merge_timesheet_changes that count changes and entries outgrow their share of memory on a large feed.
Evidence: Nearly all rows are distinct, so the three partial aggregates hold everything they read; once the write sorts were gone, they were the job's largest tasks.
Fix: The load and the two counts read 16 MB splits, unless the session has chosen a size, so more data makes more tasks and not larger ones; months are still rewritten in full splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 987 s, shuffle 4.11 -> 4.10 GB, spill 1.53 -> 0.00 GB, read 4.17 -> 4.18 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 6378 -> 5632 s, shuffle 39.25 -> 39.27 GB, spill 6.45 -> 0.00 GB, read 35.64 -> 35.65 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 1113 -> 1025 s, shuffle 4.66 -> 4.65 GB, spill 1.52 -> 0.00 GB, read 4.48 -> 4.47 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -27,6 +27,10 @@ from hourbook.workspace import materialize, output_root
 # millions of rows but few months, so it keeps a file open for each. Past the limit it still sorts.
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# Nearly all changes and entries are distinct, so a task that counts them holds all that it reads,
+# at ten times its size in Parquet. Months are rewritten in full splits, which joins small files.
+_COUNT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def merge_timesheet_changes(
     spark: SparkSession, source: Source, *, output: str | None = None
@@ -45,7 +49,8 @@ def merge_timesheet_changes(
             table.replace(_by_month(_single_copies(tables.timesheet)))
 
     with using_defaults(spark, _WRITE_SETTINGS):
-        together(spark, start_table, lambda: log.record(tables.changes))
+        with using_defaults(spark, _COUNT_SETTINGS):
+            together(spark, start_table, lambda: log.record(tables.changes))
         if (pending := log.pending_for(table)).days:
             _merge_entries(table, pending)
     return table.read().where(F.col("copies") > 0).select(*ENTRY_COLUMNS)
@@ -59,14 +64,14 @@ def _merge_entries(table: StoredTable, pending: Pending) -> None:
     removal may name are shuffled. Their copies are counted and not joined, so a row that is
     repeated very often shrinks first.
     """
-    net = materialize(_by_month(net_copies(change_sides(pending.changes)).where("copies != 0")))
+    net = _count_once(_by_month(net_copies(change_sides(pending.changes)).where("copies != 0")))
     touched = table.read(table.partitions_of(net))
     months = table.partitions_of(net.unionByName(touched).where("copies < 0"))
     removals = net.where("copies < 0").select(*ENTRY_COLUMNS)
     is_open = (F.col("copies") < 0) | may_be_among(removals)
 
     balances = net_copies(table.read(months).where(is_open), net)
-    balances = materialize(balances.withColumn("rows", F.abs("copies")))
+    balances = _count_once(balances.withColumn("rows", F.abs("copies")))
     repeated = repeat_rows(balances.where("rows > 1"), "rows").drop("copy_no")
     rows = balances.where("rows = 1").unionByName(repeated)
     rows = rows.select(*ENTRY_COLUMNS, F.signum("copies").cast("int").alias("copies"))
@@ -74,6 +79,11 @@ def _merge_entries(table: StoredTable, pending: Pending) -> None:
     table.compact_partitions()
 
 
+def _count_once(counts: DataFrame) -> DataFrame:
+    with using_defaults(counts.sparkSession, _COUNT_SETTINGS):
+        return materialize(counts)
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("task_month", month_label())
 

@@ -16,7 +16,7 @@ from hourbook.plans.billing import invoice_lines
 from hourbook.plans.portfolio import manager_portfolio
 from tests.comparison import assert_matches_sql, executed_plan
 from tests.metrics import measured
-from tests.tables import change, clock, entry, project, user, write_tables
+from tests.tables import change, clock, entry, project, user, write_table, write_tables
 
 UNSTORED = [
     name
@@ -131,3 +131,20 @@ def test_a_merge_writes_its_months_without_sorting_their_entries(spark, tmp_path
     table_writes = [stage for stage in work.stages if stage.outputRecords() > len(rows) / 2]
     assert [stage.peakExecutionMemory() for stage in table_writes] == [0, 0]
     assert_matches_sql(result, sql_definition("merge_timesheet_changes"), source)
+
+
+def test_a_merge_counts_changes_and_entries_in_small_tasks(spark, tmp_path):
+    rows = [entry(1, n, f"2024-{n % 12 + 1:02d}-10") for n in range(1201)]
+    feed = [change(n, f"2025-01-{n % 12 + 1:02d} 10:00", old=rows[n]) for n in range(1200)]
+    write_table(tmp_path / "timesheet.parquet", "timesheet", rows)
+    for n in range(12):
+        write_table(tmp_path / f"timesheet_changes.parquet/{n}", "timesheet_changes", feed[n::12])
+    # Spark takes any file for 4 MB, and with this setting fills its tasks as on a large table.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    with measured(session) as work:
+        result = merge_timesheet_changes(session, str(tmp_path))
+    scans = [stage for stage in work.stages if stage.inputRecords() and stage.peakExecutionMemory()]
+    tasks = [stage.numTasks() for stage in scans if stage.shuffleWriteRecords() >= len(feed)]
+    assert len(tasks) == 3 and min(tasks) >= 3
+    assert [row.user_id for row in result.collect()] == [1200]
